@@ -23,7 +23,7 @@ def ms_to_text(col: Column) -> Column:
 
 def release_date(col: Column) -> Column:
     """'dd-MMM-yyyy' text to a date; empty, partial or impossible dates give null."""
-    return F.try_to_date(col, F.lit(RELEASE_DATE_FORMAT))
+    return F.try_to_date(col, RELEASE_DATE_FORMAT)
 
 
 def rating_time(col: Column) -> Column:

@@ -16,7 +16,9 @@ def usable(rating: str = "rating", *required: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-VALID_RATING = usable("rating", "user_id", "item_id", "unix_s")
+def valid_rating() -> Column:
+    """A rating row with user, film, rating and time present and rating 1-5."""
+    return usable("rating", "user_id", "item_id", "unix_s")
 
 
 def parse_ratings(rating_rows: DataFrame) -> DataFrame:
@@ -31,9 +33,9 @@ def parse_ratings(rating_rows: DataFrame) -> DataFrame:
         F.col("item_id").try_cast("int").alias("movieId"),
         "rating",
         seconds_to_ms(F.col("unix_s")).alias("ts_ms"),
-        VALID_RATING.alias("valid"))
+        valid_rating().alias("valid"))
 
 
 def valid_ratings(rating_rows: DataFrame) -> DataFrame:
     """Rating rows with user, film, rating and time present and rating 1-5."""
-    return rating_rows.where(VALID_RATING)
+    return rating_rows.where(valid_rating())
