@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators import latest, quality, stats
 from reelflow.plans import inputs
+from reelflow.plans.sql_parts import GENRES, OCCUPATIONS, TITLES, USERS, VALID_RATINGS, with_ctes
 
 
 def top_movies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -58,3 +59,70 @@ def domain_violations(spark: SparkSession, root: str) -> DataFrame:
 def id_density(spark: SparkSession, root: str) -> DataFrame:
     """Whether member and film ids run 1..n without gaps."""
     return quality.id_density(inputs.members(spark, root), inputs.films(spark, root))
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+TOP_MOVIES_SQL = with_ctes(VALID_RATINGS) + """
+SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, item_id) AS INTEGER) AS rank,
+       CAST(item_id AS INTEGER) AS movieId, n_ratings, sum_rating,
+       sum_rating / n_ratings AS avg_rating
+FROM (SELECT item_id, count(*) AS n_ratings, CAST(sum(rating) AS BIGINT) AS sum_rating
+      FROM valid_ratings GROUP BY item_id)
+ORDER BY n_ratings DESC, item_id LIMIT 10"""
+
+TOP_MOVIES_BY_GENRE_SQL = with_ctes(GENRES, TITLES, VALID_RATINGS) + """
+SELECT genre, CAST(rank AS INTEGER) AS rank, movieId, n_ratings
+FROM (SELECT genre, movieId, n_ratings,
+             row_number() OVER (PARTITION BY genre ORDER BY n_ratings DESC, movieId) AS rank
+      FROM (SELECT m.movieId, unnest(list_distinct(m.genre)) AS genre, c.n_ratings
+            FROM movies m
+            JOIN (SELECT item_id, count(*) AS n_ratings FROM valid_ratings GROUP BY item_id) c
+              ON c.item_id = m.movieId))
+WHERE rank <= 5"""
+
+MOVIE_RATING_STATS_SQL = with_ctes(VALID_RATINGS) + """
+SELECT CAST(item_id AS INTEGER) AS movieId, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating, min(rating) AS min_rating,
+       max(rating) AS max_rating, min(unix_s) AS first_s, max(unix_s) AS last_s
+FROM valid_ratings GROUP BY item_id"""
+
+DATASET_INFO_SQL = with_ctes(GENRES, TITLES, USERS) + """
+SELECT (SELECT count(*) FROM users) AS n_users, (SELECT count(*) FROM movies) AS n_items,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_rating_users,
+       count(DISTINCT item_id) AS n_rating_items
+FROM rating_rows"""
+
+LATEST_RATINGS_SQL = with_ctes(VALID_RATINGS) + """
+SELECT CAST(user_id AS INTEGER) AS userId, CAST(item_id AS INTEGER) AS movieId, rating, unix_s,
+       line_no, n_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                                   ORDER BY unix_s DESC, line_no DESC) AS rn,
+             count(*) OVER (PARTITION BY user_id, item_id) AS n_rows
+      FROM valid_ratings)
+WHERE rn = 1"""
+
+ACTIVE_USERS_SQL = with_ctes(VALID_RATINGS) + """
+SELECT CAST(user_id AS INTEGER) AS userId, count(DISTINCT item_id) AS n_films
+FROM valid_ratings GROUP BY user_id HAVING count(DISTINCT item_id) >= 20"""
+
+COMPLETE_USERS_SQL = with_ctes(USERS) + """
+SELECT userId, age, gender, "function", number FROM users
+WHERE age IS NOT NULL AND trim(gender) <> '' AND trim("function") <> '' AND trim(number) <> ''"""
+
+DOMAIN_VIOLATIONS_SQL = with_ctes(USERS, OCCUPATIONS) + """
+SELECT 'rating' AS source, line_no AS ref, 'rating' AS field, CAST(rating AS VARCHAR) AS value
+FROM rating_rows WHERE rating NOT BETWEEN 1 AND 5
+UNION ALL
+SELECT 'member', line_no, 'gender', gender FROM users
+WHERE gender IS NULL OR gender NOT IN ('M', 'F')
+UNION ALL
+SELECT 'member', line_no, 'occupation', "function" FROM users
+WHERE "function" IS NULL OR "function" NOT IN (SELECT name FROM occupations)"""
+
+ID_DENSITY_SQL = with_ctes(GENRES, TITLES, USERS) + """
+SELECT entity, min_id, max_id, n_ids, max_id - min_id + 1 - n_ids AS n_gaps,
+       coalesce(min_id = 1 AND max_id - min_id + 1 - n_ids = 0, false) AS consecutive
+FROM (SELECT 'user' AS entity, CAST(min(userId) AS BIGINT) AS min_id,
+             CAST(max(userId) AS BIGINT) AS max_id, count(DISTINCT userId) AS n_ids FROM users
+      UNION ALL
+      SELECT 'item', min(movieId), max(movieId), count(DISTINCT movieId) FROM movies)"""

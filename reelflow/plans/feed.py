@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.time import rating_time, release_date
 from reelflow.operators import catalog, documents, latest, search, stats
 from reelflow.plans import inputs
+from reelflow.plans.sql_parts import MESSAGES, VALID_RATINGS, ms_text, with_ctes
 from reelflow.session import new_run_folder
 from reelflow.sources import feed as feed_source
 from reelflow.sources.ratings import valid_ratings
@@ -214,3 +215,139 @@ def title_search_all(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog film holding all words of each title request."""
     return search.title_search_all(inputs.site_requests(spark, root),
                                    inputs.feed_movies(spark, root))
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+_FIELDS = 'age, "function", gender, genre, movieId, name, number, rating, release_date, "timestamp", url, userId'
+_ALL_IN_ONE = (f'msg_offset, rating, {ms_text(chr(34) + "timestamp" + chr(34))} AS rating_date, movieId, userId, age, '
+               '"function", gender, number AS zipCode, name AS title, genre, release_date, url')
+_RATING_ID = "CAST(movieId AS VARCHAR) || CAST(userId AS VARCHAR)"
+
+PARSED_MESSAGES_SQL = with_ctes(MESSAGES) + f" SELECT msg_offset, msg_key, {_FIELDS} FROM messages"
+
+VALID_MESSAGES_SQL = with_ctes(MESSAGES) + f" SELECT msg_offset, msg_key, {_FIELDS} FROM valid"
+
+QUARANTINED_MESSAGES_SQL = with_ctes(MESSAGES) + """
+SELECT msg_offset, msg_value,
+       CASE WHEN NOT is_object THEN 'not_object' WHEN movieId IS NULL THEN 'no_movie'
+            ELSE 'no_user' END AS reason
+FROM messages WHERE movieId IS NULL OR userId IS NULL"""
+
+MOVIE_DOCUMENTS_SQL = with_ctes(MESSAGES) + """
+SELECT msg_offset, movieId, name AS title, genre, release_date, url FROM valid"""
+
+USER_DOCUMENTS_SQL = with_ctes(MESSAGES) + """
+SELECT msg_offset, age, "function", gender, userId, number AS zipCode FROM valid"""
+
+RATING_DOCUMENTS_SQL = with_ctes(MESSAGES) + f"""
+SELECT msg_offset, rating, {ms_text('"timestamp"')} AS rating_date, movieId, userId,
+       {_RATING_ID} AS id
+FROM valid"""
+
+ALL_IN_ONE_DOCUMENTS_SQL = with_ctes(MESSAGES) + f" SELECT {_ALL_IN_ONE} FROM valid"
+
+CLEAN_MOVIES_SQL = with_ctes(MESSAGES) + """
+SELECT msg_offset, movieId, name AS title, genre, release_date, url FROM valid
+WHERE release_date <> '' AND url <> ''"""
+
+RATING_KEY_COLLISIONS_SQL = with_ctes(MESSAGES) + f"""
+SELECT id, count(DISTINCT (movieId, userId)) AS n_pairs, count(*) AS n_messages
+FROM (SELECT {_RATING_ID} AS id, movieId, userId FROM valid)
+GROUP BY id HAVING count(DISTINCT (movieId, userId)) >= 2"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT msg_offset, first_offset, n_copies
+FROM (SELECT msg_offset, min(msg_offset) OVER (PARTITION BY msg_value) AS first_offset,
+             count(*) OVER (PARTITION BY msg_value) AS n_copies
+      FROM feed_messages WHERE msg_value IS NOT NULL AND msg_value <> '')
+WHERE msg_offset > first_offset"""
+
+MOVIES_TABLE_SQL = with_ctes(MESSAGES) + """
+SELECT movieId, title, genre, release_date, url, msg_offset FROM feed_movies"""
+
+USERS_TABLE_SQL = with_ctes(MESSAGES) + """
+SELECT userId, age, "function", gender, zipCode, msg_offset FROM feed_users"""
+
+RATINGS_TABLE_SQL = with_ctes(MESSAGES) + f"""
+SELECT movieId, userId, rating, {ms_text('"timestamp"')} AS rating_date, {_RATING_ID} AS id,
+       msg_offset
+FROM (SELECT *, row_number() OVER (PARTITION BY movieId, userId ORDER BY msg_offset DESC) AS rn
+      FROM valid)
+WHERE rn = 1"""
+
+CONTRACT_MOVIES_SQL = with_ctes(MESSAGES) + """
+SELECT movieId, title, genre, release_date, url
+FROM (SELECT movieId, title, genre, url,
+             CASE WHEN regexp_full_match(release_date, '[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+                  THEN CAST(try_strptime(release_date, '%d-%b-%Y') AS DATE) END AS release_date
+      FROM feed_movies)
+WHERE release_date IS NOT NULL"""
+
+CONTRACT_RATINGS_SQL = with_ctes(MESSAGES) + f"""
+SELECT movieId, userId, CAST(rating AS FLOAT) AS rating,
+       CAST(strptime(rating_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS rating_date,
+       CAST(id AS INTEGER) AS id
+FROM (SELECT movieId, userId, rating, {ms_text('"timestamp"')} AS rating_date, {_RATING_ID} AS id
+      FROM (SELECT *, row_number() OVER (PARTITION BY movieId, userId ORDER BY msg_offset DESC) AS rn
+            FROM valid) WHERE rn = 1)
+WHERE rating_date IS NOT NULL AND TRY_CAST(id AS INTEGER) IS NOT NULL"""
+
+MERGED_RATINGS_SQL = with_ctes(MESSAGES, VALID_RATINGS) + """
+SELECT movieId, userId, rating, ts_ms, source, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY movieId, userId ORDER BY stage DESC, seq DESC) AS rn
+      FROM (SELECT CAST(item_id AS INTEGER) AS movieId, CAST(user_id AS INTEGER) AS userId,
+                   CAST(rating AS DOUBLE) AS rating, unix_s * 1000 AS ts_ms, 'file' AS source,
+                   line_no AS seq, 0 AS stage
+            FROM valid_ratings
+            UNION ALL
+            SELECT movieId, userId, rating, "timestamp", 'feed', msg_offset, 1
+            FROM valid WHERE rating IS NOT NULL AND "timestamp" IS NOT NULL))
+WHERE rn = 1"""
+
+CATALOG_COUNT_SQL = with_ctes(MESSAGES) + " SELECT count(*) AS n_films FROM feed_movies"
+
+CATALOG_PAGES_SQL = with_ctes(MESSAGES) + """
+SELECT CAST(30 AS INTEGER) AS size, count(*) AS n_films, CAST(ceil(count(*) / 30) AS BIGINT) AS n_pages
+FROM feed_movies"""
+
+CATALOG_FIRST_PAGE_SQL = with_ctes(MESSAGES) + """
+SELECT rank, movieId, title, genre, release_date, url
+FROM (SELECT *, row_number() OVER (ORDER BY movieId) AS rank FROM feed_movies)
+WHERE rank BETWEEN 1 AND 30"""
+
+CATALOG_PAGE_NUMBERS_SQL = with_ctes(MESSAGES) + """
+SELECT movieId, rank, CAST((rank - 1) // 30 + 1 AS BIGINT) AS page
+FROM (SELECT movieId, row_number() OVER (ORDER BY movieId) AS rank FROM feed_movies)"""
+
+TITLE_CARDS_SQL = with_ctes(MESSAGES) + """
+SELECT movieId, title, substring(title, 1, 20) AS card_title FROM feed_movies"""
+
+_TOKENS = "list_filter(regexp_split_to_array(lower(coalesce({0}, '')), '[^\\p{{L}}\\p{{Nd}}]+'), lambda t: t <> '')"
+
+TITLE_SEARCH_SQL = with_ctes(MESSAGES) + f""",
+film_tokens AS (
+  SELECT movieId, len(toks) AS n_tok, unnest(list_distinct(toks)) AS token
+  FROM (SELECT movieId, {_TOKENS.format('title')} AS toks FROM feed_movies)
+),
+reqs AS (
+  SELECT request_id, {_TOKENS.format('title')} AS rt FROM site_requests WHERE route = '/movie/'
+),
+hits AS (
+  SELECT r.request_id, f.movieId, f.n_tok
+  FROM reqs r JOIN film_tokens f ON len(r.rt) = 1 AND f.token = r.rt[1]
+)
+SELECT r.request_id, count(h.movieId) AS n_hits, count(h.movieId) > 0 AS found,
+       arg_min(h.movieId, (h.n_tok, h.movieId)) AS movieId
+FROM reqs r LEFT JOIN hits h ON r.request_id = h.request_id
+GROUP BY r.request_id"""
+
+TITLE_SEARCH_ALL_SQL = with_ctes(MESSAGES) + f""",
+films AS (
+  SELECT movieId, {_TOKENS.format('title')} AS toks FROM feed_movies
+),
+reqs AS (
+  SELECT request_id, list_distinct({_TOKENS.format('title')}) AS rt
+  FROM site_requests WHERE route = '/movie/'
+)
+SELECT r.request_id, f.movieId, CAST(len(f.toks) AS INTEGER) AS n_title_tokens
+FROM reqs r JOIN films f ON len(r.rt) > 0 AND list_has_all(f.toks, r.rt)"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import joins
 from reelflow.operators.recommend import training_rows as typed_training_rows
 from reelflow.plans import inputs
+from reelflow.plans.sql_parts import DOCUMENTS, GENRES, OCCUPATIONS, TITLES, USERS, with_ctes
 from reelflow.session import new_run_folder
 from reelflow.sources import documents as docio
 from reelflow.sources import lines
@@ -126,3 +127,83 @@ def sample_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """The documents cast to the recommender's typed training rows."""
     return typed_training_rows(inputs.documents(spark, root))
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+
+ROUTED_RECORDS_SQL = """
+WITH lines AS (
+  SELECT 'genre' AS file, line_no, line FROM genre_lines
+  UNION ALL SELECT 'title', line_no, line FROM title_lines
+  UNION ALL SELECT 'member', line_no, line FROM member_lines
+), trimmed AS (
+  SELECT file, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM lines
+), counted AS (
+  SELECT file, line_no,
+         CAST(CASE WHEN t = '' THEN 0 ELSE len(string_split(t, '|')) END AS INTEGER) AS n_fields
+  FROM trimmed
+)
+SELECT file, line_no,
+       CASE WHEN n_fields = 0 THEN 'blank' WHEN n_fields = 24 THEN 'movie'
+            WHEN n_fields = 2 THEN 'genre' WHEN n_fields = 5 THEN 'user' ELSE 'invalid' END AS kind,
+       n_fields
+FROM counted
+"""
+
+PARSED_GENRES_SQL = with_ctes(GENRES) + " SELECT position, name, id FROM genres"
+
+PARSED_OCCUPATIONS_SQL = with_ctes(OCCUPATIONS) + " SELECT position, name FROM occupations"
+
+PARSED_MOVIES_SQL = with_ctes(GENRES, TITLES) + """
+SELECT movieId, line_no, name, release_date, url, genre FROM movies"""
+
+PARSED_USERS_SQL = with_ctes(USERS) + """
+SELECT userId, line_no, age, gender, "function", number FROM users"""
+
+PARSED_RATINGS_SQL = """
+SELECT line_no, CAST(user_id AS INTEGER) AS userId, CAST(item_id AS INTEGER) AS movieId, rating,
+       unix_s * 1000 AS ts_ms,
+       coalesce(user_id IS NOT NULL AND item_id IS NOT NULL AND unix_s IS NOT NULL
+                AND rating BETWEEN 1 AND 5, false) AS valid
+FROM rating_rows
+"""
+
+DECODED_GENRES_SQL = with_ctes(GENRES, TITLES) + """
+SELECT line_no, movieId, array_to_string(genre, '|') AS genre_names,
+       CAST(len(genre) AS INTEGER) AS n_genres
+FROM titles"""
+
+RELEASE_YEARS_SQL = with_ctes(GENRES, TITLES) + """
+SELECT movieId, release_date, release, CAST(year(release) AS INTEGER) AS release_year
+FROM (SELECT movieId, release_date,
+             CASE WHEN regexp_full_match(release_date, '[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+                  THEN CAST(try_strptime(release_date, '%d-%b-%Y') AS DATE) END AS release
+      FROM movies)"""
+
+JOINED_MOVIES_SQL = with_ctes(GENRES, TITLES) + """
+SELECT r.line_no AS pos, m.movieId, m.name, m.release_date, m.url, m.genre,
+       CAST(r.user_id AS INTEGER) AS userId, r.rating, r.unix_s * 1000 AS "timestamp"
+FROM rating_rows r JOIN movies m ON r.item_id = m.movieId"""
+
+ALL_IN_ONE_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + " SELECT * FROM docs"
+
+ORPHAN_RATINGS_SQL = with_ctes(GENRES, TITLES, USERS) + """
+SELECT line_no, user_id, item_id,
+       CASE WHEN has_film AND NOT has_user THEN 'no_user'
+            WHEN NOT has_film AND has_user THEN 'no_movie' ELSE 'neither' END AS reason
+FROM (SELECT r.line_no, r.user_id, r.item_id,
+             r.item_id IN (SELECT movieId FROM movies) IS TRUE AS has_film,
+             r.user_id IN (SELECT userId FROM users) IS TRUE AS has_user
+      FROM rating_rows r)
+WHERE NOT (has_film AND has_user)"""
+
+MISSING_URL_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """
+SELECT pos, movieId, name, url FROM docs WHERE url = ''"""
+
+FIRST_DOCUMENTS_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """
+SELECT pos, movieId, name, userId, rating, "timestamp" FROM docs ORDER BY pos LIMIT 5"""
+
+TRAINING_ROWS_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """
+SELECT pos, age, name, "function", CAST(rating AS FLOAT) AS rating, gender, genre, movieId,
+       release_date, "timestamp", url, number AS codeZip, userId
+FROM docs"""

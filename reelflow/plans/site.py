@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import catalog, recommend, search
 from reelflow.plans import inputs
+from reelflow.plans.sql_parts import DOCUMENTS, GENRES, MESSAGES, TITLES, USERS, with_ctes
 from reelflow.session import checkpoint_root
 
 RATERS_PER_TITLE = 3
@@ -134,3 +135,36 @@ def answer_site_requests(spark: SparkSession, root: str) -> DataFrame:
     for part in (empty_rows, user_rows, title_rows, doc_rows, other_rows):
         out = out.unionByName(part)
     return out
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+CATALOG_PAGE_ANSWERS_SQL = with_ctes(MESSAGES) + """,
+ranked AS (SELECT *, row_number() OVER (ORDER BY movieId) AS rank FROM feed_movies),
+reqs AS (
+  SELECT request_id, CAST(greatest(coalesce(page, 1), 1) AS INTEGER) AS page,
+         CAST(coalesce(size, 30) AS INTEGER) AS size
+  FROM site_requests WHERE route = '/'
+)
+SELECT r.request_id, r.page, r.size, (SELECT count(*) FROM feed_movies) AS n_films,
+       CAST(ceil((SELECT count(*) FROM feed_movies) / r.size) AS BIGINT) AS n_pages,
+       m.movieId, m.rank, substring(m.title, 1, 20) AS card_title, m.release_date, m.url, m.genre
+FROM reqs r JOIN ranked m
+  ON r.size >= 1 AND m.rank BETWEEN (CAST(r.page AS BIGINT) - 1) * r.size + 1
+                                 AND CAST(r.page AS BIGINT) * r.size"""
+
+USER_LOOKUP_ANSWERS_SQL = with_ctes(MESSAGES) + """
+SELECT r.request_id, r.user_id, u.userId IS NOT NULL AS found, u.age, u."function", u.gender,
+       u.zipCode
+FROM (SELECT request_id, coalesce(user_id, 1) AS user_id FROM site_requests
+      WHERE route = '/recommend') r
+LEFT JOIN feed_users u ON u.userId = r.user_id"""
+
+DOCUMENT_ANSWERS_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """,
+numbered AS (SELECT *, row_number() OVER (ORDER BY pos) - 1 AS at FROM docs),
+reqs AS (
+  SELECT request_id, coalesce(doc_pos, 1) AS doc_pos FROM site_requests WHERE route = '/api/movie'
+)
+SELECT r.request_id, r.doc_pos, d.pos IS NOT NULL AS found, d.pos, d.movieId, d.userId, d.rating,
+       d."timestamp"
+FROM reqs r LEFT JOIN numbered d
+  ON d.at = CASE WHEN r.doc_pos < 0 THEN r.doc_pos + (SELECT count(*) FROM docs) ELSE r.doc_pos END"""

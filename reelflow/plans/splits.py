@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import recommend, splits
 from reelflow.operators.ranking import number_rows
 from reelflow.plans import inputs
+from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
 from reelflow.session import new_run_folder
 
 # Hold-out ranges and test cap of the two all-but-N splits (ua, ub).
@@ -88,3 +89,57 @@ def make_splits(spark: SparkSession, root: str) -> DataFrame:
     write_splits(split_rows(inputs.rating_rows(spark, root)), path)
     stored = spark.read.parquet(path)
     return stored.select("split", "role", "line_no", "user_id", "item_id", "rating", "unix_s")
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+HASH_SPLIT_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """
+SELECT pos, userId, movieId, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS part
+FROM (SELECT pos, userId, movieId,
+             CAST(CAST(('0x' || substr(md5(CAST(userId AS VARCHAR) || ':' || CAST(movieId AS VARCHAR)
+                  || ':42'), 1, 8)) AS UBIGINT) % 100 AS INTEGER) AS bucket
+      FROM docs)"""
+
+KFOLD_SQL = """
+SELECT line_no, CAST(floor(5 * (row_number() OVER (ORDER BY line_no) - 1)
+                           / (SELECT count(*) FROM rating_rows)) AS INTEGER) AS fold
+FROM rating_rows"""
+
+_ORDINALS = """
+ordinals AS (
+  SELECT line_no, user_id, item_id, rating, unix_s,
+         row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS ordinal
+  FROM rating_rows
+)"""
+
+ALL_BUT_N_SQL = with_ctes(_ORDINALS) + """
+SELECT line_no, user_id, ordinal,
+       CASE WHEN ordinal BETWEEN 1 AND 10 THEN 'test' ELSE 'base' END AS role
+FROM ordinals"""
+
+ALL_BUT_N_CAPPED_SQL = with_ctes(_ORDINALS) + """
+SELECT line_no, user_id, ordinal,
+       CASE WHEN q AND row_number() OVER (PARTITION BY q ORDER BY line_no) <= 100000
+            THEN 'test' ELSE 'base' END AS role
+FROM (SELECT *, ordinal BETWEEN 1 AND 10 AS q FROM ordinals)"""
+
+SPLIT_ROWS_SQL = with_ctes(_ORDINALS) + """,
+folded AS (
+  SELECT *, CAST(floor(5 * (row_number() OVER (ORDER BY line_no) - 1)
+                       / (SELECT count(*) FROM rating_rows)) AS INTEGER) AS fold,
+         ordinal BETWEEN 1 AND 10 AS qa, ordinal BETWEEN 11 AND 20 AS qb
+  FROM ordinals
+),
+capped AS (
+  SELECT *, qa AND row_number() OVER (PARTITION BY qa ORDER BY line_no) <= 100000 AS ta,
+            qb AND row_number() OVER (PARTITION BY qb ORDER BY line_no) <= 100000 AS tb
+  FROM folded
+)
+SELECT 'u' || CAST(f + 1 AS VARCHAR) AS split, CASE WHEN fold = f THEN 'test' ELSE 'base' END AS role,
+       line_no, user_id, item_id, rating, unix_s
+FROM capped, range(5) AS t(f)
+UNION ALL
+SELECT 'ua', CASE WHEN ta THEN 'test' ELSE 'base' END, line_no, user_id, item_id, rating, unix_s
+FROM capped
+UNION ALL
+SELECT 'ub', CASE WHEN tb THEN 'test' ELSE 'base' END, line_no, user_id, item_id, rating, unix_s
+FROM capped"""
