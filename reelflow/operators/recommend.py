@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.operators.splits import hash_split, random_split
@@ -152,29 +152,29 @@ def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, k: int
 
     Exact without scoring every pair ourselves: members are grouped into
     tiers by how many films they have seen (tier t holds members with
-    2^(t-1) < seen <= 2^t), and each tier asks ALS for k + 2^t candidates,
+    8^(t-1) < seen <= 8^t), and each tier asks ALS for k + 8^t candidates,
     enough to hold k unseen ones. A member's candidate list is thus at most
-    about twice its own history plus k. The tier numbers (at most ~32 small
+    eight times its own history plus k. The tier numbers (at most ~11 small
     integers) are the only values brought to the driver.
     """
     wanted = users.select("userId").distinct()
     seen_pairs = seen.select("userId", "movieId").distinct()
     n_seen = seen_pairs.groupBy("userId").agg(F.count(F.lit(1)).alias("n_seen"))
     tiers = (wanted.join(n_seen, "userId", "left")
-             .withColumn("tier", F.ceil(F.log2(F.greatest(F.coalesce("n_seen", F.lit(0)), F.lit(1))))
+             .withColumn("tier", F.ceil(F.log(8.0, F.greatest(F.coalesce("n_seen", F.lit(0)),
+                                                               F.lit(1))) - F.lit(1e-9))
                          .cast("int")))
     tier_ids = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
     parts = []
     for t in tier_ids:
         members = tiers.where(F.col("tier") == t).select("userId")
-        parts.append(model.recommendForUserSubset(members, k + (1 << t)))
+        parts.append(model.recommendForUserSubset(members, k + 8 ** t))
     if not parts:
-        return _explode_recs(model.recommendForUserSubset(wanted, k)).limit(0)
+        return _explode_recs(model.recommendForUserSubset(wanted, k))
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
     candidates = _explode_recs(recs).join(seen_pairs, ["userId", "movieId"], "left_anti")
-    from pyspark.sql import Window
     order = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
     ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("userId", "rank", "movieId", "score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow.operators import joins, latest
 from reelflow.sources import feed as feed_source
 from reelflow.sources import lines
-from reelflow.sources.tables import read_table
+from reelflow.sources.tables import read_table, spread
 
 
 def genre_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,8 @@ def site_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_messages", "msg_offset", "msg_key", "msg_value")
+    """Feed messages, spread over the cores before the JSON parsing."""
+    return spread(read_table(spark, root, "feed_messages", "msg_offset", "msg_key", "msg_value"))
 
 
 def films(spark: SparkSession, root: str) -> DataFrame:

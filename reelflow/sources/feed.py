@@ -47,6 +47,22 @@ def _is_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull()
 
 
+def quarantine_reason() -> Column:
+    """Why a parsed message (movieId, userId, msg_value) is unusable, null if it is usable."""
+    return (F.when(is_valid(), F.lit(None).cast("string"))
+            .when(F.col("msg_value").isNull() | ~_is_object(F.col("msg_value")), "not_object")
+            .when(F.col("movieId").isNull(), "no_movie")
+            .otherwise("no_user"))
+
+
+def parse_with_value(feed: DataFrame) -> DataFrame:
+    """``parse_messages`` plus the raw msg_value, for jobs that also quarantine."""
+    parsed = feed.select("msg_offset", "msg_key", "msg_value",
+                         parsed_value(F.col("msg_value")).alias(PARSED))
+    return parsed.select("msg_offset", "msg_key", "msg_value",
+                         *[F.col(f"{PARSED}.{name}").alias(name) for name in MESSAGE_FIELDS])
+
+
 def quarantine_messages(feed: DataFrame) -> DataFrame:
     """Messages that cannot be used: msg_offset, the raw msg_value and a reason.
 

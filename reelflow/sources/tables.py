@@ -19,3 +19,17 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     """Read table ``name`` from ``root``, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the cluster has cores.
+
+    A feed stored as one large row group is read by one task; CPU-heavy work
+    on it (JSON parsing) then runs on one core. A round-robin repartition
+    fixes that. On a cluster the input already has many partitions and this
+    is a no-op.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

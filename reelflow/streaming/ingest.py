@@ -26,7 +26,8 @@ from reelflow.operators.documents import all_in_one_rows
 from reelflow.operators.latest import (MOVIES_COLUMNS, RATINGS_COLUMNS, USERS_COLUMNS, latest_by,
                                        movies_table, ratings_table, users_table)
 from reelflow.schemas import ALL_IN_ONE_FIELDS, FEED_SCHEMA
-from reelflow.sources.feed import is_valid, parse_messages, quarantine_messages
+from reelflow.sources.feed import is_valid, parse_with_value, quarantine_reason
+from reelflow.sources.tables import spread
 
 TABLES = ("movies", "users", "ratings", "all_in_one")
 KEYS = {"movies": ["movieId"], "users": ["userId"], "ratings": ["movieId", "userId"]}
@@ -53,10 +54,14 @@ class FeedTables:
 
 
 def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> None:
-    """Write one micro-batch to the four tables and the quarantine, idempotently."""
-    batch = batch.select("msg_offset", "msg_key", "msg_value").persist()
+    """Write one micro-batch to the four tables and the quarantine, idempotently.
+
+    The batch is parsed once and the parsed rows are persisted for the five
+    writes.
+    """
+    raw = spread(batch.select("msg_offset", "msg_key", "msg_value"))
+    parsed = parse_with_value(raw).withColumn("reason", quarantine_reason()).persist()
     try:
-        parsed = parse_messages(batch)
         valid = parsed.where(is_valid())
         outputs = {
             "all_in_one": all_in_one_rows(valid),
@@ -66,10 +71,10 @@ def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> None:
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{tables.table(name)}/batch_id={batch_id}")
-        (quarantine_messages(batch).write.mode("overwrite")
-         .parquet(f"{tables.quarantine}/batch_id={batch_id}"))
+        (parsed.where(F.col("reason").isNotNull()).select("msg_offset", "msg_value", "reason")
+         .write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}"))
     finally:
-        batch.unpersist()
+        parsed.unpersist()
 
 
 def start_ingest(stream: DataFrame, tables: FeedTables, available_now: bool = True,
