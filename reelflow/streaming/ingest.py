@@ -17,6 +17,7 @@ folds the batch folders into one base folder when they pile up.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,23 +57,27 @@ class FeedTables:
 def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> None:
     """Write one micro-batch to the four tables and the quarantine, idempotently.
 
-    The batch is parsed once and the parsed rows are persisted for the five
-    writes.
+    The batch is parsed once and the parsed rows are persisted; the five
+    writes then run as concurrent Spark jobs over the cached rows, so the
+    small keyed tables do not wait for the all-in-one append.
     """
     raw = spread(batch.select("msg_offset", "msg_key", "msg_value"))
     parsed = parse_with_value(raw).withColumn("reason", quarantine_reason()).persist()
     try:
         valid = parsed.where(is_valid())
         outputs = {
-            "all_in_one": all_in_one_rows(valid),
-            "movies": movies_table(valid),
-            "users": users_table(valid),
-            "ratings": ratings_table(valid),
+            tables.table("all_in_one"): all_in_one_rows(valid),
+            tables.table("movies"): movies_table(valid),
+            tables.table("users"): users_table(valid),
+            tables.table("ratings"): ratings_table(valid),
+            tables.quarantine: parsed.where(F.col("reason").isNotNull())
+            .select("msg_offset", "msg_value", "reason"),
         }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{tables.table(name)}/batch_id={batch_id}")
-        (parsed.where(F.col("reason").isNotNull()).select("msg_offset", "msg_value", "reason")
-         .write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}"))
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            writes = [pool.submit(df.write.mode("overwrite").parquet, f"{path}/batch_id={batch_id}")
+                      for path, df in outputs.items()]
+            for w in writes:
+                w.result()
     finally:
         parsed.unpersist()
 
