@@ -88,10 +88,29 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
                      ) -> DataFrame:
     """The feed as a stream over Parquet message files (offsets, keys, values).
 
-    In production the same shape comes from a message broker; any source
-    giving (msg_offset, msg_key, msg_value) rows works with the ingest jobs.
+    In production the same shape comes from a message broker
+    (``read_kafka_stream``); any source giving (msg_offset, msg_key,
+    msg_value) rows works with the ingest jobs.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).select("msg_offset", "msg_key", "msg_value")
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """The feed from a Kafka topic as (msg_offset, msg_key, msg_value) rows.
+
+    Needs the Spark Kafka connector on the classpath. Offsets order the
+    messages within one topic partition, so last-write-wins ingest expects
+    the feed on a single partition (a constant message key gives that).
+    """
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return raw.select(F.col("offset").alias("msg_offset"),
+                      F.col("key").cast("string").alias("msg_key"),
+                      F.col("value").cast("string").alias("msg_value"))

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from reelflow.operators.documents import all_in_one_rows
 from reelflow.operators.latest import (MOVIES_COLUMNS, RATINGS_COLUMNS, USERS_COLUMNS, latest_by,
                                        movies_table, ratings_table, users_table)
-from reelflow.schemas import ALL_IN_ONE_FIELDS, FEED_SCHEMA
-from reelflow.sources.feed import is_valid, parse_with_value, quarantine_reason
+from reelflow.schemas import ALL_IN_ONE_FIELDS
+from reelflow.sources.feed import is_valid, parse_with_value, quarantine_reason, read_feed_stream
 from reelflow.sources.tables import spread
 
 TABLES = ("movies", "users", "ratings", "all_in_one")
@@ -97,10 +97,7 @@ def start_ingest(stream: DataFrame, tables: FeedTables, available_now: bool = Tr
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
     """Stream (msg_offset, msg_key, msg_value) rows from Parquet message files."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return read_feed_stream(spark, path, max_files_per_trigger)
 
 
 def run_ingest(spark: SparkSession, source_path: str, tables: FeedTables,
@@ -124,19 +121,31 @@ def _batches(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _base_version(spark: SparkSession, tables: FeedTables, name: str) -> int | None:
+    """The newest compacted snapshot of a keyed table: the last batch id it covers."""
+    base = _batches(spark, f"{tables.table(name)}/_base")
+    if base is None:
+        return None
+    return base.agg(F.max("upto")).first()[0]
+
+
 def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame | None:
     """The current content of an ingested table (None before the first batch).
 
-    Keyed tables: the newest row per key over all batch folders (and the
-    compacted base, if any). all_in_one: every appended row.
+    Keyed tables: the newest row per key over the latest compacted snapshot
+    and the batch folders written after it (older batch folders are pruned
+    by partition filter, not read). all_in_one: every appended row.
     """
-    df = _batches(spark, tables.table(name))
-    if df is None:
-        return None
-    df = df.select(*COLUMNS[name])
-    if name == "all_in_one":
-        return df
-    return latest_by(df, KEYS[name], "msg_offset", COLUMNS[name])
+    batches = _batches(spark, tables.table(name))
+    if name == "all_in_one" or batches is None:
+        return None if batches is None else batches.select(*COLUMNS[name])
+    upto = _base_version(spark, tables, name)
+    current = batches
+    if upto is not None:
+        base = (spark.read.parquet(f"{tables.table(name)}/_base")
+                .where(F.col("upto") == upto).select(*COLUMNS[name]))
+        current = batches.where(F.col("batch_id") > upto).select(*COLUMNS[name]).unionByName(base)
+    return latest_by(current.select(*COLUMNS[name]), KEYS[name], "msg_offset", COLUMNS[name])
 
 
 def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame | None:
@@ -145,8 +154,18 @@ def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame | None
     return None if df is None else df.select("msg_offset", "msg_value", "reason")
 
 
-def compact(spark: SparkSession, tables: FeedTables, name: str, target: str) -> DataFrame:
-    """Write the current content of a keyed table to ``target`` as one snapshot."""
+def compact(spark: SparkSession, tables: FeedTables, name: str) -> int | None:
+    """Fold the batch folders of a keyed table into a snapshot; returns the batch id it covers.
+
+    The snapshot goes to ``<table>/_base/upto=N`` (a folder Spark's reader of
+    the batch folders skips), N being the newest batch folded in. Readers
+    then take the newest snapshot plus only later batches. Compacting again
+    with no new batch rewrites the same snapshot.
+    """
+    batches = _batches(spark, tables.table(name))
+    if batches is None or name not in KEYS:
+        return None
+    upto = batches.agg(F.max("batch_id")).first()[0]
     current = read_table(spark, tables, name)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    current.write.mode("overwrite").parquet(f"{tables.table(name)}/_base/upto={upto}")
+    return upto

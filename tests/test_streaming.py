@@ -79,3 +79,22 @@ def test_debug_console_sink_shows_every_batch(spark, capsys):
     root = data_dir("sf0.001")
     log = jobs.debug_console_sink(spark, root, rows=2)
     assert {r["table_name"] for r in log.collect()} == {"movies", "users", "ratings"}
+
+
+def test_compaction_keeps_table_content(spark):
+    src = tempfile.mkdtemp(prefix="feed-src-")
+    tables = ingest.FeedTables(tempfile.mkdtemp(prefix="feed-tables-"))
+    whole = _write_parts(spark, src, [(0, 3000), (3000, 6000)])
+    ingest.run_ingest(spark, src, tables, max_files_per_trigger=1)
+    for name in ("movies", "users", "ratings"):
+        assert ingest.compact(spark, tables, name) == 1
+    _write_parts(spark, src, [(6000, 1 << 40)])
+    ingest.run_ingest(spark, src, tables, max_files_per_trigger=1)
+    valid = feed_source.valid_messages(whole)
+    assert _rows(ingest.read_table(spark, tables, "movies")) == _rows(
+        latest.movies_table(valid).select(*ingest.COLUMNS["movies"]))
+    assert _rows(ingest.read_table(spark, tables, "ratings")) == _rows(
+        latest.ratings_table(valid).select(*ingest.COLUMNS["ratings"]))
+    assert ingest.compact(spark, tables, "users") == 2
+    assert _rows(ingest.read_table(spark, tables, "users")) == _rows(
+        latest.users_table(valid).select(*ingest.COLUMNS["users"]))
