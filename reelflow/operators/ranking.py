@@ -48,3 +48,23 @@ def number_rows(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str
     numbered = joined.withColumn(
         name, F.col(off) + F.row_number().over(inner) + F.lit(start - 1))
     return numbered.drop(blk, off)
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str = "prior_max",
+                       block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``name``: the greatest ``value_col`` among rows earlier in ``order_col`` order.
+
+    Same three steps as ``number_rows``: a per-block maximum (partial
+    aggregation), the maximum of all earlier blocks (window over the small
+    block table), and a running maximum inside each block. The first row
+    gets null.
+    """
+    blk, prev = "_rm_block", "_rm_prev"
+    keyed = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)))
+    per_block = keyed.groupBy(blk).agg(F.max(value_col).alias("_rm_max"))
+    earlier = Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(blk, F.max("_rm_max").over(earlier).alias(prev))
+    inside = Window.partitionBy(blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    joined = keyed.join(offsets, [blk], "inner")
+    return (joined.withColumn(name, F.greatest(F.col(prev), F.max(value_col).over(inside)))
+            .drop(blk, prev))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelflow.operators.ranking import running_max_before
 from reelflow.sources.ratings import valid_ratings
 
 
@@ -101,3 +102,31 @@ def duplicate_messages(feed: DataFrame) -> DataFrame:
     return (keyed.join(repeats, ["h", "len"], "inner")
             .where(F.col("msg_offset") > F.col("first_offset"))
             .select("msg_offset", "first_offset", "n_copies"))
+
+
+def member_activity(rating_rows: DataFrame) -> DataFrame:
+    """Per member with valid ratings: rows, distinct films, mean rating, first and last time."""
+    return (valid_ratings(rating_rows).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_ratings"),
+                 F.countDistinct("item_id").alias("n_films"),
+                 F.avg("rating").alias("avg_rating"),
+                 F.min("unix_s").alias("first_s"), F.max("unix_s").alias("last_s"))
+            .select(F.col("user_id").cast("int").alias("userId"), "n_ratings", "n_films",
+                    "avg_rating", "first_s", "last_s"))
+
+
+def feed_lag(valid: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
+    """Valid messages whose rating time is more than ``threshold_ms`` behind the
+    newest rating time seen at a lower offset (late documents).
+
+    ``valid`` holds parsed valid messages. Columns: msg_offset, movieId,
+    userId, timestamp, prior_max (newest earlier rating time), lag_ms.
+    The lag distribution sizes the watermark a time-windowed stream needs.
+    """
+    timed = valid.where(F.col("timestamp").isNotNull()).select(
+        "msg_offset", "movieId", "userId", "timestamp")
+    with_prior = running_max_before(timed, "msg_offset", "timestamp")
+    lag = F.col("prior_max") - F.col("timestamp")
+    return (with_prior.withColumn("lag_ms", lag)
+            .where(F.col("lag_ms") > threshold_ms)
+            .select("msg_offset", "movieId", "userId", "timestamp", "prior_max", "lag_ms"))

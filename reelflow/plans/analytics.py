@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators import latest, quality, stats
 from reelflow.plans import inputs
-from reelflow.plans.sql_parts import GENRES, OCCUPATIONS, TITLES, USERS, VALID_RATINGS, with_ctes
+from reelflow.plans.sql_parts import (GENRES, MESSAGES, OCCUPATIONS, TITLES, USERS, VALID_RATINGS,
+                                      with_ctes)
 
 
 def top_movies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -35,6 +36,16 @@ def approx_dataset_info(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_dataset_info(inputs.rating_rows(spark, root))
 
 
+def member_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-member rating activity summary."""
+    return stats.member_activity(inputs.rating_rows(spark, root))
+
+
+def feed_lag(spark: SparkSession, root: str, threshold_ms: int = 3_600_000) -> DataFrame:
+    """Feed messages arriving more than an hour behind the newest earlier rating time."""
+    return stats.feed_lag(inputs.valid_feed(spark, root), threshold_ms)
+
+
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One rating per member and film, the most recent."""
     return latest.latest_ratings(inputs.rating_rows(spark, root))
@@ -126,3 +137,15 @@ FROM (SELECT 'user' AS entity, CAST(min(userId) AS BIGINT) AS min_id,
              CAST(max(userId) AS BIGINT) AS max_id, count(DISTINCT userId) AS n_ids FROM users
       UNION ALL
       SELECT 'item', min(movieId), max(movieId), count(DISTINCT movieId) FROM movies)"""
+
+MEMBER_ACTIVITY_SQL = with_ctes(VALID_RATINGS) + """
+SELECT CAST(user_id AS INTEGER) AS userId, count(*) AS n_ratings, count(DISTINCT item_id) AS n_films,
+       avg(rating) AS avg_rating, min(unix_s) AS first_s, max(unix_s) AS last_s
+FROM valid_ratings GROUP BY user_id"""
+
+LATE_MESSAGES_SQL = with_ctes(MESSAGES) + """
+SELECT msg_offset, movieId, userId, "timestamp", prior_max, prior_max - "timestamp" AS lag_ms
+FROM (SELECT *, max("timestamp") OVER (ORDER BY msg_offset
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM valid WHERE "timestamp" IS NOT NULL)
+WHERE prior_max - "timestamp" > 3600000"""

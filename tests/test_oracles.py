@@ -62,6 +62,8 @@ CASES = [
     (analytics.complete_users, analytics.COMPLETE_USERS_SQL),
     (analytics.domain_violations, analytics.DOMAIN_VIOLATIONS_SQL),
     (analytics.id_density, analytics.ID_DENSITY_SQL),
+    (analytics.member_activity, analytics.MEMBER_ACTIVITY_SQL),
+    (analytics.feed_lag, analytics.LATE_MESSAGES_SQL),
     (splits.hash_split, splits.HASH_SPLIT_SQL),
     (splits.kfold, splits.KFOLD_SQL),
     (splits.all_but_n, splits.ALL_BUT_N_SQL),

@@ -36,3 +36,13 @@ def test_per_key_numbers_match_row_number_with_null_key(spark):
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "o long, k long")
     assert number_rows(df, "o", by=["k"]).count() == 0
+
+
+def test_running_max_before_matches_window(spark):
+    from reelflow.operators.ranking import running_max_before
+    rows = [(i * 3 + 1, (i * 7919) % 1000 if i % 13 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "o long, v long")
+    got = {r["o"]: r["m"] for r in running_max_before(df, "o", "v", name="m", block=41).collect()}
+    w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = {r["o"]: r["m"] for r in df.withColumn("m", F.max("v").over(w)).collect()}
+    assert got == want
