@@ -46,13 +46,18 @@ def users_table(valid: DataFrame) -> DataFrame:
     return latest_by(members, ["userId"], "msg_offset", USERS_COLUMNS)
 
 
-def ratings_table(valid: DataFrame) -> DataFrame:
+def ratings_table(valid: DataFrame, key: str = "pair") -> DataFrame:
     """Per (movieId, userId) the rating of the newest valid message.
 
     The concatenated id is kept as a column; pairs sharing it stay separate.
+    ``key="concat"`` keys the table on that id instead, as a search index
+    keyed by it would: pairs whose ids collide ('1'+'11' and '11'+'1')
+    overwrite each other, which ``rating_key_collisions`` reports.
     """
     ratings = (valid.withColumn("rating_date", ms_to_text(F.col("timestamp")))
                .withColumn("id", concat_key(F.col("movieId"), F.col("userId"))))
+    if key == "concat":
+        return latest_by(ratings, ["id"], "msg_offset", RATINGS_COLUMNS).select(*RATINGS_COLUMNS)
     return latest_by(ratings, ["movieId", "userId"], "msg_offset", RATINGS_COLUMNS)
 
 

@@ -83,10 +83,11 @@ def fit(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
               userCol="userId", itemCol="movieId", ratingCol="rating",
               coldStartStrategy="drop", seed=params.seed, nonnegative=False,
               implicitPrefs=False)
-    if params.user_blocks:
-        als.setNumUserBlocks(params.user_blocks)
-    if params.item_blocks:
-        als.setNumItemBlocks(params.item_blocks)
+    # Factor blocks set the parallelism of each half-step; follow the cluster's
+    # core count unless given (Spark's own default is a fixed 10).
+    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
+    als.setNumUserBlocks(params.user_blocks or blocks)
+    als.setNumItemBlocks(params.item_blocks or blocks)
     return als.fit(train.select("userId", "movieId", "rating"))
 
 

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from reelflow.operators import recommend as rec
 from reelflow.operators.splits import kfold
 from reelflow.plans import inputs
-from reelflow.session import checkpoint_root, new_run_folder
+from reelflow.operators.splits import hash_split, random_split
+from reelflow.session import checkpoint_root, materialize, new_run_folder
 from reelflow.sources.ratings import usable
 
 
 def _hashed(spark: SparkSession, root: str, seed: int = 42):
+    """Train, test and scored rows of the hashed split, stored once for the job."""
     checkpoint_root(spark)
-    train, test = rec.hashed_train_test(inputs.documents(spark, root), seed)
-    train = train.persist()
+    split = materialize(hash_split(rec.rated(inputs.documents(spark, root)), seed=seed),
+                        "hashed_split")
+    train = split.where(F.col("part") == "train").drop("bucket", "part")
+    test = split.where(F.col("part") == "test").drop("bucket", "part")
     return train, test, rec.scored_rows(train, test)
 
 
@@ -88,10 +92,10 @@ def cv_rmse(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataF
     """k-fold cross-validated RMSE over file-position folds (k fits, one per fold)."""
     checkpoint_root(spark)
     rows = inputs.rating_rows(spark, root)
-    folded = kfold(rows, k).where(usable("rating", "user_id", "item_id")).select(
+    folded = materialize(kfold(rows, k).where(usable("rating", "user_id", "item_id")).select(
         "fold", F.col("user_id").cast("int").alias("userId"),
         F.col("item_id").cast("int").alias("movieId"),
-        F.col("rating").cast("float").alias("rating")).persist()
+        F.col("rating").cast("float").alias("rating")), "cv_folds")
     results = []
     for f in range(k):
         train = folded.where(F.col("fold") != f)
@@ -118,8 +122,10 @@ def train_recommender(spark: SparkSession, root: str, seed: int = 42,
     One row: n_train, n_test (scored rows), rmse, baseline_rmse.
     """
     checkpoint_root(spark)
-    train, test = rec.random_train_test(inputs.documents(spark, root), seed)
-    train = train.persist()
+    split = materialize(random_split(rec.rated(inputs.documents(spark, root)), (0.8, 0.2), seed),
+                        "random_split")
+    train = split.where(F.col("part") == "train").drop("part")
+    test = split.where(F.col("part") == "test").drop("part")
     scored = rec.scored_rows(train, test)
     model = rec.fit(train, rec.AlsParams(seed=seed))
     path = model_path or new_run_folder(spark, "train_recommender") + "/model"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import catalog, recommend, search
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, MESSAGES, TITLES, USERS, with_ctes
-from reelflow.session import checkpoint_root
+from reelflow.session import checkpoint_root, materialize
 
 RATERS_PER_TITLE = 3
 RECS_PER_RATER = 2
@@ -60,7 +60,7 @@ def fit_site_model(spark: SparkSession, root: str, seed: int = 42):
     """The site's model: ALS on a seeded 80% random split of the documents."""
     checkpoint_root(spark)
     train, _ = recommend.random_train_test(inputs.documents(spark, root), seed)
-    return recommend.fit(train.persist(), recommend.AlsParams(seed=seed))
+    return recommend.fit(materialize(train, "site_train"), recommend.AlsParams(seed=seed))
 
 
 def recommend_for_titles(spark: SparkSession, root: str) -> DataFrame:

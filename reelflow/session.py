@@ -83,3 +83,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Cuts the lineage of an intermediate several later steps read (a split, a
+    parsed feed): the steps read shared storage instead of recomputing, and
+    a lost executor costs a re-read, not a re-run of the whole chain.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

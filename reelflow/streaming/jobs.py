@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.operators.documents import MOVIE_DOC, RATING_DOC, USER_DOC, all_in_one_rows
+from reelflow.operators.latest import latest_by
 from reelflow.session import new_run_folder
 from reelflow.sources.feed import is_valid, parse_messages
 from reelflow.sources.tables import table_path
@@ -79,8 +80,8 @@ def fan_out(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _write_counts(batch: DataFrame, batch_id: int, path: str) -> None:
-    batch.write.mode("overwrite").parquet(path)
+def _write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def stream_top_movies(spark: SparkSession, root: str, n: int = TOP_N,
@@ -88,24 +89,27 @@ def stream_top_movies(spark: SparkSession, root: str, n: int = TOP_N,
     """Live Top Movies: per film message count and mean rating, kept as stream state.
 
     The running aggregate lives in the state store (checkpointed, so a
-    restart neither loses nor double-counts messages); each batch replaces
-    the snapshot table, and the ranking is read from the snapshot.
+    restart neither loses nor double-counts messages). Each batch emits only
+    the films whose counts changed (update mode) to ``counts/batch_id=N``;
+    the current count of a film is its row from the newest batch, and the
+    ranking is a bounded top-n over those.
     """
     folder = new_run_folder(spark, "stream_top_movies")
-    snapshot = f"{folder}/snapshot"
+    changes = f"{folder}/counts"
     stream = ingest.feed_stream(spark, feed_source_path(root), max_files_per_trigger)
     valid = parse_messages(stream).where(is_valid())
     counts = valid.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_messages"),
                                           F.avg("rating").alias("avg_rating"))
-    query = (counts.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, i: _write_counts(df, i, snapshot))
+    query = (counts.writeStream.outputMode("update")
+             .foreachBatch(lambda df, i: _write_changes(df, i, changes))
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    table = spark.read.parquet(snapshot)
-    top = table.orderBy(F.col("n_messages").desc(), F.col("movieId")).limit(n)
+    current = latest_by(spark.read.parquet(changes), ["movieId"], "batch_id",
+                        ["movieId", "n_messages", "avg_rating"])
+    top = current.orderBy(F.col("n_messages").desc(), F.col("movieId")).limit(n)
     order = Window.orderBy(F.col("n_messages").desc(), F.col("movieId"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "movieId",
                       "n_messages", "avg_rating")

@@ -74,3 +74,12 @@ def test_movies_clean_needs_both_fields(spark):
                                         ('"x"', '""'), ('" "', '"y"')])]
     df = spark.createDataFrame(rows, "msg_offset long, msg_key string, msg_value string")
     assert sorted(r["movieId"] for r in documents.movies_clean(df).collect()) == [0, 4]
+
+
+def test_ratings_table_concat_key_loses_colliding_pairs(spark):
+    from reelflow.operators import latest
+    valid = feed.valid_messages(_feed(spark))
+    by_pair = latest.ratings_table(valid).collect()
+    by_id = latest.ratings_table(valid, key="concat").collect()
+    assert len(by_pair) == 3 and len(by_id) == 2
+    assert {r["msg_offset"] for r in by_id if r["id"] == "111"} == {6}
