@@ -50,24 +50,30 @@ def all_but_n_capped(spark: SparkSession, root: str, start: int = 1, stop: int =
 def split_rows(rating_rows: DataFrame, k: int = FOLDS, cap: int = ALL_BUT_N_CAP) -> DataFrame:
     """Every rating row once per split: u1..uk by file-position fold, ua and ub.
 
-    Fold positions and per-member ordinals are each computed once; the
+    Fold positions and per-member ordinals are each computed once. The ua
+    and ub hold-out ranges do not overlap, so one numbering keyed by the
+    range a row falls in ranks both candidate sets for the test cap. The
     seven splits are then one ``explode`` of the roles per row.
     Columns: split, role, line_no, user_id, item_id, rating, unix_s.
     """
     folded = splits.kfold(rating_rows, k)
     ordered = number_rows(folded, "line_no", by=["user_id"], name="ordinal")
+    held = None
     for name, (lo, hi) in ALL_BUT_N.items():
-        q = f"_{name}_q"
-        ordered = ordered.withColumn(q, F.col("ordinal").between(lo, hi))
-        first = number_rows(ordered.where(F.col(q)).select("line_no"), "line_no", name=f"_{name}_r")
-        ordered = ordered.join(first, "line_no", "left")
+        held = F.when(F.col("ordinal").between(lo, hi), F.lit(name)) if held is None \
+            else held.when(F.col("ordinal").between(lo, hi), F.lit(name))
+    ordered = ordered.withColumn("_held", held)
+    candidates = ordered.where(F.col("_held").isNotNull()).select("line_no", "_held")
+    ranked = number_rows(candidates, "line_no", by=["_held"], name="_held_rank").drop("_held")
+    ordered = ordered.join(ranked, "line_no", "left")
     roles = [F.struct(F.lit(f"u{f + 1}").alias("split"),
                       F.when(F.col("fold") == f, "test").otherwise("base").alias("role"))
              for f in range(k)]
     for name in ALL_BUT_N:
-        test = F.col(f"_{name}_q") & (F.lit(cap <= 0) | (F.col(f"_{name}_r") <= cap))
+        test = (F.col("_held") == name) & (F.lit(cap <= 0) | (F.col("_held_rank") <= cap))
         roles.append(F.struct(F.lit(name).alias("split"),
-                              F.when(test, "test").otherwise("base").alias("role")))
+                              F.when(F.coalesce(test, F.lit(False)), "test")
+                              .otherwise("base").alias("role")))
     exploded = ordered.select("line_no", "user_id", "item_id", "rating", "unix_s",
                               F.explode(F.array(*roles)).alias("s"))
     return exploded.select("s.split", "s.role", "line_no", "user_id", "item_id", "rating", "unix_s")
