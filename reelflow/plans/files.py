@@ -88,12 +88,14 @@ def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
 def extract_documents(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Parse, join and write one JSON document per rating; return the written documents.
 
-    Invalid lines of the three files are quarantined next to the documents.
+    Lines the parsers reject (wrong field count, bad id) are quarantined next
+    to the documents with file, line_no, text and reason; blank lines are
+    skipped and nothing aborts the run.
     """
     out = path or new_run_folder(spark, "extract_documents")
-    routed = lines.route_records(inputs.genre_lines(spark, root), inputs.title_lines(spark, root),
-                                 inputs.member_lines(spark, root))
-    lines.invalid_lines(routed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected = lines.rejected_lines(inputs.genre_lines(spark, root), inputs.title_lines(spark, root),
+                                    inputs.member_lines(spark, root))
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     docio.write_documents(inputs.documents(spark, root), f"{out}/documents")
     return docio.read_documents(spark, f"{out}/documents")
 

@@ -164,3 +164,24 @@ def parse_users(member_lines: DataFrame) -> DataFrame:
     age = F.when(f[1].rlike(r"^[0-9]{1,3}$"), f[1].try_cast("int"))
     return latest.select("userId", "line_no", age.alias("age"), f[2].alias("gender"),
                          f[3].alias("function"), f[4].alias("number"))
+
+
+def rejected_lines(genre_lines: DataFrame, title_lines: DataFrame,
+                   member_lines: DataFrame) -> DataFrame:
+    """Non-blank lines each file's parser rejects: file, line_no, line, reason.
+
+    reason is 'field_count' when the line does not have its file's number of
+    fields, 'bad_id' when the id field is not a decimal integer in int range.
+    Blank lines are skipped, not rejected.
+    """
+    rules = (("genre", genre_lines, GENRE_FIELDS, 1), ("title", title_lines, MOVIE_FIELDS, 0),
+             ("member", member_lines, USER_FIELDS, 0))
+    parts = []
+    for name, df, n, id_field in rules:
+        f = F.col("fields")
+        reason = (F.when(F.col("n_fields") != n, "field_count")
+                  .when(decimal_int(f[id_field]).isNull(), "bad_id"))
+        parts.append(split_lines(df).where(F.col("n_fields") > 0)
+                     .select(F.lit(name).alias("file"), "line_no", "line", reason.alias("reason"))
+                     .where(F.col("reason").isNotNull()))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -81,3 +81,15 @@ def test_users_age_rule_and_newest_line(spark):
 def test_occupations_skip_blank_lines(spark):
     got = lines.parse_occupations(_lines(spark, ["admin", "", " artist ", ""])).orderBy("position")
     assert [(r["position"], r["name"]) for r in got.collect()] == [(0, "admin"), (1, "artist")]
+
+
+def test_rejected_lines_by_file_rule(spark):
+    genre = _lines(spark, ["a|1", "", "b|x", "c"])
+    title = _lines(spark, [_title(1, "A", ["0"] * 19), _title("tt2", "B", ["0"] * 19),
+                           "9|x|y|z|w", "   "])
+    member = _lines(spark, ["1|20|M|x|1", "9999999999|20|M|x|1", "2|3"])
+    got = {(r["file"], r["line_no"]): r["reason"] for r in
+           lines.rejected_lines(genre, title, member).collect()}
+    assert got == {("genre", 3): "bad_id", ("genre", 4): "field_count",
+                   ("title", 2): "bad_id", ("title", 3): "field_count",
+                   ("member", 2): "bad_id", ("member", 3): "field_count"}
