@@ -122,3 +122,16 @@ def test_approx_counts_within_five_percent(spark):
     assert est["n_ratings"] == exact["n_ratings"]
     for col in ("n_rating_users", "n_rating_items"):
         assert abs(est[col] - exact[col]) <= 0.05 * exact[col]
+
+
+def test_every_site_request_is_answered(spark):
+    from reelflow.plans import site
+    root = data_dir("sf0.001")
+    out = site.answer_site_requests(spark, root)
+    requests = inputs.site_requests(spark, root)
+    assert out.select("request_id").distinct().count() == requests.count()
+    routes = {r["route"] for r in out.select("route").distinct().collect()}
+    assert routes <= {"/", "/recommend", "/movie/", "/api/movie"} | {
+        r["route"] for r in requests.select("route").distinct().collect()}
+    bad = out.where((F.col("status") == "ok") & F.col("body").isNull())
+    assert bad.count() == 0

@@ -68,3 +68,22 @@ def test_replayed_files_stream_in_seq_order(spark):
         seqs = [r["seq"] for r in spark.read.parquet(os.path.join(folder, name)).collect()]
         assert seqs == sorted(seqs) and (not seqs or seqs[0] > last)
         last = seqs[-1] if seqs else last
+
+
+def test_replayed_feed_streams_back_into_the_documents(spark):
+    from reelflow.streaming import ingest
+    docs = inputs.documents(spark, data_dir("odd"))
+    folder = tempfile.mkdtemp(prefix="replay-stream-")
+    replay.write_feed(replay.feed_messages(docs, start=0), folder + "/feed", files=5)
+    tables = ingest.FeedTables(folder + "/tables")
+    ingest.run_ingest(spark, folder + "/feed", tables, max_files_per_trigger=2)
+    got = ingest.read_table(spark, tables, "all_in_one")
+    assert got.count() == docs.count()
+    back = {r["msg_offset"]: r for r in got.collect()}
+    ranked = {r["pos"]: r for r in docs.collect()}
+    positions = sorted(ranked)
+    for seq in (0, len(positions) // 2, len(positions) - 1):
+        doc, row = ranked[positions[seq]], back[seq]
+        assert (row["movieId"], row["userId"], row["title"], row["zipCode"], row["genre"]) == (
+            doc["movieId"], doc["userId"], doc["name"], doc["number"], doc["genre"])
+        assert row["rating"] == float(doc["rating"])
