@@ -13,12 +13,23 @@ def seconds_to_ms(col: Column) -> Column:
     return col.cast("bigint") * F.lit(1000)
 
 
+def _two_digits(col: Column) -> Column:
+    return F.lpad(col.cast("string"), 2, "0")
+
+
 def ms_to_text(col: Column) -> Column:
     """Unix milliseconds to UTC 'yyyy-MM-dd HH:mm:ss', the fraction dropped.
 
-    The session time zone must be UTC (see ``reelflow.session``).
+    Computed from the day number and the second of the day, so the text is
+    UTC whatever the session time zone.
     """
-    return F.from_unixtime(F.floor(col / F.lit(1000)), RATING_DATE_FORMAT)
+    secs = F.floor(col / F.lit(1000))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    second_of_day = F.pmod(secs, F.lit(86400))
+    return F.concat(day.cast("string"), F.lit(" "),
+                    _two_digits(F.floor(second_of_day / F.lit(3600))), F.lit(":"),
+                    _two_digits(F.floor(F.pmod(second_of_day, F.lit(3600)) / F.lit(60))), F.lit(":"),
+                    _two_digits(F.pmod(second_of_day, F.lit(60))))
 
 
 def release_date(col: Column) -> Column:
@@ -27,5 +38,9 @@ def release_date(col: Column) -> Column:
 
 
 def rating_time(col: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text (UTC) to a timestamp; bad text gives null."""
-    return F.try_to_timestamp(col, F.lit(RATING_DATE_FORMAT))
+    """'yyyy-MM-dd HH:mm:ss' text read as UTC to a timestamp; bad text gives null.
+
+    The zone is parsed from the text, so the instant does not depend on the
+    session time zone.
+    """
+    return F.try_to_timestamp(F.concat(col, F.lit(" UTC")), F.lit(RATING_DATE_FORMAT + " z"))

@@ -83,3 +83,20 @@ def test_ratings_table_concat_key_loses_colliding_pairs(spark):
     by_id = latest.ratings_table(valid, key="concat").collect()
     assert len(by_pair) == 3 and len(by_id) == 2
     assert {r["msg_offset"] for r in by_id if r["id"] == "111"} == {6}
+
+
+def test_time_text_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+    from reelflow.functions.time import ms_to_text, rating_time
+    df = spark.createDataFrame([(887736843000,), (887736843999,), (0,), (-1,), (None,)], "ms long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        texts = [r[0] for r in df.select(ms_to_text(F.col("ms"))).collect()]
+        epochs = [r[0] for r in df.select(ms_to_text(F.col("ms")).alias("t"))
+                  .select(F.unix_timestamp(rating_time(F.col("t")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert texts == ["1998-02-17 17:34:03", "1998-02-17 17:34:03", "1970-01-01 00:00:00",
+                     "1969-12-31 23:59:59", None]
+    assert epochs == [887736843, 887736843, 0, -1, None]
