@@ -26,14 +26,20 @@ SESSION_CONF = {
 }
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "reelflow",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  large_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
     On a cluster, leave ``master`` unset and size ``shuffle_partitions`` to
     the data (about 128-256 MB of shuffle data per partition); AQE coalesces
-    the excess at run time.
+    the excess at run time. ``large_state`` keeps streaming state in RocksDB
+    (off-heap, spilled to local disk, checkpointed incrementally) for
+    aggregations whose key count outgrows executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -43,6 +49,8 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if large_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
