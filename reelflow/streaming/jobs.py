@@ -84,30 +84,30 @@ def _write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def stream_top_movies(spark: SparkSession, root: str, n: int = TOP_N,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live Top Movies: per film message count and mean rating, kept as stream state.
+def track_top_movies(spark: SparkSession, source_path: str, folder: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Stream the feed at ``source_path`` into running per-film counts under ``folder``.
 
     The running aggregate lives in the state store (checkpointed, so a
     restart neither loses nor double-counts messages). Each batch emits only
-    the films whose counts changed (update mode) to ``counts/batch_id=N``;
-    the current count of a film is its row from the newest batch, and the
-    ranking is a bounded top-n over those.
+    the films whose counts changed (update mode) to ``counts/batch_id=N``.
     """
-    folder = new_run_folder(spark, "stream_top_movies")
-    changes = f"{folder}/counts"
-    stream = ingest.feed_stream(spark, feed_source_path(root), max_files_per_trigger)
+    stream = ingest.feed_stream(spark, source_path, max_files_per_trigger)
     valid = parse_messages(stream).where(is_valid())
     counts = valid.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_messages"),
                                           F.avg("rating").alias("avg_rating"))
     query = (counts.writeStream.outputMode("update")
-             .foreachBatch(lambda df, i: _write_changes(df, i, changes))
+             .foreachBatch(lambda df, i: _write_changes(df, i, f"{folder}/counts"))
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    current = latest_by(spark.read.parquet(changes), ["movieId"], "batch_id",
+
+
+def read_top_movies(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The current top-n films: each film's count from its newest batch, bounded sort."""
+    current = latest_by(spark.read.parquet(f"{folder}/counts"), ["movieId"], "batch_id",
                         ["movieId", "n_messages", "avg_rating"])
     top = current.orderBy(F.col("n_messages").desc(), F.col("movieId")).limit(n)
     order = Window.orderBy(F.col("n_messages").desc(), F.col("movieId"))
@@ -115,6 +115,14 @@ def stream_top_movies(spark: SparkSession, root: str, n: int = TOP_N,
                       "n_messages", "avg_rating")
 
 
+def stream_top_movies(spark: SparkSession, root: str, n: int = TOP_N,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live Top Movies over the feed table: message count and mean rating per film."""
+    folder = new_run_folder(spark, "stream_top_movies")
+    track_top_movies(spark, feed_source_path(root), folder, max_files_per_trigger)
+    return read_top_movies(spark, folder, n)
+
+
 def _show_batch(batch: DataFrame, batch_id: int, log_path: str, rows: int) -> None:
     batch = batch.select("msg_offset", "msg_key", "msg_value").persist()
     try:

@@ -98,3 +98,19 @@ def test_compaction_keeps_table_content(spark):
     assert ingest.compact(spark, tables, "users") == 2
     assert _rows(ingest.read_table(spark, tables, "users")) == _rows(
         latest.users_table(valid).select(*ingest.COLUMNS["users"]))
+
+
+def test_top_movies_restart_counts_every_message_once(spark):
+    src = tempfile.mkdtemp(prefix="feed-src-")
+    folder = tempfile.mkdtemp(prefix="top-movies-")
+    whole = _write_parts(spark, src, [(0, 4000)])
+    jobs.track_top_movies(spark, src, folder, max_files_per_trigger=1)
+    _write_parts(spark, src, [(4000, 8000), (8000, 1 << 40)])
+    jobs.track_top_movies(spark, src, folder, max_files_per_trigger=1)
+    got = [tuple(r) for r in jobs.read_top_movies(spark, folder, 10).orderBy("rank").collect()]
+    valid = feed_source.valid_messages(whole)
+    want = (valid.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("a"))
+            .orderBy(F.col("n").desc(), "movieId").limit(10).collect())
+    assert [(g[1], g[2]) for g in got] == [(w["movieId"], w["n"]) for w in want]
+    assert all(abs(g[3] - w["a"]) < 1e-9 for g, w in zip(got, want))
+    assert [g[0] for g in got] == list(range(1, 11))
