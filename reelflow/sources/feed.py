@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.schemas import FEED_SCHEMA, MESSAGE_FIELDS, MESSAGE_SCHEMA
+from reelflow.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from reelflow.sources.tables import table_path
 
-PARSED = "_msg"
 
 
 def parsed_value(value: Column) -> Column:
@@ -25,11 +24,20 @@ def parsed_value(value: Column) -> Column:
     return F.from_json(value, MESSAGE_SCHEMA)
 
 
+def _fields(value: Column) -> Column:
+    """The parsed fields as generator output: one row per message, each field once.
+
+    Emitting the struct through a one-element ``inline`` keeps filters on the
+    fields above the parse, so every message is parsed once; selecting
+    ``from_json(...).field`` instead lets the optimizer push each field test
+    below the projection as a parse of its own.
+    """
+    return F.inline(F.array(parsed_value(value)))
+
+
 def parse_messages(feed: DataFrame) -> DataFrame:
     """msg_offset, msg_key and the twelve typed document fields of every message."""
-    parsed = feed.select("msg_offset", "msg_key", parsed_value(F.col("msg_value")).alias(PARSED))
-    return parsed.select("msg_offset", "msg_key",
-                         *[F.col(f"{PARSED}.{name}").alias(name) for name in MESSAGE_FIELDS])
+    return feed.select("msg_offset", "msg_key", _fields(F.col("msg_value")))
 
 
 def is_valid() -> Column:
@@ -57,10 +65,7 @@ def quarantine_reason() -> Column:
 
 def parse_with_value(feed: DataFrame) -> DataFrame:
     """``parse_messages`` plus the raw msg_value, for jobs that also quarantine."""
-    parsed = feed.select("msg_offset", "msg_key", "msg_value",
-                         parsed_value(F.col("msg_value")).alias(PARSED))
-    return parsed.select("msg_offset", "msg_key", "msg_value",
-                         *[F.col(f"{PARSED}.{name}").alias(name) for name in MESSAGE_FIELDS])
+    return feed.select("msg_offset", "msg_key", "msg_value", _fields(F.col("msg_value")))
 
 
 def quarantine_messages(feed: DataFrame) -> DataFrame:
@@ -70,13 +75,10 @@ def quarantine_messages(feed: DataFrame) -> DataFrame:
     else 'no_movie' (movieId missing, null or of another type), else 'no_user'.
     The object check runs only on the rows that fail the id check.
     """
-    ids = F.from_json(F.col("msg_value"), "movieId int, userId int")
-    with_ids = feed.select("msg_offset", "msg_value", ids.alias("ids"))
-    bad = with_ids.where(F.col("ids.movieId").isNull() | F.col("ids.userId").isNull())
-    reason = (F.when(F.col("msg_value").isNull() | ~_is_object(F.col("msg_value")), "not_object")
-              .when(F.col("ids.movieId").isNull(), "no_movie")
-              .otherwise("no_user"))
-    return bad.select("msg_offset", "msg_value", reason.alias("reason"))
+    ids = F.inline(F.array(F.from_json(F.col("msg_value"), "movieId int, userId int")))
+    with_ids = feed.select("msg_offset", "msg_value", ids)
+    return (with_ids.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+            .select("msg_offset", "msg_value", "reason"))
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
