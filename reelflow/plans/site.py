@@ -63,15 +63,28 @@ def fit_site_model(spark: SparkSession, root: str, seed: int = 42):
     return recommend.fit(materialize(train, "site_train"), recommend.AlsParams(seed=seed))
 
 
-def recommend_for_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Every '/movie/' request: first matching film, three raters, two films each."""
-    model = fit_site_model(spark, root)
+def site_model(spark: SparkSession, root: str, model_path: str | None = None):
+    """The saved model at ``model_path`` when given (as the site serves), else a fresh fit."""
+    if model_path:
+        return recommend.load_model(spark, model_path)
+    return fit_site_model(spark, root)
+
+
+def recommend_for_titles(spark: SparkSession, root: str, model_path: str | None = None
+                         ) -> DataFrame:
+    """Every '/movie/' request: first matching film, three raters, two films each.
+
+    ``model_path`` names a model saved by ``train_recommender``; without it
+    the job fits the same model itself.
+    """
+    model = site_model(spark, root, model_path)
     return titles_to_recommendations(inputs.site_requests(spark, root),
                                      inputs.feed_movies(spark, root),
                                      inputs.valid_feed(spark, root), model)
 
 
-def answer_site_requests(spark: SparkSession, root: str) -> DataFrame:
+def answer_site_requests(spark: SparkSession, root: str, model_path: str | None = None
+                         ) -> DataFrame:
     """The whole request log answered, every route, in one long table.
 
     One row per returned item (film card, member record, recommendation,
@@ -104,7 +117,7 @@ def answer_site_requests(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("found"), F.to_json(F.struct("user_id", "age", "function", "gender",
                                                   "zipCode"), body_opts)).alias("body"))
 
-    model = fit_site_model(spark, root)
+    model = site_model(spark, root, model_path)
     titles = titles_to_recommendations(requests, inputs.feed_movies(spark, root),
                                        inputs.valid_feed(spark, root), model)
     has_rec = F.col("rec_movieId").isNotNull()

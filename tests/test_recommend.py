@@ -95,3 +95,17 @@ def test_cv_rmse_beats_baseline_in_every_fold(spark):
     rows = recommender.cv_rmse(spark, data_dir("sf0.01")).collect()
     assert sorted(r["fold"] for r in rows) == [0, 1, 2, 3, 4]
     assert all(r["rmse"] < r["baseline_rmse"] for r in rows)
+
+
+def test_site_serves_from_a_saved_model(spark):
+    import tempfile
+    root = data_dir("sf0.001")
+    path = tempfile.mkdtemp(prefix="site-model-") + "/model"
+    recommender.train_recommender(spark, root, model_path=path).collect()
+    fitted = site.recommend_for_titles(spark, root)
+    served = site.recommend_for_titles(spark, root, model_path=path)
+    key = ["request_id", "userId", "rank"]
+    a = {tuple(r[k] for k in key): (r["rec_movieId"], r["score"]) for r in fitted.collect()}
+    b = {tuple(r[k] for k in key): (r["rec_movieId"], r["score"]) for r in served.collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-5 for k in a if a[k][0])
