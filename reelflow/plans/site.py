@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.operators import catalog, recommend, search
+from reelflow.operators import catalog, latest, recommend, search
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, MESSAGES, TITLES, USERS, with_ctes
 from reelflow.session import checkpoint_root, materialize
@@ -56,18 +56,21 @@ def titles_to_recommendations(requests: DataFrame, movies: DataFrame, all_in_one
                            F.col("score").cast("float"))
 
 
-def fit_site_model(spark: SparkSession, root: str, seed: int = 42):
+def fit_site_model(spark: SparkSession, root: str, seed: int = 42,
+                   documents: DataFrame | None = None):
     """The site's model: ALS on a seeded 80% random split of the documents."""
     checkpoint_root(spark)
-    train, _ = recommend.random_train_test(inputs.documents(spark, root), seed)
+    docs = documents if documents is not None else inputs.documents(spark, root)
+    train, _ = recommend.random_train_test(docs, seed)
     return recommend.fit(materialize(train, "site_train"), recommend.AlsParams(seed=seed))
 
 
-def site_model(spark: SparkSession, root: str, model_path: str | None = None):
+def site_model(spark: SparkSession, root: str, model_path: str | None = None,
+               documents: DataFrame | None = None):
     """The saved model at ``model_path`` when given (as the site serves), else a fresh fit."""
     if model_path:
         return recommend.load_model(spark, model_path)
-    return fit_site_model(spark, root)
+    return fit_site_model(spark, root, documents=documents)
 
 
 def recommend_for_titles(spark: SparkSession, root: str, model_path: str | None = None
@@ -95,8 +98,13 @@ def answer_site_requests(spark: SparkSession, root: str, model_path: str | None
     """
     requests = inputs.site_requests(spark, root)
     body_opts = {"ignoreNullFields": "false"}
+    # Every route reads the parsed feed or the documents; derive each once.
+    checkpoint_root(spark)
+    valid = materialize(inputs.valid_feed(spark, root), "site_feed")
+    documents = materialize(inputs.documents(spark, root), "site_documents")
+    movies, users_table = latest.movies_table(valid), latest.users_table(valid)
 
-    pages = catalog.serve_pages(requests, inputs.feed_movies(spark, root))
+    pages = catalog.serve_pages(requests, movies)
     page_rows = pages.select(
         "request_id", F.lit("/").alias("route"), F.lit("ok").alias("status"),
         (F.col("rank") - (F.col("page") - 1) * F.col("size")).cast("int").alias("item"),
@@ -109,7 +117,7 @@ def answer_site_requests(spark: SparkSession, root: str, model_path: str | None
                                     F.lit(None).cast("int").alias("item"),
                                     F.lit(None).cast("string").alias("body"))
 
-    users = search.lookup_users(requests, inputs.feed_users(spark, root))
+    users = search.lookup_users(requests, users_table)
     user_rows = users.select(
         "request_id", F.lit("/recommend").alias("route"),
         F.when(F.col("found"), "ok").otherwise("not_found").alias("status"),
@@ -117,9 +125,8 @@ def answer_site_requests(spark: SparkSession, root: str, model_path: str | None
         F.when(F.col("found"), F.to_json(F.struct("user_id", "age", "function", "gender",
                                                   "zipCode"), body_opts)).alias("body"))
 
-    model = site_model(spark, root, model_path)
-    titles = titles_to_recommendations(requests, inputs.feed_movies(spark, root),
-                                       inputs.valid_feed(spark, root), model)
+    model = site_model(spark, root, model_path, documents)
+    titles = titles_to_recommendations(requests, movies, valid, model)
     has_rec = F.col("rec_movieId").isNotNull()
     per_request = Window.partitionBy("request_id").orderBy("userId", "rank")
     item_no = F.when(has_rec, F.row_number().over(per_request)).cast("int")
@@ -131,7 +138,7 @@ def answer_site_requests(spark: SparkSession, root: str, model_path: str | None
         F.when(has_rec, F.to_json(F.struct("movieId", "userId", "rank", "rec_movieId", "score"),
                                   body_opts)).alias("body"))
 
-    docs = search.documents_by_position(requests, inputs.documents(spark, root))
+    docs = search.documents_by_position(requests, documents)
     doc_rows = docs.select(
         "request_id", F.lit("/api/movie").alias("route"),
         F.when(F.col("found"), "ok").otherwise("not_found").alias("status"),
