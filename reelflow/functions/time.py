@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from reelflow.schemas import RATING_DATE_FORMAT, RELEASE_DATE_FORMAT
 
 
+# Unix milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC, the range a
+# 'yyyy-MM-dd HH:mm:ss' text can show.
+MIN_TEXT_MS, MAX_TEXT_MS = -62135596800000, 253402300799999
+
+
 def seconds_to_ms(col: Column) -> Column:
-    """Unix seconds to Unix milliseconds; null stays null."""
-    return col.cast("bigint") * F.lit(1000)
+    """Unix seconds to Unix milliseconds; null stays null, overflow gives null."""
+    return F.try_multiply(col.cast("bigint"), F.lit(1000).cast("bigint"))
 
 
 def _two_digits(col: Column) -> Column:
@@ -21,9 +26,10 @@ def ms_to_text(col: Column) -> Column:
     """Unix milliseconds to UTC 'yyyy-MM-dd HH:mm:ss', the fraction dropped.
 
     Computed from the day number and the second of the day, so the text is
-    UTC whatever the session time zone.
+    UTC whatever the session time zone. Times outside years 1-9999 give null.
     """
-    secs = F.floor(col / F.lit(1000))
+    in_range = F.when(col.between(MIN_TEXT_MS, MAX_TEXT_MS), col)
+    secs = F.floor(in_range / F.lit(1000))
     day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
     second_of_day = F.pmod(secs, F.lit(86400))
     return F.concat(day.cast("string"), F.lit(" "),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.functions.time import rating_time, release_date
+from reelflow.functions.time import rating_time, release_date, seconds_to_ms
 from reelflow.operators import catalog, documents, latest, search, stats
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import MESSAGES, VALID_RATINGS, ms_text, with_ctes
@@ -130,7 +130,7 @@ def merged_ratings(rating_rows: DataFrame, valid: DataFrame) -> DataFrame:
     """
     file_rows = valid_ratings(rating_rows).select(
         F.col("item_id").cast("int").alias("movieId"), F.col("user_id").cast("int").alias("userId"),
-        F.col("rating").cast("double").alias("rating"), (F.col("unix_s") * 1000).alias("ts_ms"),
+        F.col("rating").cast("double").alias("rating"), seconds_to_ms(F.col("unix_s")).alias("ts_ms"),
         F.lit("file").alias("source"), F.col("line_no").alias("seq"), F.lit(0).alias("_stage"))
     feed_rows = (valid.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
                  .select("movieId", "userId", "rating", F.col("timestamp").alias("ts_ms"),

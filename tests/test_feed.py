@@ -100,3 +100,13 @@ def test_time_text_ignores_session_zone(spark):
     assert texts == ["1998-02-17 17:34:03", "1998-02-17 17:34:03", "1970-01-01 00:00:00",
                      "1969-12-31 23:59:59", None]
     assert epochs == [887736843, 887736843, 0, -1, None]
+
+
+def test_out_of_range_times_give_null_not_failure(spark):
+    from pyspark.sql import functions as F
+    from reelflow.functions.time import ms_to_text, seconds_to_ms
+    df = spark.createDataFrame([(9_000_000_000_000_000_000, 9_300_000_000_000_000), (1, 1)],
+                               "ms long, s long")
+    got = df.select(ms_to_text(F.col("ms")).alias("t"), seconds_to_ms(F.col("s")).alias("m")).collect()
+    assert got[0]["t"] is None and got[0]["m"] is None
+    assert got[1]["t"] == "1970-01-01 00:00:00" and got[1]["m"] == 1000
