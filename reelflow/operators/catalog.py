@@ -77,13 +77,18 @@ def title_cards(movies: DataFrame, width: int = CARD_WIDTH) -> DataFrame:
     return movies.select("movieId", "title", card_title(F.col("title"), width).alias("card_title"))
 
 
-def serve_pages(requests: DataFrame, movies: DataFrame, width: int = CARD_WIDTH) -> DataFrame:
+def serve_pages(requests: DataFrame, movies: DataFrame, width: int = CARD_WIDTH,
+                chunk: int = 4096) -> DataFrame:
     """Answer every '/' request with the films of its page.
 
     page null or below 1 means 1; size null means 30; size below 1 or a page
     past the end gives no rows. Each request expands to the ranks on its
     page (clipped to the catalog size, so the work equals the answer size)
-    and joins the ranked catalog on rank: an equi-join, no range join.
+    and joins the ranked catalog on rank: an equi-join, no range join. The
+    expansion goes in two steps - the page's rank range is cut into chunks
+    of at most ``chunk`` ranks, the chunks are spread over the tasks, then
+    each chunk expands - so a request for a huge page neither builds one
+    huge array nor lands on one task.
     """
     page = F.greatest(F.coalesce(F.col("page"), F.lit(1)), F.lit(1)).cast("bigint")
     size = F.coalesce(F.col("size"), F.lit(DEFAULT_PAGE_SIZE)).cast("bigint")
@@ -93,9 +98,16 @@ def serve_pages(requests: DataFrame, movies: DataFrame, width: int = CARD_WIDTH)
             .withColumn("n_films", n_films))
     lo = (F.col("page") - 1) * F.col("size") + 1
     hi = F.least(F.col("page") * F.col("size"), F.col("n_films"))
-    ranks = F.when((F.col("size") >= 1) & (lo <= hi), F.sequence(lo, hi))
-    wanted = reqs.withColumn("rank", F.explode(ranks))
-    answered = wanted.join(ranked_catalog(movies), "rank", "inner")
+    wanted = (reqs.withColumn("_lo", F.when(F.col("size") >= 1, lo))
+              .withColumn("_hi", F.when(F.col("size") >= 1, hi))
+              .where(F.col("_lo") <= F.col("_hi")))
+    n_chunks = F.floor((F.col("_hi") - F.col("_lo")) / F.lit(chunk))
+    chunks = (wanted.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)))
+              .repartition("request_id", "_c"))
+    first = F.col("_lo") + F.col("_c") * F.lit(chunk)
+    last = F.least(F.col("_hi"), first + F.lit(chunk - 1))
+    ranks = chunks.withColumn("rank", F.explode(F.sequence(first, last)))
+    answered = ranks.join(ranked_catalog(movies), "rank", "inner")
     return answered.select(
         "request_id", F.col("page").cast("int").alias("page"), F.col("size").cast("int").alias("size"),
         "n_films", page_count(F.col("n_films"), F.col("size")).alias("n_pages"),

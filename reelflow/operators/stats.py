@@ -126,7 +126,7 @@ def feed_lag(valid: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
     timed = valid.where(F.col("timestamp").isNotNull()).select(
         "msg_offset", "movieId", "userId", "timestamp")
     with_prior = running_max_before(timed, "msg_offset", "timestamp")
-    lag = F.col("prior_max") - F.col("timestamp")
+    lag = F.try_subtract(F.col("prior_max"), F.col("timestamp"))
     return (with_prior.withColumn("lag_ms", lag)
             .where(F.col("lag_ms") > threshold_ms)
             .select("msg_offset", "movieId", "userId", "timestamp", "prior_max", "lag_ms"))

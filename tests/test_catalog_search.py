@@ -135,3 +135,14 @@ def test_every_site_request_is_answered(spark):
         r["route"] for r in requests.select("route").distinct().collect()}
     bad = out.where((F.col("status") == "ok") & F.col("body").isNull())
     assert bad.count() == 0
+
+
+def test_huge_page_expands_in_chunks(spark):
+    movies = _movies(spark, 50)
+    reqs = _requests(spark, [(1, "/", 1, 2_000_000_000, None, None, None),
+                             (2, "/", 2, 7, None, None, None)])
+    got = {}
+    for r in catalog.serve_pages(reqs, movies, chunk=4).collect():
+        got.setdefault(r["request_id"], []).append(r["rank"])
+    assert sorted(got[1]) == list(range(1, 51))
+    assert sorted(got[2]) == list(range(8, 15))
