@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.documents import MOVIE_DOC, RATING_DOC, USER_DOC, all_in_one_rows
 from reelflow.operators.latest import latest_by
+from reelflow.functions.time import MAX_TEXT_MS, MIN_TEXT_MS
 from reelflow.session import new_run_folder
 from reelflow.sources.feed import is_valid, parse_messages
 from reelflow.sources.tables import table_path
@@ -162,3 +163,42 @@ def debug_console_sink(spark: SparkSession, root: str, rows: int = 20,
     if query.exception() is not None:
         raise query.exception()
     return spark.read.parquet(f"{folder}/log").select("batch_id", "table_name", "n_rows")
+
+
+def rating_windows(valid: DataFrame, width: str = "1 hour", delay: str = "6 hours") -> DataFrame:
+    """Count and mean rating per window of rating time, with a watermark ``delay``.
+
+    ``valid`` is a stream of parsed valid messages. Rating times more than
+    ``delay`` behind the newest time seen in earlier batches are late and
+    dropped; a window is emitted once, when the watermark passes its end.
+    """
+    timed = valid.where(F.col("timestamp").between(MIN_TEXT_MS, MAX_TEXT_MS)).withColumn(
+        "event_time", F.timestamp_millis(F.col("timestamp")))
+    return (timed.withWatermark("event_time", delay)
+            .groupBy(F.window("event_time", width))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "n_ratings", "avg_rating"))
+
+
+def track_rating_windows(spark: SparkSession, source_path: str, folder: str,
+                         width: str = "1 hour", delay: str = "6 hours",
+                         max_files_per_trigger: int | None = None) -> None:
+    """Stream finished rating windows to ``folder/windows`` (Parquet, append, exactly once)."""
+    stream = ingest.feed_stream(spark, source_path, max_files_per_trigger)
+    windows = rating_windows(parse_messages(stream).where(is_valid()), width, delay)
+    query = (windows.writeStream.outputMode("append").format("parquet")
+             .option("path", f"{folder}/windows")
+             .option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def ratings_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rating counts and means over the feed, late messages cut by a 6-hour watermark."""
+    folder = new_run_folder(spark, "ratings_per_hour")
+    track_rating_windows(spark, feed_source_path(root), folder)
+    return spark.read.parquet(f"{folder}/windows").select(
+        "window_start", "window_end", "n_ratings", "avg_rating")

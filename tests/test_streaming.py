@@ -114,3 +114,37 @@ def test_top_movies_restart_counts_every_message_once(spark):
     assert [(g[1], g[2]) for g in got] == [(w["movieId"], w["n"]) for w in want]
     assert all(abs(g[3] - w["a"]) < 1e-9 for g, w in zip(got, want))
     assert [g[0] for g in got] == list(range(1, 11))
+
+
+def _hourly(valid):
+    timed = valid.where(F.col("timestamp").isNotNull()).withColumn(
+        "event_time", F.timestamp_millis("timestamp"))
+    return {r["window_start"]: (r["n"], r["a"]) for r in
+            timed.groupBy(F.window("event_time", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("a"))
+            .select(F.col("window.start").alias("window_start"), "n", "a").collect()}
+
+
+def test_rating_windows_one_batch_equal_batch_counts(spark):
+    src = tempfile.mkdtemp(prefix="feed-src-")
+    folder = tempfile.mkdtemp(prefix="windows-")
+    whole = _write_parts(spark, src, [(0, 1 << 40)])
+    jobs.track_rating_windows(spark, src, folder)
+    got = spark.read.parquet(folder + "/windows").collect()
+    want = _hourly(feed_source.valid_messages(whole))
+    assert got
+    for r in got:
+        n, a = want[r["window_start"]]
+        assert r["n_ratings"] == n and abs(r["avg_rating"] - a) < 1e-9
+
+
+def test_rating_windows_batches_never_overcount_and_emit_once(spark):
+    src = tempfile.mkdtemp(prefix="feed-src-")
+    folder = tempfile.mkdtemp(prefix="windows-")
+    whole = _write_parts(spark, src, [(0, 2500), (2500, 5000), (5000, 7500), (7500, 1 << 40)])
+    jobs.track_rating_windows(spark, src, folder, max_files_per_trigger=1)
+    got = spark.read.parquet(folder + "/windows").collect()
+    starts = [r["window_start"] for r in got]
+    assert len(starts) == len(set(starts))
+    want = _hourly(feed_source.valid_messages(whole))
+    assert all(r["n_ratings"] <= want[r["window_start"]][0] for r in got)
