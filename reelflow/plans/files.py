@@ -12,7 +12,7 @@ from reelflow.operators import joins
 from reelflow.operators.recommend import training_rows as typed_training_rows
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, OCCUPATIONS, TITLES, USERS, with_ctes
-from reelflow.session import new_run_folder
+from reelflow.session import new_run_folder, run_concurrently
 from reelflow.sources import documents as docio
 from reelflow.sources import lines
 from reelflow.sources.ratings import parse_ratings as typed_ratings
@@ -95,8 +95,9 @@ def extract_documents(spark: SparkSession, root: str, path: str | None = None) -
     out = path or new_run_folder(spark, "extract_documents")
     rejected = lines.rejected_lines(inputs.genre_lines(spark, root), inputs.title_lines(spark, root),
                                     inputs.member_lines(spark, root))
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    docio.write_documents(inputs.documents(spark, root), f"{out}/documents")
+    run_concurrently(
+        lambda: rejected.write.mode("overwrite").parquet(f"{out}/quarantine"),
+        lambda: docio.write_documents(inputs.documents(spark, root), f"{out}/documents"))
     return docio.read_documents(spark, f"{out}/documents")
 
 

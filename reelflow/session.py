@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -104,3 +106,15 @@ def materialize(df, job: str):
     path = new_run_folder(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions (writes) as concurrent jobs; return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so a
+    small output does not wait behind a large one. The first failure is
+    raised after all actions finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

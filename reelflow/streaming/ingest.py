@@ -17,7 +17,6 @@ folds the batch folders into one base folder when they pile up.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from reelflow.operators.latest import (MOVIES_COLUMNS, RATINGS_COLUMNS, USERS_CO
                                        movies_table, ratings_table, users_table)
 from reelflow.schemas import ALL_IN_ONE_FIELDS
 from reelflow.sources.feed import is_valid, parse_with_value, quarantine_reason, read_feed_stream
+from reelflow.session import run_concurrently
 from reelflow.sources.tables import spread
 
 TABLES = ("movies", "users", "ratings", "all_in_one")
@@ -73,11 +73,10 @@ def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> None:
             tables.quarantine: parsed.where(F.col("reason").isNotNull())
             .select("msg_offset", "msg_value", "reason"),
         }
-        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            writes = [pool.submit(df.write.mode("overwrite").parquet, f"{path}/batch_id={batch_id}")
-                      for path, df in outputs.items()]
-            for w in writes:
-                w.result()
+        run_concurrently(*[
+            (lambda df=df, path=path:
+             df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+            for path, df in outputs.items()])
     finally:
         parsed.unpersist()
 
