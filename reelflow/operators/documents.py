@@ -2,8 +2,8 @@
 all-in-one documents, and the checks made on them.
 
 All are narrow transformations (no shuffle) except ``rating_key_collisions``.
-The JSON parser reads only the fields a projection uses: Catalyst prunes the
-``from_json`` schema to the selected fields.
+Each message is parsed once, whatever fields a projection and its filters use
+(see ``reelflow.sources.feed``).
 """
 
 from __future__ import annotations
