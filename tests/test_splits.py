@@ -67,3 +67,21 @@ def test_make_splits_outputs_sorted_and_partition_input(spark):
     tests_u = df.where(F.col("split").startswith("u") & (F.col("role") == "test")
                        & (F.col("split") != "ua") & (F.col("split") != "ub"))
     assert tests_u.select("line_no").distinct().count() == n == tests_u.count()
+
+
+def test_written_split_folders_are_sorted(spark):
+    import glob
+    import os
+    import tempfile
+    rows = splits.split_rows(inputs.rating_rows(spark, data_dir("odd")))
+    path = tempfile.mkdtemp(prefix="splits-")
+    splits.write_splits(rows, path)
+    folders = sorted(glob.glob(os.path.join(path, "split=*", "role=*")))
+    assert len(folders) == 14
+    for folder in folders:
+        keys = []
+        for name in sorted(f for f in os.listdir(folder) if f.endswith(".parquet")):
+            part = spark.read.parquet(os.path.join(folder, name)).collect()
+            keys.extend((r["user_id"] is not None, r["user_id"] or 0, r["item_id"] is not None,
+                         r["item_id"] or 0) for r in part)
+        assert keys == sorted(keys)
