@@ -121,22 +121,33 @@ def contract_ratings(spark: SparkSession, root: str) -> DataFrame:
         F.col("_time").alias("rating_date"), F.col("_id").alias("id"))
 
 
+MERGED_COLUMNS = ["movieId", "userId", "rating", "ts_ms", "source", "seq", "_stage"]
+
+
+def file_ratings(rating_rows: DataFrame) -> DataFrame:
+    """The file's valid ratings as merge rows (stage 0, seq = line_no)."""
+    return valid_ratings(rating_rows).select(
+        F.col("item_id").cast("int").alias("movieId"), F.col("user_id").cast("int").alias("userId"),
+        F.col("rating").cast("double").alias("rating"), seconds_to_ms(F.col("unix_s")).alias("ts_ms"),
+        F.lit("file").alias("source"), F.col("line_no").alias("seq"), F.lit(0).alias("_stage"))
+
+
+def feed_ratings(valid: DataFrame) -> DataFrame:
+    """Valid feed messages with a rating and a time as merge rows (stage 1, seq = offset)."""
+    return (valid.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+            .select("movieId", "userId", "rating", F.col("timestamp").alias("ts_ms"),
+                    F.lit("feed").alias("source"), F.col("msg_offset").alias("seq"),
+                    F.lit(1).alias("_stage")))
+
+
 def merged_ratings(rating_rows: DataFrame, valid: DataFrame) -> DataFrame:
     """The file's ratings with the feed's ratings merged in, newest arrival winning.
 
     File rows (valid, newest line per pair) come first, then feed messages
     in offset order; each replaces its pair's row. Columns: movieId, userId,
-    rating, ts_ms, source, seq.
+    rating, ts_ms, source, seq (and the ordering stage).
     """
-    file_rows = valid_ratings(rating_rows).select(
-        F.col("item_id").cast("int").alias("movieId"), F.col("user_id").cast("int").alias("userId"),
-        F.col("rating").cast("double").alias("rating"), seconds_to_ms(F.col("unix_s")).alias("ts_ms"),
-        F.lit("file").alias("source"), F.col("line_no").alias("seq"), F.lit(0).alias("_stage"))
-    feed_rows = (valid.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-                 .select("movieId", "userId", "rating", F.col("timestamp").alias("ts_ms"),
-                         F.lit("feed").alias("source"), F.col("msg_offset").alias("seq"),
-                         F.lit(1).alias("_stage")))
-    return merge_into(file_rows, feed_rows)
+    return merge_into(file_ratings(rating_rows), feed_ratings(valid))
 
 
 def merge_into(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -145,23 +156,49 @@ def merge_into(current: DataFrame, changes: DataFrame) -> DataFrame:
     Rows carry ``_stage`` (0 = file, 1 = feed) and ``seq``; the greatest
     (_stage, seq) wins, so merging the same changes again changes nothing.
     """
-    both = current.unionByName(changes)
-    merged = latest.latest_by(both, ["movieId", "userId"], F.struct("_stage", "seq"),
-                              ["movieId", "userId", "rating", "ts_ms", "source", "seq", "_stage"])
-    return merged
+    both = current.select(*MERGED_COLUMNS).unionByName(changes.select(*MERGED_COLUMNS))
+    return latest.latest_by(both, ["movieId", "userId"], F.struct("_stage", "seq"), MERGED_COLUMNS)
+
+
+def current_version(spark: SparkSession, path: str) -> int:
+    """The newest version number stored under ``path`` (0 when none)."""
+    try:
+        versions = spark.read.parquet(path)
+    except Exception as err:  # nothing stored yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return 0
+        raise
+    return versions.agg(F.max("version")).first()[0] or 0
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """One stored version of a versioned table (partition-pruned read)."""
+    return spark.read.parquet(path).where(F.col("version") == version).select(*MERGED_COLUMNS)
+
+
+def merge_into_table(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into the newest version under ``path`` and store the next version.
+
+    Readers take the newest version, so it replaces the old one; older
+    versions stay readable. Merging the same changes again stores a version
+    equal to the current one.
+    """
+    version = current_version(spark, path)
+    current = read_version(spark, path, version) if version else changes.limit(0)
+    merged = merge_into(current, changes)
+    merged.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
+    return read_version(spark, path, version + 1)
 
 
 def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed's ratings into the file's rating table and store the result.
 
-    The merged table is written as a new version of the table folder; the
-    newest version replaces the old one for readers. Merging the same
-    messages into the stored table again gives the same rows.
+    The file's table is stored as version 1, the merge as version 2 of the
+    same table folder; the newest version replaces the old one for readers.
     """
     path = new_run_folder(spark, "merge_feed_into_ratings")
-    merged = merged_ratings(inputs.rating_rows(spark, root), inputs.valid_feed(spark, root))
-    merged.write.mode("overwrite").parquet(f"{path}/version=1")
-    stored = spark.read.parquet(f"{path}/version=1")
+    merge_into_table(spark, path, file_ratings(inputs.rating_rows(spark, root)))
+    stored = merge_into_table(spark, path, feed_ratings(inputs.valid_feed(spark, root)))
     return stored.select("movieId", "userId", "rating", "ts_ms", "source", "seq")
 
 

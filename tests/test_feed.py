@@ -110,3 +110,17 @@ def test_out_of_range_times_give_null_not_failure(spark):
     got = df.select(ms_to_text(F.col("ms")).alias("t"), seconds_to_ms(F.col("s")).alias("m")).collect()
     assert got[0]["t"] is None and got[0]["m"] is None
     assert got[1]["t"] == "1970-01-01 00:00:00" and got[1]["m"] == 1000
+
+
+def test_merging_the_same_messages_again_changes_nothing(spark):
+    import tempfile
+    from conftest import data_dir
+    from reelflow.plans import feed as jobs, inputs
+    root = data_dir("odd")
+    path = tempfile.mkdtemp(prefix="merged-")
+    jobs.merge_into_table(spark, path, jobs.file_ratings(inputs.rating_rows(spark, root)))
+    changes = jobs.feed_ratings(inputs.valid_feed(spark, root))
+    once = sorted(tuple(r) for r in jobs.merge_into_table(spark, path, changes).collect())
+    twice = sorted(tuple(r) for r in jobs.merge_into_table(spark, path, changes).collect())
+    assert once == twice and jobs.current_version(spark, path) == 3
+    assert len({(r[0], r[1]) for r in once}) == len(once)
