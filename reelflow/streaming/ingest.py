@@ -65,14 +65,9 @@ def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> None:
     parsed = parse_with_value(raw).withColumn("reason", quarantine_reason()).persist()
     try:
         valid = parsed.where(is_valid())
-        outputs = {
-            tables.table("all_in_one"): all_in_one_rows(valid),
-            tables.table("movies"): movies_table(valid),
-            tables.table("users"): users_table(valid),
-            tables.table("ratings"): ratings_table(valid),
-            tables.quarantine: parsed.where(F.col("reason").isNotNull())
-            .select("msg_offset", "msg_value", "reason"),
-        }
+        outputs = {tables.table(name): df for name, df in _batch_outputs(valid).items()}
+        outputs[tables.quarantine] = (parsed.where(F.col("reason").isNotNull())
+                                      .select("msg_offset", "msg_value", "reason"))
         run_concurrently(*[
             (lambda df=df, path=path:
              df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
@@ -128,16 +123,30 @@ def _base_version(spark: SparkSession, tables: FeedTables, name: str) -> int | N
     return base.agg(F.max("upto")).first()[0]
 
 
-def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame | None:
-    """The current content of an ingested table (None before the first batch).
+def _batch_outputs(valid: DataFrame) -> dict[str, DataFrame]:
+    return {"all_in_one": all_in_one_rows(valid), "movies": movies_table(valid),
+            "users": users_table(valid), "ratings": ratings_table(valid)}
+
+
+def _empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table with no rows and the columns a batch would write."""
+    raw = spark.createDataFrame([], "msg_offset bigint, msg_key string, msg_value string")
+    empty = _batch_outputs(parse_with_value(raw).where(is_valid()))[name]
+    return spark.createDataFrame([], empty.schema).select(*COLUMNS[name])
+
+
+def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame:
+    """The current content of an ingested table (no rows before the first batch).
 
     Keyed tables: the newest row per key over the latest compacted snapshot
     and the batch folders written after it (older batch folders are pruned
     by partition filter, not read). all_in_one: every appended row.
     """
     batches = _batches(spark, tables.table(name))
-    if name == "all_in_one" or batches is None:
-        return None if batches is None else batches.select(*COLUMNS[name])
+    if batches is None:
+        return _empty_table(spark, name)
+    if name == "all_in_one":
+        return batches.select(*COLUMNS[name])
     upto = _base_version(spark, tables, name)
     current = batches
     if upto is not None:
@@ -147,10 +156,12 @@ def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame
     return latest_by(current.select(*COLUMNS[name]), KEYS[name], "msg_offset", COLUMNS[name])
 
 
-def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame | None:
+def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Every quarantined message: msg_offset, msg_value, reason."""
     df = _batches(spark, tables.quarantine)
-    return None if df is None else df.select("msg_offset", "msg_value", "reason")
+    if df is None:
+        return spark.createDataFrame([], "msg_offset bigint, msg_value string, reason string")
+    return df.select("msg_offset", "msg_value", "reason")
 
 
 def compact(spark: SparkSession, tables: FeedTables, name: str) -> int | None:
@@ -159,12 +170,14 @@ def compact(spark: SparkSession, tables: FeedTables, name: str) -> int | None:
     The snapshot goes to ``<table>/_base/upto=N`` (a folder Spark's reader of
     the batch folders skips), N being the newest batch folded in. Readers
     then take the newest snapshot plus only later batches. Compacting again
-    with no new batch rewrites the same snapshot.
+    with no new batch leaves the snapshot as it is.
     """
     batches = _batches(spark, tables.table(name))
     if batches is None or name not in KEYS:
         return None
     upto = batches.agg(F.max("batch_id")).first()[0]
+    if _base_version(spark, tables, name) == upto:
+        return upto
     current = read_table(spark, tables, name)
     current.write.mode("overwrite").parquet(f"{tables.table(name)}/_base/upto={upto}")
     return upto

@@ -106,10 +106,24 @@ def track_top_movies(spark: SparkSession, source_path: str, folder: str,
         raise query.exception()
 
 
+COUNTS_SCHEMA = "movieId int, n_messages bigint, avg_rating double, batch_id bigint"
+WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, n_ratings bigint, avg_rating double"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's output table, or an empty one when no batch has written yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # nothing written yet (empty feed)
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_top_movies(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The current top-n films: each film's count from its newest batch, bounded sort."""
-    current = latest_by(spark.read.parquet(f"{folder}/counts"), ["movieId"], "batch_id",
-                        ["movieId", "n_messages", "avg_rating"])
+    counts = _read_or_empty(spark, f"{folder}/counts", COUNTS_SCHEMA)
+    current = latest_by(counts, ["movieId"], "batch_id", ["movieId", "n_messages", "avg_rating"])
     top = current.orderBy(F.col("n_messages").desc(), F.col("movieId")).limit(n)
     order = Window.orderBy(F.col("n_messages").desc(), F.col("movieId"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "movieId",
@@ -200,5 +214,5 @@ def ratings_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rating counts and means over the feed, late messages cut by a 6-hour watermark."""
     folder = new_run_folder(spark, "ratings_per_hour")
     track_rating_windows(spark, feed_source_path(root), folder)
-    return spark.read.parquet(f"{folder}/windows").select(
+    return _read_or_empty(spark, f"{folder}/windows", WINDOWS_SCHEMA).select(
         "window_start", "window_end", "n_ratings", "avg_rating")

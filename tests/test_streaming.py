@@ -96,6 +96,7 @@ def test_compaction_keeps_table_content(spark):
     assert _rows(ingest.read_table(spark, tables, "ratings")) == _rows(
         latest.ratings_table(valid).select(*ingest.COLUMNS["ratings"]))
     assert ingest.compact(spark, tables, "users") == 2
+    assert ingest.compact(spark, tables, "users") == 2
     assert _rows(ingest.read_table(spark, tables, "users")) == _rows(
         latest.users_table(valid).select(*ingest.COLUMNS["users"]))
 
@@ -148,3 +149,19 @@ def test_rating_windows_batches_never_overcount_and_emit_once(spark):
     assert len(starts) == len(set(starts))
     want = _hourly(feed_source.valid_messages(whole))
     assert all(r["n_ratings"] <= want[r["window_start"]][0] for r in got)
+
+
+def test_stream_jobs_on_an_empty_feed(spark):
+    root = tempfile.mkdtemp(prefix="empty-root-")
+    whole = spark.read.parquet(data_dir("odd") + "/feed_messages.parquet")
+    whole.limit(0).write.parquet(root + "/feed_messages.parquet")
+    assert jobs.stream_top_movies(spark, root).count() == 0
+    assert jobs.ratings_per_hour(spark, root).count() == 0
+    assert jobs.consume_feed(spark, root).count() == 0
+    assert {r["table_name"]: r["n_rows"] for r in jobs.fan_out(spark, root).collect()} == {
+        "movies": 0, "users": 0, "ratings": 0, "all_in_one": 0}
+    # No batch at all: the tables still read back, empty, with their columns.
+    never = ingest.FeedTables(tempfile.mkdtemp(prefix="never-"))
+    for name in ingest.TABLES:
+        assert ingest.read_table(spark, never, name).columns == ingest.COLUMNS[name]
+    assert ingest.read_quarantine(spark, never).count() == 0
