@@ -147,34 +147,44 @@ def recommend_all_users(model: ALSModel, k: int = 10) -> DataFrame:
     return _explode_recs(model.recommendForAllUsers(k))
 
 
-def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, k: int = 2
-                     ) -> DataFrame:
+# Candidate (member, film) entries one top-k pass may hold for exclude-seen
+# recommendations before members are split into tiers.
+SINGLE_PASS_BUDGET = 20_000_000
+
+
+def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, k: int = 2,
+                     budget: int = SINGLE_PASS_BUDGET) -> DataFrame:
     """Top-k films per member among films the member did not rate in ``seen``.
 
-    Exact without scoring every pair ourselves: members are grouped into
-    tiers by how many films they have seen (tier t holds members with
-    8^(t-1) < seen <= 8^t), and each tier asks ALS for k + 8^t candidates,
-    enough to hold k unseen ones. A member's candidate list is thus at most
-    eight times its own history plus k. The tier numbers (at most ~11 small
-    integers) are the only values brought to the driver.
+    Exact without scoring every pair ourselves. When the requested members
+    times (k + the largest history among them) fits ``budget``, one ALS
+    top-k pass asks for that many candidates. Otherwise members are grouped
+    into tiers by how many films they have seen (tier t holds members with
+    8^(t-1) < seen <= 8^t) and each tier asks for k + 8^t candidates, so a
+    member's candidate list is at most eight times its own history plus k.
+    Only three small numbers and the tier ids (at most ~11) reach the driver.
     """
     wanted = users.select("userId").distinct()
     seen_pairs = seen.select("userId", "movieId").distinct()
     n_seen = seen_pairs.groupBy("userId").agg(F.count(F.lit(1)).alias("n_seen"))
     tiers = (wanted.join(n_seen, "userId", "left")
-             .withColumn("tier", F.ceil(F.log(8.0, F.greatest(F.coalesce("n_seen", F.lit(0)),
-                                                               F.lit(1))) - F.lit(1e-9))
-                         .cast("int")))
-    tier_ids = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-    parts = []
-    for t in tier_ids:
-        members = tiers.where(F.col("tier") == t).select("userId")
-        parts.append(model.recommendForUserSubset(members, k + 8 ** t))
-    if not parts:
+             .withColumn("n_seen", F.coalesce("n_seen", F.lit(0)))
+             .withColumn("tier", F.ceil(F.log(8.0, F.greatest(F.col("n_seen"), F.lit(1)))
+                                        - F.lit(1e-9)).cast("int")))
+    summary = tiers.agg(F.count(F.lit(1)).alias("n"), F.max("n_seen").alias("most"),
+                        F.collect_set("tier").alias("tiers")).first()
+    n_members, most = summary["n"], summary["most"] or 0
+    if n_members == 0:
         return _explode_recs(model.recommendForUserSubset(wanted, k))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
+    if n_members * (k + most) <= budget:
+        recs = model.recommendForUserSubset(wanted, k + most)
+    else:
+        parts = [model.recommendForUserSubset(tiers.where(F.col("tier") == t).select("userId"),
+                                              k + 8 ** t)
+                 for t in sorted(summary["tiers"])]
+        recs = parts[0]
+        for p in parts[1:]:
+            recs = recs.unionByName(p)
     candidates = _explode_recs(recs).join(seen_pairs, ["userId", "movieId"], "left_anti")
     order = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
     ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -109,3 +109,14 @@ def test_site_serves_from_a_saved_model(spark):
     b = {tuple(r[k] for k in key): (r["rec_movieId"], r["score"]) for r in served.collect()}
     assert a.keys() == b.keys()
     assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-5 for k in a if a[k][0])
+
+
+def test_exclude_seen_single_pass_and_tiers_agree(spark):
+    train, _ = _hashed(spark)
+    model = rec.fit(train)
+    members = train.select("userId").distinct()
+    one = rec.recommend_unseen(model, members, train, 2)
+    tiered = rec.recommend_unseen(model, members, train, 2, budget=0)
+    a = {(r["userId"], r["rank"]): r["movieId"] for r in one.collect()}
+    b = {(r["userId"], r["rank"]): r["movieId"] for r in tiered.collect()}
+    assert a == b and len(a) == 2 * members.count()
