@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelflow.operators.documents import MOVIE_DOC, RATING_DOC, USER_DOC, all_in_one_rows
 from reelflow.operators.latest import latest_by
 from reelflow.functions.time import MAX_TEXT_MS, MIN_TEXT_MS
+from reelflow.plans.sql_parts import MESSAGES, with_ctes
 from reelflow.session import new_run_folder
 from reelflow.sources.feed import is_valid, parse_messages
 from reelflow.sources.tables import table_path
@@ -216,3 +217,17 @@ def ratings_per_hour(spark: SparkSession, root: str) -> DataFrame:
     track_rating_windows(spark, feed_source_path(root), folder)
     return _read_or_empty(spark, f"{folder}/windows", WINDOWS_SCHEMA).select(
         "window_start", "window_end", "n_ratings", "avg_rating")
+
+
+# DuckDB statements of what the jobs above return once the whole feed is streamed.
+TABLE_SIZES_SQL = with_ctes(MESSAGES) + """
+SELECT 'movies' AS table_name, count(*) AS n_rows FROM feed_movies
+UNION ALL SELECT 'users', count(*) FROM feed_users
+UNION ALL SELECT 'ratings', count(*) FROM (SELECT DISTINCT movieId, userId FROM valid)
+UNION ALL SELECT 'all_in_one', count(*) FROM valid"""
+
+TOP_MOVIES_BY_MESSAGES_SQL = with_ctes(MESSAGES) + """
+SELECT CAST(row_number() OVER (ORDER BY n_messages DESC, movieId) AS INTEGER) AS rank, movieId,
+       n_messages, avg_rating
+FROM (SELECT movieId, count(*) AS n_messages, avg(rating) AS avg_rating FROM valid GROUP BY movieId)
+ORDER BY n_messages DESC, movieId LIMIT 10"""

@@ -53,6 +53,8 @@ CASES = [
     (jobs.upsert_movies, feed.MOVIES_TABLE_SQL),
     (jobs.upsert_users, feed.USERS_TABLE_SQL),
     (jobs.upsert_ratings, feed.RATINGS_TABLE_SQL),
+    (jobs.fan_out, jobs.TABLE_SIZES_SQL),
+    (jobs.stream_top_movies, jobs.TOP_MOVIES_BY_MESSAGES_SQL),
     (analytics.top_movies, analytics.TOP_MOVIES_SQL),
     (analytics.top_movies_by_genre, analytics.TOP_MOVIES_BY_GENRE_SQL),
     (analytics.movie_rating_stats, analytics.MOVIE_RATING_STATS_SQL),
