@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import recommend as rec
 from reelflow.operators.splits import kfold
 from reelflow.plans import inputs
+from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
 from reelflow.operators.splits import hash_split, random_split
 from reelflow.session import checkpoint_root, materialize, new_run_folder
 from reelflow.sources.ratings import usable
@@ -136,3 +137,25 @@ def train_recommender(spark: SparkSession, root: str, seed: int = 42,
     return predicted.agg(n_train.alias("n_train"), F.count(F.lit(1)).alias("n_test"),
                          rec.rmse_of(F.col("prediction"), F.col("rating")).alias("rmse"),
                          rec.rmse_of(mean, F.col("rating")).alias("baseline_rmse"))
+
+
+# DuckDB statement of the mean-predictor errors on the hashed split (seed 42).
+BASELINE_RMSE_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """,
+split AS (
+  SELECT userId, movieId, CAST(CAST(rating AS FLOAT) AS DOUBLE) AS rating,
+         CAST(('0x' || substr(md5(CAST(userId AS VARCHAR) || ':' || CAST(movieId AS VARCHAR)
+              || ':42'), 1, 8)) AS UBIGINT) % 100 < 80 AS is_train
+  FROM docs WHERE rating IS NOT NULL
+),
+train AS (SELECT * FROM split WHERE is_train),
+scored AS (
+  SELECT * FROM split WHERE NOT is_train
+    AND userId IN (SELECT userId FROM train) AND movieId IN (SELECT movieId FROM train)
+),
+user_mean AS (SELECT userId, avg(rating) AS um FROM train GROUP BY userId),
+item_mean AS (SELECT movieId, avg(rating) AS im FROM train GROUP BY movieId)
+SELECT count(*) AS n_scored,
+       sqrt(avg(power((SELECT avg(rating) FROM train) - s.rating, 2))) AS rmse_global,
+       sqrt(avg(power(u.um - s.rating, 2))) AS rmse_user,
+       sqrt(avg(power(i.im - s.rating, 2))) AS rmse_item
+FROM scored s JOIN user_mean u USING (userId) JOIN item_mean i USING (movieId)"""

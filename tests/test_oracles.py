@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from reelflow.plans import analytics, feed, files, site, splits
+from reelflow.plans import analytics, feed, files, recommender, site, splits
 from reelflow.streaming import jobs
 
 CASES = [
@@ -67,6 +67,7 @@ CASES = [
     (analytics.member_activity, analytics.MEMBER_ACTIVITY_SQL),
     (analytics.feed_lag, analytics.LATE_MESSAGES_SQL),
     (splits.hash_split, splits.HASH_SPLIT_SQL),
+    (recommender.baseline_rmse, recommender.BASELINE_RMSE_SQL),
     (splits.kfold, splits.KFOLD_SQL),
     (splits.all_but_n, splits.ALL_BUT_N_SQL),
     (splits.all_but_n_capped, splits.ALL_BUT_N_CAPPED_SQL),
