@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import card_title
 from reelflow.operators.ranking import number_rows
 
-DEFAULT_PAGE_SIZE = 30
-CARD_WIDTH = 20
+from reelflow.defaults import CARD_TITLE_WIDTH as CARD_WIDTH
+from reelflow.defaults import CATALOG_PAGE_SIZE as DEFAULT_PAGE_SIZE
 
 
 def ranked_catalog(movies: DataFrame) -> DataFrame:

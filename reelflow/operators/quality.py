@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.defaults import MIN_FILMS_PER_MEMBER
 from reelflow.sources.ratings import valid_ratings
 
 
-def active_users(rating_rows: DataFrame, min_films: int = 20) -> DataFrame:
+def active_users(rating_rows: DataFrame, min_films: int = MIN_FILMS_PER_MEMBER) -> DataFrame:
     """Members who rated at least ``min_films`` distinct films (valid rows).
 
     Distinct (member, film) pairs first, then a count per member: two

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.splits import hash_split, random_split
 
-RANK, MAX_ITER, REG_PARAM = 20, 5, 0.1
+from reelflow.defaults import ALS_MAX_ITER as MAX_ITER
+from reelflow.defaults import ALS_RANK as RANK
+from reelflow.defaults import ALS_REG_PARAM as REG_PARAM
+from reelflow.defaults import TRAIN_SHARE
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def hashed_train_test(documents: DataFrame, seed: int = 42) -> tuple[DataFrame,
             split.where(F.col("part") == "test").drop("bucket", "part"))
 
 
-def random_train_test(documents: DataFrame, seed: int = 42, train: float = 0.8
+def random_train_test(documents: DataFrame, seed: int = 42, train: float = TRAIN_SHARE
                       ) -> tuple[DataFrame, DataFrame]:
     """Train and test rows of the rated documents, split at random (seeded)."""
     split = random_split(rated(documents), (train, 1.0 - train), seed=seed)

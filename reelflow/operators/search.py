@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import tokens
 from reelflow.operators.ranking import number_rows
 
-DEFAULT_HITS = 10
+from reelflow.defaults import MISSING_DOC_POS, MISSING_USER_ID
+from reelflow.defaults import TERM_LOOKUP_HITS as DEFAULT_HITS
 
 
 def title_index(movies: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def lookup_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     function, gender, zipCode.
     """
     reqs = (requests.where(F.col("route") == "/recommend")
-            .select("request_id", F.coalesce(F.col("user_id"), F.lit(1)).cast("bigint").alias("user_id")))
+            .select("request_id", F.coalesce(F.col("user_id"), F.lit(MISSING_USER_ID))
+                    .cast("bigint").alias("user_id")))
     found = users.select(F.col("userId").cast("bigint").alias("user_id"), F.lit(True).alias("_hit"),
                          "age", "function", "gender", "zipCode")
     joined = reqs.join(found, "user_id", "left")
@@ -114,7 +116,7 @@ def documents_by_position(requests: DataFrame, documents: DataFrame) -> DataFram
                            "pos", name="_at", start=0)
     n = documents.agg(F.count(F.lit(1))).scalar()
     reqs = (requests.where(F.col("route") == "/api/movie")
-            .select("request_id", F.coalesce(F.col("doc_pos"), F.lit(1)).alias("doc_pos"))
+            .select("request_id", F.coalesce(F.col("doc_pos"), F.lit(MISSING_DOC_POS)).alias("doc_pos"))
             .withColumn("_at", F.when(F.col("doc_pos") < 0, F.col("doc_pos") + n)
                         .otherwise(F.col("doc_pos"))))
     joined = reqs.join(numbered, "_at", "left")

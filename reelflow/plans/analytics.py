@@ -51,7 +51,8 @@ def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     return latest.latest_ratings(inputs.rating_rows(spark, root))
 
 
-def active_users(spark: SparkSession, root: str, min_films: int = 20) -> DataFrame:
+def active_users(spark: SparkSession, root: str,
+                 min_films: int = quality.MIN_FILMS_PER_MEMBER) -> DataFrame:
     """Members who rated at least min_films distinct films."""
     return quality.active_users(inputs.rating_rows(spark, root), min_films)
 

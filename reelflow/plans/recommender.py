@@ -9,6 +9,7 @@ from reelflow.operators import recommend as rec
 from reelflow.operators.splits import kfold
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
+from reelflow.defaults import TRAIN_SHARE
 from reelflow.operators.splits import hash_split, random_split
 from reelflow.session import checkpoint_root, materialize, new_run_folder
 from reelflow.sources.ratings import usable
@@ -123,8 +124,8 @@ def train_recommender(spark: SparkSession, root: str, seed: int = 42,
     One row: n_train, n_test (scored rows), rmse, baseline_rmse.
     """
     checkpoint_root(spark)
-    split = materialize(random_split(rec.rated(inputs.documents(spark, root)), (0.8, 0.2), seed),
-                        "random_split")
+    split = materialize(random_split(rec.rated(inputs.documents(spark, root)),
+                                     (TRAIN_SHARE, 1 - TRAIN_SHARE), seed), "random_split")
     train = split.where(F.col("part") == "train").drop("part")
     test = split.where(F.col("part") == "test").drop("part")
     scored = rec.scored_rows(train, test)

@@ -17,8 +17,7 @@ from reelflow.operators.ranking import number_rows
 from reelflow.plans import inputs
 from reelflow.session import new_run_folder
 
-DEFAULT_START = 20500
-MESSAGE_KEY = "key"
+from reelflow.defaults import MESSAGE_KEY, REPLAY_START as DEFAULT_START
 MESSAGE_FIELDS_ORDER = ["age", "function", "gender", "genre", "movieId", "name", "number",
                         "rating", "release_date", "timestamp", "url", "userId"]
 

@@ -15,8 +15,7 @@ from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, MESSAGES, TITLES, USERS, with_ctes
 from reelflow.session import checkpoint_root, materialize
 
-RATERS_PER_TITLE = 3
-RECS_PER_RATER = 2
+from reelflow.defaults import RATERS_PER_TITLE, RECS_PER_RATER
 
 
 def serve_catalog_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,16 +11,14 @@ from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
 from reelflow.session import new_run_folder
 
-# Hold-out ranges and test cap of the two all-but-N splits (ua, ub).
-ALL_BUT_N = {"ua": (1, 10), "ub": (11, 20)}
-ALL_BUT_N_CAP = 100000
-FOLDS = 5
+from reelflow.defaults import ALL_BUT_N_CAP, FOLDS, TRAIN_SHARE
+from reelflow.defaults import ALL_BUT_N_RANGES as ALL_BUT_N
 
 
 def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Seeded 80/20 random split of the training rows: pos, part."""
     rows = recommend.training_rows(inputs.documents(spark, root))
-    return splits.random_split(rows, (0.8, 0.2), seed).select("pos", "part")
+    return splits.random_split(rows, (TRAIN_SHARE, 1 - TRAIN_SHARE), seed).select("pos", "part")
 
 
 def hash_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import decimal_int, is_decimal, split_pipe, trim_ws
 from reelflow.operators.ranking import number_rows
 
-# Number of genre flag fields on a title line (fields 6-24).
-GENRE_FLAGS = 19
+from reelflow.defaults import GENRE_FLAGS
 # Field counts that identify a record kind.
 MOVIE_FIELDS, GENRE_FIELDS, USER_FIELDS = 24, 2, 5
 
