@@ -216,14 +216,14 @@ def catalog_pages(spark: SparkSession, root: str, size: int = catalog.DEFAULT_PA
 def catalog_page(spark: SparkSession, root: str, page: int = 1,
                  size: int = catalog.DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of the catalog in movieId order."""
-    return catalog.catalog_page(inputs.feed_movies(spark, root), page, size)
+    return catalog.catalog_page(inputs.stored_movies(spark, root), page, size)
 
 
 def catalog_all_pages(spark: SparkSession, root: str, size: int = catalog.DEFAULT_PAGE_SIZE
                       ) -> DataFrame:
     """Every film's page number, stored partitioned by page range."""
     path = new_run_folder(spark, "catalog_all_pages")
-    stored = catalog.write_paged_catalog(inputs.feed_movies(spark, root), path, size)
+    stored = catalog.write_paged_catalog(inputs.stored_movies(spark, root), path, size)
     return stored.select("movieId", "rank", "page")
 
 
@@ -251,7 +251,7 @@ def title_search(spark: SparkSession, root: str) -> DataFrame:
 def title_search_all(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog film holding all words of each title request."""
     return search.title_search_all(inputs.site_requests(spark, root),
-                                   inputs.feed_movies(spark, root))
+                                   inputs.stored_movies(spark, root))
 
 
 # DuckDB statements of what the jobs above return, over the input tables.

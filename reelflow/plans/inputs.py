@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow.operators import joins, latest
 from reelflow.sources import feed as feed_source
 from reelflow.sources import lines
+from reelflow.session import materialize
 from reelflow.sources.tables import read_table, spread
 
 
@@ -72,6 +73,22 @@ def feed_movies(spark: SparkSession, root: str) -> DataFrame:
     return latest.movies_table(valid_feed(spark, root))
 
 
+def stored_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The movies table written once for a job that reads it several times.
+
+    Numbering the catalog reads it twice and counts it once; from a stored
+    table those are column scans, not three parses of the feed.
+    """
+    return materialize(feed_movies(spark, root), "movies_table")
+
+
+def stored_documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The joined documents (or some of their columns) written once for a job
+    that reads them several times, so the rating join runs once."""
+    docs = documents(spark, root)
+    return materialize(docs.select(*columns) if columns else docs, "documents")
+
+
 def feed_users(spark: SparkSession, root: str) -> DataFrame:
     """The users table as the whole feed leaves it (newest member per id)."""
     return latest.users_table(valid_feed(spark, root))

@@ -39,5 +39,5 @@ def write_feed(messages: DataFrame, path: str, files: int | None = None) -> None
 def replay_feed(spark: SparkSession, root: str, start: int = DEFAULT_START) -> DataFrame:
     """Publish documents from rank ``start`` as message files; return the messages."""
     path = new_run_folder(spark, "replay_feed")
-    write_feed(feed_messages(inputs.documents(spark, root), start), path)
+    write_feed(feed_messages(inputs.stored_documents(spark, root), start), path)
     return spark.read.parquet(path).select("seq", "pos", "msg_key", "msg_value")

@@ -20,7 +20,7 @@ from reelflow.defaults import RATERS_PER_TITLE, RECS_PER_RATER
 
 def serve_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog page request answered with the films of its page."""
-    return catalog.serve_pages(inputs.site_requests(spark, root), inputs.feed_movies(spark, root))
+    return catalog.serve_pages(inputs.site_requests(spark, root), inputs.stored_movies(spark, root))
 
 
 def serve_user_lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -30,8 +30,8 @@ def serve_user_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 def serve_documents_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Every document request answered with the document at its position."""
-    return search.documents_by_position(inputs.site_requests(spark, root),
-                                        inputs.documents(spark, root))
+    docs = inputs.stored_documents(spark, root, "pos", "movieId", "userId", "rating", "timestamp")
+    return search.documents_by_position(inputs.site_requests(spark, root), docs)
 
 
 def titles_to_recommendations(requests: DataFrame, movies: DataFrame, all_in_one: DataFrame,
