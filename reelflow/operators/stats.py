@@ -88,18 +88,22 @@ def approx_dataset_info(rating_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
 def duplicate_messages(feed: DataFrame) -> DataFrame:
     """Messages whose exact text occurs at a lower offset.
 
-    The text is keyed by its SHA-256 digest plus its length, so only the
-    digest (not the message) is shuffled; per key the first offset and copy
-    count are aggregated partially, then joined back to the messages.
-    Columns: msg_offset, first_offset, n_copies.
+    Two steps keep the shuffled bytes small and the answer exact: a count
+    per SHA-256 digest of the text (only the digest is shuffled, partially
+    aggregated) finds the digests seen more than once; then only the
+    messages with such a digest are grouped by their full text, so equal
+    texts - not equal digests - decide. Columns: msg_offset, first_offset,
+    n_copies.
     """
     keyed = (feed.where(F.col("msg_value").isNotNull() & (F.col("msg_value") != ""))
-             .select("msg_offset", F.sha2(F.col("msg_value"), 256).alias("h"),
-                     F.length("msg_value").alias("len")))
-    per_text = keyed.groupBy("h", "len").agg(F.min("msg_offset").alias("first_offset"),
-                                             F.count(F.lit(1)).alias("n_copies"))
-    repeats = per_text.where(F.col("n_copies") > 1)
-    return (keyed.join(repeats, ["h", "len"], "inner")
+             .select("msg_offset", "msg_value", F.sha2(F.col("msg_value"), 256).alias("h")))
+    repeated = (keyed.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("h"))
+    candidates = keyed.join(repeated, "h", "left_semi")
+    per_text = (candidates.groupBy("h", "msg_value")
+                .agg(F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("n_copies"))
+                .where(F.col("n_copies") > 1))
+    return (candidates.join(per_text, ["h", "msg_value"], "inner")
             .where(F.col("msg_offset") > F.col("first_offset"))
             .select("msg_offset", "first_offset", "n_copies"))
 
