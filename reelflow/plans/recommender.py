@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.defaults import TRAIN_SHARE
 from reelflow.operators import recommend as rec
-from reelflow.operators.splits import kfold
+from reelflow.operators.splits import hash_split, kfold, random_split
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
-from reelflow.defaults import TRAIN_SHARE
-from reelflow.operators.splits import hash_split, random_split
 from reelflow.session import checkpoint_root, materialize, new_run_folder
 from reelflow.sources.ratings import usable
 
