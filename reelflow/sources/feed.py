@@ -35,9 +35,37 @@ def _fields(value: Column) -> Column:
     return F.inline(F.array(parsed_value(value)))
 
 
+# Fields declared as text: a JSON string or number there is kept as text; a
+# boolean, array or object makes the field null.
+TEXT_FIELDS = ("function", "gender", "name", "number", "release_date", "url")
+
+
+def _text_only(name: str) -> Column:
+    """The parsed text of field ``name``, null when the JSON value is not a string or number.
+
+    The JSON parser renders any value as text for a text field. Only values
+    that can come from a boolean, array or object ('true', 'false', '{...',
+    '[...') are looked at again, through the variant type of the field, so
+    the second parse runs on those few rows alone.
+    """
+    text = F.col(name)
+    suspicious = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+    kind = F.schema_of_variant(
+        F.try_variant_get(F.try_parse_json(F.col("msg_value")), f"$.{name}", "variant"))
+    not_text = F.coalesce((kind == "BOOLEAN") | kind.startswith("ARRAY") | kind.startswith("OBJECT"),
+                          F.lit(False))
+    return F.when(suspicious & not_text, F.lit(None).cast("string")).otherwise(text).alias(name)
+
+
+def _typed(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    fields = [_text_only(f) if f in TEXT_FIELDS else F.col(f) for f in MESSAGE_SCHEMA.fieldNames()]
+    return parsed.select(*keep, *fields)
+
+
 def parse_messages(feed: DataFrame) -> DataFrame:
     """msg_offset, msg_key and the twelve typed document fields of every message."""
-    return feed.select("msg_offset", "msg_key", _fields(F.col("msg_value")))
+    parsed = feed.select("msg_offset", "msg_key", "msg_value", _fields(F.col("msg_value")))
+    return _typed(parsed, ("msg_offset", "msg_key"))
 
 
 def is_valid() -> Column:
@@ -65,7 +93,8 @@ def quarantine_reason() -> Column:
 
 def parse_with_value(feed: DataFrame) -> DataFrame:
     """``parse_messages`` plus the raw msg_value, for jobs that also quarantine."""
-    return feed.select("msg_offset", "msg_key", "msg_value", _fields(F.col("msg_value")))
+    parsed = feed.select("msg_offset", "msg_key", "msg_value", _fields(F.col("msg_value")))
+    return _typed(parsed, ("msg_offset", "msg_key", "msg_value"))
 
 
 def quarantine_messages(feed: DataFrame) -> DataFrame:

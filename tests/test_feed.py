@@ -23,6 +23,8 @@ MESSAGES = [
     (9, "key", '{"movieId": "45", "userId": 3}'),
     (10, "key", '{"movieId": 45, "userId": null, "extra": true}'),
     (11, "key", '{"movieId": 3000000000, "userId": 3}'),
+    (12, "key", '{"movieId": 4, "userId": 5, "function": true, "gender": "true", '
+                '"name": ["A"], "url": {"u": 1}, "release_date": "[draft", "number": 95076.5}'),
 ]
 
 
@@ -39,6 +41,9 @@ def test_permissive_parse(spark):
     assert got[7]["age"] is None and got[7]["number"] == "95076" and got[7]["rating"] == 4.5
     assert got[9]["movieId"] is None
     assert got[11]["movieId"] is None
+    odd = got[12]
+    assert (odd["function"], odd["gender"], odd["name"], odd["url"]) == (None, "true", None, None)
+    assert odd["release_date"] == "[draft" and odd["number"] == "95076.5"
 
 
 def test_valid_and_quarantine_cover_every_message_once(spark):
@@ -46,8 +51,8 @@ def test_valid_and_quarantine_cover_every_message_once(spark):
     valid = {r["msg_offset"] for r in feed.valid_messages(df).collect()}
     quarantined = {r["msg_offset"]: (r["reason"], r["msg_value"])
                    for r in feed.quarantine_messages(df).collect()}
-    assert valid == {0, 6, 7}
-    assert valid.isdisjoint(quarantined) and valid | set(quarantined) == set(range(12))
+    assert valid == {0, 6, 7, 12}
+    assert valid.isdisjoint(quarantined) and valid | set(quarantined) == set(range(13))
     assert quarantined[1][0] == "no_movie"
     for offset in (2, 3, 4, 5, 8):
         assert quarantined[offset][0] == "not_object"
@@ -81,7 +86,7 @@ def test_ratings_table_concat_key_loses_colliding_pairs(spark):
     valid = feed.valid_messages(_feed(spark))
     by_pair = latest.ratings_table(valid).collect()
     by_id = latest.ratings_table(valid, key="concat").collect()
-    assert len(by_pair) == 3 and len(by_id) == 2
+    assert len(by_pair) == 4 and len(by_id) == 3
     assert {r["msg_offset"] for r in by_id if r["id"] == "111"} == {6}
 
 
