@@ -94,3 +94,20 @@ def test_title_search_matches_brute_force(spark, titles, queries):
     want_all = {(i + 1, m + 1) for i, q in enumerate(queries) for m, t in enumerate(titles)
                 if _tokens(q) and set(_tokens(q)) <= set(_tokens(t))}
     assert got_all == want_all
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 2 ** 31 - 1), st.integers(1, 2 ** 31 - 1)),
+                min_size=1, max_size=30), st.integers(0, 10 ** 6))
+def test_hash_bucket_matches_md5(spark, pairs, seed):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from reelflow.operators.splits import hash_bucket
+    df = spark.createDataFrame(pairs, "userId int, movieId int")
+    got = [r["b"] for r in df.select(hash_bucket(F.col("userId"), F.col("movieId"), seed)
+                                     .alias("b")).collect()]
+    want = [int(hashlib.md5(f"{u}:{m}:{seed}".encode()).hexdigest()[:8], 16) % 100
+            for u, m in pairs]
+    assert got == want
