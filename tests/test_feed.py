@@ -129,3 +129,15 @@ def test_merging_the_same_messages_again_changes_nothing(spark):
     twice = sorted(tuple(r) for r in jobs.merge_into_table(spark, path, changes).collect())
     assert once == twice and jobs.current_version(spark, path) == 3
     assert len({(r[0], r[1]) for r in once}) == len(once)
+
+
+def test_each_message_is_parsed_once_in_the_plan(spark):
+    import contextlib
+    import io
+    from reelflow.operators import latest
+    df = latest.movies_table(feed.valid_messages(_feed(spark)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="simple")
+    plan = out.getvalue()
+    assert plan.count("from_json(") == 1, plan
