@@ -9,15 +9,20 @@ from reelflow.functions.time import seconds_to_ms
 
 
 def usable(rating: str = "rating", *required: str) -> Column:
-    """All ``required`` columns non-null and the rating between 1 and 5."""
+    """Filter condition: all ``required`` columns non-null and the rating between 1 and 5.
+
+    A plain conjunction of null tests and comparisons, so Spark pushes it
+    into the Parquet scan (row groups are skipped on their statistics).
+    Rows where it is null are dropped by a filter like rows where it is false.
+    """
     cond = F.col(rating).between(1, 5)
     for name in required:
         cond = cond & F.col(name).isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def valid_rating() -> Column:
-    """A rating row with user, film, rating and time present and rating 1-5."""
+    """Filter condition for a rating row with user, film, rating and time, rating 1-5."""
     return usable("rating", "user_id", "item_id", "unix_s")
 
 
@@ -33,7 +38,7 @@ def parse_ratings(rating_rows: DataFrame) -> DataFrame:
         F.col("item_id").try_cast("int").alias("movieId"),
         "rating",
         seconds_to_ms(F.col("unix_s")).alias("ts_ms"),
-        valid_rating().alias("valid"))
+        F.coalesce(valid_rating(), F.lit(False)).alias("valid"))
 
 
 def valid_ratings(rating_rows: DataFrame) -> DataFrame:

@@ -85,3 +85,15 @@ def test_written_split_folders_are_sorted(spark):
             keys.extend((r["user_id"] is not None, r["user_id"] or 0, r["item_id"] is not None,
                          r["item_id"] or 0) for r in part)
         assert keys == sorted(keys)
+
+
+def test_rating_scans_prune_columns_and_push_filters(spark):
+    import contextlib
+    import io
+    from reelflow.plans import analytics
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        analytics.active_users(spark, data_dir("odd")).explain(mode="formatted")
+    plan = out.getvalue()
+    assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:int,unix_s:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(rating)" in plan or "IsNotNull(user_id)" in plan
