@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import contamination
+from reelflow.llm import contamination, quality
 from reelflow.sources.tables import read_table
 
 
@@ -23,3 +23,11 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_ids").cast("long").alias("n_near_items"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    scored = quality.score_quality(read_table(spark, root, "documents", "doc_id", "text", "source"),
+                                   read_table(spark, root, "labels", "doc_id", "quality"))
+    return scored.select("doc_id", "quality_evidence", "quality_site", "quality_score",
+                         (F.col("quality_score") >= quality.LEAST_QUALITY).alias("keep"))
