@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm import contamination, quality
+from reelflow.llm.secrets import secret_spans
+from reelflow.llm.toxicity import TOXIC_FROM, score_toxicity
 from reelflow.sources.tables import read_table
 
 
@@ -31,3 +33,24 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "labels", "doc_id", "quality"))
     return scored.select("doc_id", "quality_evidence", "quality_site", "quality_score",
                          (F.col("quality_score") >= quality.LEAST_QUALITY).alias("keep"))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out by a hash of doc_id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_toxicity(read_table(spark, root, "documents", "doc_id", "text"),
+                            read_table(spark, root, "labels", "doc_id", "toxic"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of those spans, and all spans."""
+    documents = read_table(spark, root, "documents", "doc_id", "text")
+    found = documents.select("doc_id", secret_spans(F.col("text")).alias("found"))
+    written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"), of_kind("hex").alias("n_hex"),
+        F.sha2(written(F.filter("found", lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"))
