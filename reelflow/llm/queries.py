@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm import contamination, quality
+from reelflow.llm.nearest import nearest_by_product, quantised
 from reelflow.llm.secrets import secret_spans
+from reelflow.llm.sharding import assign_shards
 from reelflow.llm.toxicity import TOXIC_FROM, score_toxicity
 from reelflow.sources.tables import read_table
 
@@ -54,3 +56,15 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"), of_kind("hex").alias("n_hex"),
         F.sha2(written(F.filter("found", lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
         written(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all other vectors."""
+    vectors = (read_table(spark, root, "embeddings", "vec_id", "embedding")
+               .select("vec_id", quantised(F.col("embedding")).alias("vector")))
+    return nearest_by_product(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard, none larger than 64 MiB of text."""
+    return assign_shards(read_table(spark, root, "documents", "doc_id", "text"))
