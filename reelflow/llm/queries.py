@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelflow.llm import contamination, quality
 from reelflow.llm.nearest import nearest_by_product, quantised
+from reelflow.llm.pieces import encode_documents
 from reelflow.llm.secrets import secret_spans
 from reelflow.llm.sharding import assign_shards
 from reelflow.llm.toxicity import TOXIC_FROM, score_toxicity
@@ -68,3 +69,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard, none larger than 64 MiB of text."""
     return assign_shards(read_table(spark, root, "documents", "doc_id", "text"))
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    documents = read_table(spark, root, "documents", "doc_id", "text")
+    return encode_documents(documents).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decodes")
