@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm import contamination, quality
+from reelflow.llm.language_model import score_texts
+from reelflow.llm.near_duplicates import duplicate_classes
 from reelflow.llm.nearest import nearest_by_product, quantised
 from reelflow.llm.pieces import encode_documents
 from reelflow.llm.secrets import secret_spans
@@ -75,3 +77,15 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text."""
     documents = read_table(spark, root, "documents", "doc_id", "text")
     return encode_documents(documents).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decodes")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    return duplicate_classes(read_table(spark, root, "documents", "doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document; a tenth is held out by a hash of doc_id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(read_table(spark, root, "documents", "doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
