@@ -15,6 +15,8 @@ Feed
 
 Recommender
 - ALS_RANK = 20, ALS_MAX_ITER = 5, ALS_REG_PARAM = 0.1: matrix-factorisation settings.
+- ALS_BLOCKS = 10: factor blocks on either side. The first factors are drawn block by block,
+  so the number is part of the model's identity and doesn't follow the cluster's size.
 - TRAIN_SHARE = 0.8: share of documents in the training split.
 
 Splits and data-set rules
@@ -39,6 +41,7 @@ MESSAGE_KEY = "key"
 ALS_RANK = 20
 ALS_MAX_ITER = 5
 ALS_REG_PARAM = 0.1
+ALS_BLOCKS = 10
 TRAIN_SHARE = 0.8
 
 FOLDS = 5

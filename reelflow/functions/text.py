@@ -42,8 +42,8 @@ def tokens(col: Column) -> Column:
 
     Null or token-free text gives an empty array.
     """
-    parts = F.split(F.lower(F.coalesce(col, F.lit(""))), _NON_WORD, -1)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    parts = F.split(F.coalesce(col, F.lit("")), _NON_WORD, -1)
+    return F.transform(F.filter(parts, lambda t: t != F.lit("")), F.lower)
 
 
 def card_title(col: Column, width: int = 20) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelflow.schemas import RATING_DATE_FORMAT, RELEASE_DATE_FORMAT
 
 
+_RELEASE_DATE = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$"
+
 # Unix milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC, the range a
 # 'yyyy-MM-dd HH:mm:ss' text can show.
 MIN_TEXT_MS, MAX_TEXT_MS = -62135596800000, 253402300799999
@@ -39,8 +41,11 @@ def ms_to_text(col: Column) -> Column:
 
 
 def release_date(col: Column) -> Column:
-    """'dd-MMM-yyyy' text to a date; empty, partial or impossible dates give null."""
-    return F.try_to_date(col, RELEASE_DATE_FORMAT)
+    """'dd-MMM-yyyy' text to a date; empty, partial or impossible dates give null.
+
+    Months count only as written in the files: Jan, Feb and so on.
+    """
+    return F.when(col.rlike(_RELEASE_DATE), F.try_to_date(col, RELEASE_DATE_FORMAT))
 
 
 def rating_time(col: Column) -> Column:

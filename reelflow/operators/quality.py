@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.defaults import MIN_FILMS_PER_MEMBER
+from reelflow.functions.text import trim_ws
 from reelflow.sources.ratings import valid_ratings
 
 
@@ -23,7 +24,7 @@ def active_users(rating_rows: DataFrame, min_films: int = MIN_FILMS_PER_MEMBER)
 
 
 def _filled(name: str):
-    return F.col(name).isNotNull() & (F.trim(F.col(name)) != "")
+    return F.col(name).isNotNull() & (trim_ws(F.col(name)) != "")
 
 
 def complete_users(users: DataFrame) -> DataFrame:

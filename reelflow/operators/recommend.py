@@ -11,12 +11,14 @@ all-pairs join of our own.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.defaults import ALS_MAX_ITER as MAX_ITER
+from reelflow.defaults import ALS_BLOCKS
 from reelflow.defaults import ALS_RANK as RANK
 from reelflow.defaults import ALS_REG_PARAM as REG_PARAM
 from reelflow.defaults import TRAIN_SHARE
@@ -31,8 +33,8 @@ class AlsParams:
     max_iter: int = MAX_ITER
     reg_param: float = REG_PARAM
     seed: int = 42
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    user_blocks: int = ALS_BLOCKS
+    item_blocks: int = ALS_BLOCKS
 
 
 def training_rows(documents: DataFrame) -> DataFrame:
@@ -84,12 +86,7 @@ def fit(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param,
               userCol="userId", itemCol="movieId", ratingCol="rating",
               coldStartStrategy="drop", seed=params.seed, nonnegative=False,
-              implicitPrefs=False)
-    # Factor blocks set the parallelism of each half-step; follow the cluster's
-    # core count unless given (Spark's own default is a fixed 10).
-    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
-    als.setNumUserBlocks(params.user_blocks or blocks)
-    als.setNumItemBlocks(params.item_blocks or blocks)
+              implicitPrefs=False, numUserBlocks=params.user_blocks, numItemBlocks=params.item_blocks)
     return als.fit(train.select("userId", "movieId", "rating"))
 
 
@@ -149,22 +146,14 @@ def recommend_all_users(model: ALSModel, k: int = 10) -> DataFrame:
     return _explode_recs(model.recommendForAllUsers(k))
 
 
-# Candidate (member, film) entries one top-k pass may hold for exclude-seen
-# recommendations before members are split into tiers.
-SINGLE_PASS_BUDGET = 20_000_000
-
-
-def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, k: int = 2,
-                     budget: int = SINGLE_PASS_BUDGET) -> DataFrame:
+def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, k: int = 2) -> DataFrame:
     """Top-k films per member among films the member did not rate in ``seen``.
 
-    Exact without scoring every pair ourselves. When the requested members
-    times (k + the largest history among them) fits ``budget``, one ALS
-    top-k pass asks for that many candidates. Otherwise members are grouped
-    into tiers by how many films they have seen (tier t holds members with
-    8^(t-1) < seen <= 8^t) and each tier asks for k + 8^t candidates, so a
+    Exact without scoring every pair ourselves. Members are grouped into
+    tiers by how many films they have seen (tier t holds members with
+    8^(t-1) < seen <= 8^t) and each tier asks ALS for k + 8^t candidates, so a
     member's candidate list is at most eight times its own history plus k.
-    Only three small numbers and the tier ids (at most ~11) reach the driver.
+    Only the tier ids (at most ~11) reach the driver.
     """
     wanted = users.select("userId").distinct()
     seen_pairs = seen.select("userId", "movieId").distinct()
@@ -173,20 +162,12 @@ def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, k: int
              .withColumn("n_seen", F.coalesce("n_seen", F.lit(0)))
              .withColumn("tier", F.ceil(F.log(8.0, F.greatest(F.col("n_seen"), F.lit(1)))
                                         - F.lit(1e-9)).cast("int")))
-    summary = tiers.agg(F.count(F.lit(1)).alias("n"), F.max("n_seen").alias("most"),
-                        F.collect_set("tier").alias("tiers")).first()
-    n_members, most = summary["n"], summary["most"] or 0
-    if n_members == 0:
+    found = sorted(r.tier for r in tiers.select("tier").distinct().collect())
+    if not found:
         return _explode_recs(model.recommendForUserSubset(wanted, k))
-    if n_members * (k + most) <= budget:
-        recs = model.recommendForUserSubset(wanted, k + most)
-    else:
-        parts = [model.recommendForUserSubset(tiers.where(F.col("tier") == t).select("userId"),
-                                              k + 8 ** t)
-                 for t in sorted(summary["tiers"])]
-        recs = parts[0]
-        for p in parts[1:]:
-            recs = recs.unionByName(p)
+    parts = [model.recommendForUserSubset(tiers.where(F.col("tier") == t).select("userId"), k + 8 ** t)
+             for t in found]
+    recs = reduce(DataFrame.unionByName, parts)
     candidates = _explode_recs(recs).join(seen_pairs, ["userId", "movieId"], "left_anti")
     order = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
     ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -15,9 +15,10 @@ from reelflow.functions.time import rating_time, release_date, seconds_to_ms
 from reelflow.operators import catalog, documents, latest, search, stats
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import MESSAGES, VALID_RATINGS, ms_text, with_ctes
-from reelflow.session import new_run_folder
+from reelflow.session import materialize, new_run_folder
 from reelflow.sources import feed as feed_source
 from reelflow.sources.ratings import valid_ratings
+from reelflow.sources.tables import read_if_written
 
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +93,14 @@ def contract_movies(spark: SparkSession, root: str) -> DataFrame:
 
     Rows that break the contract are written to a quarantine with the reason.
     """
-    movies = inputs.feed_movies(spark, root).withColumn("_day", release_date(F.col("release_date")))
-    path = new_run_folder(spark, "contract_movies")
-    (movies.where(F.col("_day").isNull())
-     .select("movieId", "release_date", F.lit("release_date_not_a_date").alias("reason"))
+    return apply_movies_contract(inputs.feed_movies(spark, root), new_run_folder(spark, "contract_movies"))
+
+
+def apply_movies_contract(movies: DataFrame, path: str) -> DataFrame:
+    """Typed rows of ``movies``; the others go to ``path/quarantine`` with all columns and a reason."""
+    movies = materialize(movies.withColumn("_day", release_date(F.col("release_date"))), "contract_movies")
+    (movies.where(F.col("_day").isNull()).drop("_day")
+     .withColumn("reason", F.lit("release_date_not_a_date"))
      .write.mode("overwrite").parquet(f"{path}/quarantine"))
     return movies.where(F.col("_day").isNotNull()).select(
         "movieId", "title", "genre", F.col("_day").alias("release_date"), "url")
@@ -107,14 +112,16 @@ def contract_ratings(spark: SparkSession, root: str) -> DataFrame:
     Rows without a rating time or whose concatenated id overflows a 32-bit
     integer are written to a quarantine with the reason.
     """
-    ratings = (inputs.feed_ratings(spark, root)
-               .withColumn("_time", rating_time(F.col("rating_date")))
-               .withColumn("_id", F.col("id").try_cast("int")))
+    return apply_ratings_contract(inputs.feed_ratings(spark, root), new_run_folder(spark, "contract_ratings"))
+
+
+def apply_ratings_contract(ratings: DataFrame, path: str) -> DataFrame:
+    """Typed rows of ``ratings``; the others go to ``path/quarantine`` with all columns and a reason."""
+    ratings = materialize(ratings.withColumns({"_time": rating_time(F.col("rating_date")),
+                                               "_id": F.col("id").try_cast("int")}), "contract_ratings")
     reason = (F.when(F.col("_time").isNull(), "no_rating_date")
               .when(F.col("_id").isNull(), "id_not_int32"))
-    path = new_run_folder(spark, "contract_ratings")
-    (ratings.withColumn("reason", reason).where(F.col("reason").isNotNull())
-     .select("movieId", "userId", "rating_date", "id", "reason")
+    (ratings.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_time", "_id")
      .write.mode("overwrite").parquet(f"{path}/quarantine"))
     return ratings.where(F.col("_time").isNotNull() & F.col("_id").isNotNull()).select(
         "movieId", "userId", F.col("rating").cast("float").alias("rating"),
@@ -162,12 +169,9 @@ def merge_into(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 def current_version(spark: SparkSession, path: str) -> int:
     """The newest version number stored under ``path`` (0 when none)."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception as err:  # nothing stored yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
+    versions = read_if_written(spark, path)
+    if versions is None:
+        return 0
     return versions.agg(F.max("version")).first()[0] or 0
 
 
@@ -180,11 +184,17 @@ def merge_into_table(spark: SparkSession, path: str, changes: DataFrame) -> Data
     """Merge ``changes`` into the newest version under ``path`` and store the next version.
 
     Readers take the newest version, so it replaces the old one; older
-    versions stay readable. Merging the same changes again stores a version
-    equal to the current one.
+    versions stay readable. Changes that are all in the current version
+    already, or older than its rows, write nothing.
     """
     version = current_version(spark, path)
     current = read_version(spark, path, version) if version else changes.limit(0)
+    if version:
+        held = current.select("movieId", "userId", F.struct("_stage", "seq").alias("held"))
+        newer = (changes.join(held, ["movieId", "userId"], "left")
+                 .where(F.col("held").isNull() | (F.struct("_stage", "seq") > F.col("held"))))
+        if newer.isEmpty():
+            return current
     merged = merge_into(current, changes)
     merged.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
     return read_version(spark, path, version + 1)

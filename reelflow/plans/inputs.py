@@ -12,7 +12,7 @@ from reelflow.operators import joins, latest
 from reelflow.sources import feed as feed_source
 from reelflow.sources import lines
 from reelflow.session import materialize
-from reelflow.sources.tables import read_table, spread
+from reelflow.sources.tables import read_table
 
 
 def genre_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +40,8 @@ def site_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """Feed messages, spread over the cores before the JSON parsing."""
-    return spread(read_table(spark, root, "feed_messages", "msg_offset", "msg_key", "msg_value"))
+    """Feed messages."""
+    return read_table(spark, root, "feed_messages", "msg_offset", "msg_key", "msg_value")
 
 
 def films(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,10 @@
 Documents from a start rank on (0-based, in pos order) become messages with
 a constant key and the document as JSON text, written as Parquet files in
 seq order: a range-partitioned sort, so file i holds a contiguous run of
-seq values and a file stream source reading the folder (optionally a few
-files per trigger) sees the messages in order. The feed stops after the
-last document.
+seq values. A file stream takes files by their time, and parallel tasks finish
+in any order, so the files' times are set to rise with their number after the
+write. Where the storage can't set times, only ``msg_offset`` gives the order.
+The feed stops after the last document.
 """
 
 from __future__ import annotations
@@ -35,6 +36,18 @@ def write_feed(messages: DataFrame, path: str, files: int | None = None) -> None
     out = messages.withColumn("msg_offset", F.col("seq"))
     out = out.repartitionByRange(files, "seq") if files else out.orderBy("seq")
     out.sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
+    order_file_times(messages.sparkSession, path)
+
+
+def order_file_times(spark: SparkSession, path: str) -> None:
+    """Let the times of the part files below ``path`` rise by one second with their number."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((f for f in storage.listStatus(folder) if f.getPath().getName().startswith("part-")),
+                   key=lambda f: f.getPath().getName())
+    newest = max((f.getModificationTime() for f in parts), default=0)
+    for behind, part in enumerate(reversed(parts)):
+        storage.setTimes(part.getPath(), newest - 1000 * behind, -1)
 
 
 def replay_feed(spark: SparkSession, root: str, start: int = DEFAULT_START) -> DataFrame:

@@ -13,15 +13,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelflow.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from reelflow.sources.tables import table_path
 
 
+# Most bytes of message files that one micro-batch reads.
+BATCH_BYTES = 64 * 2**30
+
+# Strict JSON: no single-quoted strings, no NaN or Infinity as numbers.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_object(value: Column, schema: T.DataType) -> Column:
+    """``value`` parsed by ``schema`` if it is exactly one JSON object, else null.
+
+    The text is parsed as the only element of an array, which fails for
+    anything that follows the object and gives a second element for a second
+    object.
+    """
+    bare = F.btrim(value, F.lit(" \t\r\n"))
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    alone = F.transform(F.array(parsed), lambda p: F.when(
+        bare.startswith("{") & bare.endswith("}") & (F.size(p) == 1), F.get(p, F.lit(0))))
+    return F.get(alone, F.lit(0))
+
 
 def parsed_value(value: Column) -> Column:
-    """``from_json`` of a message value with the declared schema."""
-    return F.from_json(value, MESSAGE_SCHEMA)
+    """A message value parsed with the declared schema."""
+    return one_object(value, MESSAGE_SCHEMA)
 
 
 def _fields(value: Column) -> Column:
@@ -80,7 +101,7 @@ def valid_messages(feed: DataFrame) -> DataFrame:
 
 def _is_object(value: Column) -> Column:
     """True when the text is exactly one JSON object ('{}' included)."""
-    return F.json_object_keys(value).isNotNull()
+    return one_object(value, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 def quarantine_reason() -> Column:
@@ -104,7 +125,8 @@ def quarantine_messages(feed: DataFrame) -> DataFrame:
     else 'no_movie' (movieId missing, null or of another type), else 'no_user'.
     The object check runs only on the rows that fail the id check.
     """
-    ids = F.inline(F.array(F.from_json(F.col("msg_value"), "movieId int, userId int")))
+    ids = F.inline(F.array(one_object(
+        F.col("msg_value"), T.StructType().add("movieId", T.IntegerType()).add("userId", T.IntegerType()))))
     with_ids = feed.select("msg_offset", "msg_value", ids)
     return (with_ids.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
             .select("msg_offset", "msg_value", "reason"))
@@ -119,6 +141,9 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
                      ) -> DataFrame:
     """The feed as a stream over Parquet message files (offsets, keys, values).
 
+    A batch holds at most ``max_files_per_trigger`` files, or files of about
+    ``BATCH_BYTES`` when no number is given.
+
     In production the same shape comes from a message broker
     (``read_kafka_stream``); any source giving (msg_offset, msg_key,
     msg_value) rows works with the ingest jobs.
@@ -126,6 +151,8 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(path).select("msg_offset", "msg_key", "msg_value")
 
 

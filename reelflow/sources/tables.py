@@ -7,6 +7,7 @@ the columns a job uses, so the scan reads just those column chunks
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,15 +22,11 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread input that arrives in fewer partitions than the cluster has cores.
-
-    A feed stored as one large row group is read by one task; CPU-heavy work
-    on it (JSON parsing) then runs on one core. A round-robin repartition
-    fixes that. On a cluster the input already has many partitions and this
-    is a no-op.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data set at ``path``, or None when the path does not exist yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -1,6 +1,7 @@
 """Feed ingestion: one stream fanned out to four tables plus a quarantine.
 
-Each micro-batch is read once, parsed once and persisted, then written to
+Each micro-batch is read once, parsed once and stored in the shared work folder,
+then written to those of
 
 * ``all_in_one`` - every valid message, appended;
 * ``movies``, ``users``, ``ratings`` - the newest row per key within the
@@ -11,8 +12,8 @@ Every write goes to ``<table>/batch_id=N`` in overwrite mode, so a batch that
 is retried after a failure replaces its own output instead of adding to it,
 and the stream checkpoint (offsets and commits) makes a stop and restart
 resume after the last committed batch. Keyed tables are read back as the
-newest row per key across all batch folders (``read_table``); ``compact``
-folds the batch folders into one base folder when they pile up.
+newest row per key across all batch folders (``read_table``); at the end of a
+run ``compact`` folds the batch folders into one base folder.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from reelflow.operators.latest import (MOVIES_COLUMNS, RATINGS_COLUMNS, USERS_CO
                                        movies_table, ratings_table, users_table)
 from reelflow.schemas import ALL_IN_ONE_FIELDS
 from reelflow.sources.feed import is_valid, parse_with_value, quarantine_reason, read_feed_stream
-from reelflow.session import run_concurrently
-from reelflow.sources.tables import spread
+from reelflow.session import materialize, run_concurrently
+from reelflow.sources.tables import read_if_written
 
 TABLES = ("movies", "users", "ratings", "all_in_one")
 KEYS = {"movies": ["movieId"], "users": ["userId"], "ratings": ["movieId", "userId"]}
@@ -54,32 +55,30 @@ class FeedTables:
         return f"{self.root}/quarantine"
 
 
-def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> None:
-    """Write one micro-batch to the four tables and the quarantine, idempotently.
+def write_batch(batch: DataFrame, batch_id: int, tables: FeedTables,
+                wanted: tuple[str, ...] = TABLES) -> None:
+    """Write one micro-batch to the ``wanted`` tables and the quarantine, idempotently.
 
-    The batch is parsed once and the parsed rows are persisted; the five
-    writes then run as concurrent Spark jobs over the cached rows, so the
-    small keyed tables do not wait for the all-in-one append.
+    The batch is parsed once and the parsed rows are stored; the writes then
+    run as concurrent Spark jobs over the stored rows, so the small keyed
+    tables do not wait for the all-in-one append.
     """
-    raw = spread(batch.select("msg_offset", "msg_key", "msg_value"))
-    parsed = parse_with_value(raw).withColumn("reason", quarantine_reason()).persist()
-    try:
-        valid = parsed.where(is_valid())
-        outputs = {tables.table(name): df for name, df in _batch_outputs(valid).items()}
-        outputs[tables.quarantine] = (parsed.where(F.col("reason").isNotNull())
-                                      .select("msg_offset", "msg_value", "reason"))
-        run_concurrently(*[
-            (lambda df=df, path=path:
-             df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
-            for path, df in outputs.items()])
-    finally:
-        parsed.unpersist()
+    parsed = materialize(parse_with_value(batch.select("msg_offset", "msg_key", "msg_value"))
+                         .withColumn("reason", quarantine_reason()), "parsed_batches")
+    rows = _batch_outputs(parsed.where(is_valid()))
+    outputs = {tables.table(name): rows[name] for name in wanted}
+    outputs[tables.quarantine] = (parsed.where(F.col("reason").isNotNull())
+                                  .select("msg_offset", "msg_value", "reason"))
+    run_concurrently(*[
+        (lambda df=df, path=path:
+         df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        for path, df in outputs.items()])
 
 
 def start_ingest(stream: DataFrame, tables: FeedTables, available_now: bool = True,
-                 processing_time: str | None = None):
+                 processing_time: str | None = None, wanted: tuple[str, ...] = TABLES):
     """Start the fan-out stream; returns the StreamingQuery."""
-    writer = (stream.writeStream.foreachBatch(lambda df, i: write_batch(df, i, tables))
+    writer = (stream.writeStream.foreachBatch(lambda df, i: write_batch(df, i, tables, wanted))
               .option("checkpointLocation", tables.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -95,29 +94,22 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def run_ingest(spark: SparkSession, source_path: str, tables: FeedTables,
-               max_files_per_trigger: int | None = None, timeout_s: float = 3600.0) -> None:
-    """Ingest every message now available at ``source_path``, then stop."""
-    query = start_ingest(feed_stream(spark, source_path, max_files_per_trigger), tables)
+               max_files_per_trigger: int | None = None, timeout_s: float = 3600.0,
+               wanted: tuple[str, ...] = TABLES) -> None:
+    """Ingest every message now available at ``source_path`` into the ``wanted`` tables, then compact them."""
+    query = start_ingest(feed_stream(spark, source_path, max_files_per_trigger), tables, wanted=wanted)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
         raise TimeoutError(f"feed ingest did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
-
-
-def _batches(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    run_concurrently(*[(lambda name=name: compact(spark, tables, name)) for name in wanted if name in KEYS])
 
 
 def _base_version(spark: SparkSession, tables: FeedTables, name: str) -> int | None:
     """The newest compacted snapshot of a keyed table: the last batch id it covers."""
-    base = _batches(spark, f"{tables.table(name)}/_base")
+    base = read_if_written(spark, f"{tables.table(name)}/_base")
     if base is None:
         return None
     return base.agg(F.max("upto")).first()[0]
@@ -142,7 +134,7 @@ def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame:
     and the batch folders written after it (older batch folders are pruned
     by partition filter, not read). all_in_one: every appended row.
     """
-    batches = _batches(spark, tables.table(name))
+    batches = read_if_written(spark, tables.table(name))
     if batches is None:
         return _empty_table(spark, name)
     if name == "all_in_one":
@@ -158,7 +150,7 @@ def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Every quarantined message: msg_offset, msg_value, reason."""
-    df = _batches(spark, tables.quarantine)
+    df = read_if_written(spark, tables.quarantine)
     if df is None:
         return spark.createDataFrame([], "msg_offset bigint, msg_value string, reason string")
     return df.select("msg_offset", "msg_value", "reason")
@@ -172,7 +164,7 @@ def compact(spark: SparkSession, tables: FeedTables, name: str) -> int | None:
     then take the newest snapshot plus only later batches. Compacting again
     with no new batch leaves the snapshot as it is.
     """
-    batches = _batches(spark, tables.table(name))
+    batches = read_if_written(spark, tables.table(name))
     if batches is None or name not in KEYS:
         return None
     upto = batches.agg(F.max("batch_id")).first()[0]

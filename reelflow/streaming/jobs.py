@@ -18,7 +18,7 @@ from reelflow.functions.time import MAX_TEXT_MS, MIN_TEXT_MS
 from reelflow.plans.sql_parts import MESSAGES, with_ctes
 from reelflow.session import new_run_folder
 from reelflow.sources.feed import is_valid, parse_messages
-from reelflow.sources.tables import table_path
+from reelflow.sources.tables import read_if_written, table_path
 from reelflow.streaming import ingest
 
 TOP_N = 10
@@ -35,11 +35,11 @@ def feed_source_path(root: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def ingest_feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None
-                ) -> ingest.FeedTables:
-    """Stream the whole feed into a fresh set of tables; return their layout."""
+def ingest_feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                wanted: tuple[str, ...] = ingest.TABLES) -> ingest.FeedTables:
+    """Stream the whole feed into a fresh set of the ``wanted`` tables; return their layout."""
     tables = ingest.FeedTables(new_run_folder(spark, "feed_tables"))
-    ingest.run_ingest(spark, feed_source_path(root), tables, max_files_per_trigger)
+    ingest.run_ingest(spark, feed_source_path(root), tables, max_files_per_trigger, wanted=wanted)
     return tables
 
 
@@ -51,22 +51,22 @@ def consume_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_movies(spark: SparkSession, root: str) -> DataFrame:
     """The movies table after streaming the whole feed."""
-    return ingest.read_table(spark, ingest_feed(spark, root), "movies")
+    return ingest.read_table(spark, ingest_feed(spark, root, wanted=("movies",)), "movies")
 
 
 def upsert_users(spark: SparkSession, root: str) -> DataFrame:
     """The users table after streaming the whole feed."""
-    return ingest.read_table(spark, ingest_feed(spark, root), "users")
+    return ingest.read_table(spark, ingest_feed(spark, root, wanted=("users",)), "users")
 
 
 def upsert_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The ratings table after streaming the whole feed."""
-    return ingest.read_table(spark, ingest_feed(spark, root), "ratings")
+    return ingest.read_table(spark, ingest_feed(spark, root, wanted=("ratings",)), "ratings")
 
 
 def append_all_in_one(spark: SparkSession, root: str) -> DataFrame:
     """The all-in-one table after streaming the whole feed (every valid message once)."""
-    return ingest.read_table(spark, ingest_feed(spark, root), "all_in_one")
+    return ingest.read_table(spark, ingest_feed(spark, root, wanted=("all_in_one",)), "all_in_one")
 
 
 def fan_out(spark: SparkSession, root: str) -> DataFrame:
@@ -108,17 +108,13 @@ def track_top_movies(spark: SparkSession, source_path: str, folder: str,
 
 
 COUNTS_SCHEMA = "movieId int, n_messages bigint, avg_rating double, batch_id bigint"
-WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, n_ratings bigint, avg_rating double"
+WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, n_ratings bigint, avg_rating double, batch_id bigint"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stream's output table, or an empty one when no batch has written yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # nothing written yet (empty feed)
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    written = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def read_top_movies(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
@@ -180,30 +176,28 @@ def debug_console_sink(spark: SparkSession, root: str, rows: int = 20,
     return spark.read.parquet(f"{folder}/log").select("batch_id", "table_name", "n_rows")
 
 
-def rating_windows(valid: DataFrame, width: str = "1 hour", delay: str = "6 hours") -> DataFrame:
-    """Count and mean rating per window of rating time, with a watermark ``delay``.
+def rating_windows(valid: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Count and mean rating per window of rating time, of every timed message in ``valid``.
 
-    ``valid`` is a stream of parsed valid messages. Rating times more than
-    ``delay`` behind the newest time seen in earlier batches are late and
-    dropped; a window is emitted once, when the watermark passes its end.
+    There is no watermark: rating times reach back days, and a message counts
+    however late it comes. The state holds one row per window, which grows
+    with the time span of the feed and not with its size.
     """
     timed = valid.where(F.col("timestamp").between(MIN_TEXT_MS, MAX_TEXT_MS)).withColumn(
         "event_time", F.timestamp_millis(F.col("timestamp")))
-    return (timed.withWatermark("event_time", delay)
-            .groupBy(F.window("event_time", width))
+    return (timed.groupBy(F.window("event_time", width))
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "n_ratings", "avg_rating"))
 
 
-def track_rating_windows(spark: SparkSession, source_path: str, folder: str,
-                         width: str = "1 hour", delay: str = "6 hours",
+def track_rating_windows(spark: SparkSession, source_path: str, folder: str, width: str = "1 hour",
                          max_files_per_trigger: int | None = None) -> None:
-    """Stream finished rating windows to ``folder/windows`` (Parquet, append, exactly once)."""
+    """Stream the windows that each batch changed to ``folder/windows/batch_id=N``."""
     stream = ingest.feed_stream(spark, source_path, max_files_per_trigger)
-    windows = rating_windows(parse_messages(stream).where(is_valid()), width, delay)
-    query = (windows.writeStream.outputMode("append").format("parquet")
-             .option("path", f"{folder}/windows")
+    windows = rating_windows(parse_messages(stream).where(is_valid()), width)
+    query = (windows.writeStream.outputMode("update")
+             .foreachBatch(lambda df, i: _write_changes(df, i, f"{folder}/windows"))
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -211,12 +205,17 @@ def track_rating_windows(spark: SparkSession, source_path: str, folder: str,
         raise query.exception()
 
 
+def read_rating_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every window as its newest batch left it."""
+    columns = ["window_start", "window_end", "n_ratings", "avg_rating"]
+    return latest_by(_read_or_empty(spark, f"{folder}/windows", WINDOWS_SCHEMA), ["window_start"], "batch_id", columns)
+
+
 def ratings_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly rating counts and means over the feed, late messages cut by a 6-hour watermark."""
+    """Hourly rating counts and means over the feed; every timed valid message counts once."""
     folder = new_run_folder(spark, "ratings_per_hour")
     track_rating_windows(spark, feed_source_path(root), folder)
-    return _read_or_empty(spark, f"{folder}/windows", WINDOWS_SCHEMA).select(
-        "window_start", "window_end", "n_ratings", "avg_rating")
+    return read_rating_windows(spark, folder)
 
 
 # DuckDB statements of what the jobs above return once the whole feed is streamed.

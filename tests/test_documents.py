@@ -87,3 +87,17 @@ def test_replayed_feed_streams_back_into_the_documents(spark):
         assert (row["movieId"], row["userId"], row["title"], row["zipCode"], row["genre"]) == (
             doc["movieId"], doc["userId"], doc["name"], doc["number"], doc["genre"])
         assert row["rating"] == float(doc["rating"])
+
+
+def test_a_stream_reads_the_replay_in_order(spark):
+    docs = inputs.documents(spark, data_dir("odd"))
+    folder = tempfile.mkdtemp(prefix="replay-order-")
+    replay.write_feed(replay.feed_messages(docs, start=0), folder + "/feed", files=6)
+    starts = []
+    query = (spark.readStream.schema(spark.read.parquet(folder + "/feed").schema).option("maxFilesPerTrigger", 1)
+             .parquet(folder + "/feed").writeStream
+             .foreachBatch(lambda df, i: starts.append(df.agg(F.min("seq"), F.max("seq")).first()))
+             .option("checkpointLocation", folder + "/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    ends = [x for low, high in starts if low is not None for x in (low, high)]
+    assert len(ends) >= 8 and ends == sorted(ends)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from reelflow.operators import documents
 from reelflow.sources import feed
 
@@ -122,12 +124,12 @@ def test_merging_the_same_messages_again_changes_nothing(spark):
     from conftest import data_dir
     from reelflow.plans import feed as jobs, inputs
     root = data_dir("odd")
-    path = tempfile.mkdtemp(prefix="merged-")
+    path = tempfile.mkdtemp(prefix="merged-") + "/table"
     jobs.merge_into_table(spark, path, jobs.file_ratings(inputs.rating_rows(spark, root)))
     changes = jobs.feed_ratings(inputs.valid_feed(spark, root))
     once = sorted(tuple(r) for r in jobs.merge_into_table(spark, path, changes).collect())
     twice = sorted(tuple(r) for r in jobs.merge_into_table(spark, path, changes).collect())
-    assert once == twice and jobs.current_version(spark, path) == 3
+    assert once == twice and jobs.current_version(spark, path) == 2
     assert len({(r[0], r[1]) for r in once}) == len(once)
 
 
@@ -141,3 +143,31 @@ def test_each_message_is_parsed_once_in_the_plan(spark):
         df.explain(mode="simple")
     plan = out.getvalue()
     assert plan.count("from_json(") == 1, plan
+
+
+def test_exactly_one_object_is_a_message(spark):
+    good = '{"movieId": 1, "userId": 2, "rating": 4}'
+    rows = [good, f" {good}\n", good + good, good + " xyz", f"{good},{good}", "{'movieId':1,'userId':2}", "NaN",
+            '{"movieId": 1, "userId": 2, "rating": "NaN"}', '{"movieId": 1, "userId": 2, "rating": NaN}', "{}", f"[{good}]"]
+    df = spark.createDataFrame(list(enumerate(rows)), "msg_offset long, msg_value string").withColumn("msg_key", F.lit("key"))
+    parsed = {r.msg_offset: r for r in feed.parse_messages(df).collect()}
+    valid = {r.msg_offset for r in feed.valid_messages(df).collect()}
+    reasons = {r.msg_offset: r.reason for r in feed.quarantine_messages(df).collect()}
+    assert len(parsed) == len(rows) and valid == {0, 1, 7}
+    assert parsed[7].rating is None
+    assert reasons == {i: "no_movie" if i == 9 else "not_object" for i in range(11) if i not in valid}
+
+
+def test_quarantines_keep_every_column(spark, tmp_path):
+    from reelflow.plans import feed as jobs
+    movies = spark.createDataFrame([(1, "a", ["x"], "01-Jan-1994", "u"), (2, "b", ["y"], "01-JAN-1994", "v")],
+                                   "movieId int, title string, genre array<string>, release_date string, url string")
+    assert [r.movieId for r in jobs.apply_movies_contract(movies, str(tmp_path / "m")).collect()] == [1]
+    kept = spark.read.parquet(str(tmp_path / "m/quarantine")).first()
+    assert tuple(kept) == (2, "b", ["y"], "01-JAN-1994", "v", "release_date_not_a_date")
+    ratings = spark.createDataFrame([(1, 2, 4.0, "2020-01-01 00:00:00", "12"), (1, 3, 5.0, None, "13"),
+                                     (9, 9, 1.0, "2020-01-01 00:00:00", "99999999999")],
+                                    "movieId int, userId int, rating double, rating_date string, id string")
+    assert [r.id for r in jobs.apply_ratings_contract(ratings, str(tmp_path / "r")).collect()] == [12]
+    kept = {r.id: (r.rating, r.reason) for r in spark.read.parquet(str(tmp_path / "r/quarantine")).collect()}
+    assert kept == {"13": (5.0, "no_rating_date"), "99999999999": (1.0, "id_not_int32")}

@@ -93,3 +93,17 @@ def test_rejected_lines_by_file_rule(spark):
     assert got == {("genre", 3): "bad_id", ("genre", 4): "field_count",
                    ("title", 2): "bad_id", ("title", 3): "field_count",
                    ("member", 2): "bad_id", ("member", 3): "field_count"}
+
+
+def test_months_tokens_and_blanks_as_written(spark):
+    from pyspark.sql import functions as F
+    from reelflow.functions.text import tokens
+    from reelflow.functions.time import release_date
+    from reelflow.operators.quality import complete_users
+    days = spark.createDataFrame([("01-Jan-1994",), ("01-JAN-1994",), ("01-jan-1994",), ("31-Feb-1994",), ("1-Jan-1994",)], "d string")
+    assert [str(r[0]) for r in days.select(release_date(F.col("d"))).collect()] == ["1994-01-01"] + ["None"] * 4
+    title = spark.createDataFrame([("\u0130stanbul (1994)",)], "t string").select(tokens(F.col("t")).alias("w")).first().w
+    assert len(title) == 2
+    users = spark.createDataFrame([(1, 30, "M", "\t", "1"), (2, 30, "F", "writer", "2")],
+                                  "userId int, age int, gender string, function string, number string")
+    assert [r.userId for r in complete_users(users).collect()] == [2]

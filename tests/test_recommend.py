@@ -111,12 +111,16 @@ def test_site_serves_from_a_saved_model(spark):
     assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-5 for k in a if a[k][0])
 
 
-def test_exclude_seen_single_pass_and_tiers_agree(spark):
+def test_exclude_seen_equals_a_ranking_of_all_unseen_films(spark):
     train, _ = _hashed(spark)
     model = rec.fit(train)
     members = train.select("userId").distinct()
-    one = rec.recommend_unseen(model, members, train, 2)
-    tiered = rec.recommend_unseen(model, members, train, 2, budget=0)
-    a = {(r["userId"], r["rank"]): r["movieId"] for r in one.collect()}
-    b = {(r["userId"], r["rank"]): r["movieId"] for r in tiered.collect()}
-    assert a == b and len(a) == 2 * members.count()
+    films = model.itemFactors.count()
+    seen = {(r["userId"], r["movieId"]) for r in train.select("userId", "movieId").collect()}
+    want = {}
+    for r in sorted(rec.recommend_all_users(model, films).collect(), key=lambda r: (r["userId"], -r["score"], r["movieId"])):
+        if (r["userId"], r["movieId"]) not in seen and len(want.setdefault(r["userId"], [])) < 2:
+            want[r["userId"]].append(r["movieId"])
+    got = rec.recommend_unseen(model, members, train, 2).orderBy("userId", "rank").collect()
+    assert len(got) == 2 * members.count()
+    assert {u: [r["movieId"] for r in got if r["userId"] == u] for u in want} == want

@@ -126,29 +126,16 @@ def _hourly(valid):
             .select(F.col("window.start").alias("window_start"), "n", "a").collect()}
 
 
-def test_rating_windows_one_batch_equal_batch_counts(spark):
-    src = tempfile.mkdtemp(prefix="feed-src-")
-    folder = tempfile.mkdtemp(prefix="windows-")
-    whole = _write_parts(spark, src, [(0, 1 << 40)])
-    jobs.track_rating_windows(spark, src, folder)
-    got = spark.read.parquet(folder + "/windows").collect()
-    want = _hourly(feed_source.valid_messages(whole))
-    assert got
-    for r in got:
-        n, a = want[r["window_start"]]
-        assert r["n_ratings"] == n and abs(r["avg_rating"] - a) < 1e-9
-
-
-def test_rating_windows_batches_never_overcount_and_emit_once(spark):
-    src = tempfile.mkdtemp(prefix="feed-src-")
-    folder = tempfile.mkdtemp(prefix="windows-")
-    whole = _write_parts(spark, src, [(0, 2500), (2500, 5000), (5000, 7500), (7500, 1 << 40)])
-    jobs.track_rating_windows(spark, src, folder, max_files_per_trigger=1)
-    got = spark.read.parquet(folder + "/windows").collect()
-    starts = [r["window_start"] for r in got]
-    assert len(starts) == len(set(starts))
-    want = _hourly(feed_source.valid_messages(whole))
-    assert all(r["n_ratings"] <= want[r["window_start"]][0] for r in got)
+def test_rating_windows_count_every_message_however_the_feed_is_cut(spark):
+    for bounds in ([(0, 1 << 40)], [(5000, 7500), (0, 2500), (7500, 1 << 40), (2500, 5000)]):
+        src = tempfile.mkdtemp(prefix="feed-src-")
+        folder = tempfile.mkdtemp(prefix="windows-")
+        whole = _write_parts(spark, src, bounds)
+        jobs.track_rating_windows(spark, src, folder, max_files_per_trigger=1)
+        got = {r["window_start"]: r for r in jobs.read_rating_windows(spark, folder).collect()}
+        want = _hourly(feed_source.valid_messages(whole))
+        assert {k: r["n_ratings"] for k, r in got.items()} == {k: n for k, (n, _) in want.items()}
+        assert all(abs(got[k]["avg_rating"] - a) < 1e-9 for k, (_, a) in want.items())
 
 
 def test_stream_jobs_on_an_empty_feed(spark):
