@@ -133,9 +133,9 @@ def score_texts(documents: DataFrame, training: Column, known_words: int = KNOWN
     learned = documents.where(training).select(F.col("text").cast("binary").alias("text"))
     words = count_words(learned)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
-    common = words.orderBy(F.desc("n"), "token").limit(known_words).collect()
-    places = {bytes(r.token): i for i, r in enumerate(common)}
-    counts = np.array([r.n for r in common], dtype=float)
+    common = words.orderBy(F.desc("n"), "token").limit(known_words).toArrow()
+    places = {token: i for i, token in enumerate(common["token"].to_pylist())}
+    counts = common["n"].to_numpy().astype(float)
     mass = totals.n + ADDED * (totals.kinds + 1)
     shares = np.full(classes, ADDED / mass)
     own = (counts[:classes - 1] + ADDED) / mass
