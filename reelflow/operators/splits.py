@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.operators.ranking import number_rows
+from reelflow.session import materialize
 
 _UNIT = float(1 << 53)
 
@@ -69,12 +70,16 @@ def all_but_n(rating_rows: DataFrame, start: int = 1, stop: int = 10, cap: int =
     qualifying rows by line_no are 'test'.
     """
     ordered = number_rows(rating_rows, "line_no", by=["user_id"], name="ordinal")
-    qualifies = F.col("ordinal").between(start, stop)
-    if cap <= 0:
-        return ordered.withColumn("role", F.when(qualifies, "test").otherwise("base"))
-    marked = ordered.withColumn("_q", qualifies)
-    first = number_rows(marked.where("_q").select("line_no"), "line_no", name="_qr")
-    capped = marked.join(first, "line_no", "left")
-    is_test = F.col("_q") & (F.col("_qr") <= cap)
-    return (capped.withColumn("role", F.when(is_test, "test").otherwise("base"))
-            .drop("_q", "_qr"))
+    is_test = F.col("ordinal").between(start, stop)
+    if cap > 0:
+        ordered = materialize(ordered, "member_ordinals")
+        is_test &= F.col("line_no") <= last_line(ordered.where(is_test), cap)
+    return ordered.withColumn("role", F.when(is_test, "test").otherwise("base"))
+
+
+def last_line(rows: DataFrame, cap: int) -> Column:
+    """The line_no of the last of the first ``cap`` rows, as a scalar subquery.
+
+    Each task keeps its first ``cap`` line numbers, so no row is joined back.
+    """
+    return rows.select("line_no").orderBy("line_no").limit(cap).agg(F.max("line_no")).scalar()

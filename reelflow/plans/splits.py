@@ -11,7 +11,7 @@ from reelflow.operators import recommend, splits
 from reelflow.operators.ranking import number_rows
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
-from reelflow.session import new_run_folder
+from reelflow.session import materialize, new_run_folder
 
 
 def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -44,52 +44,41 @@ def all_but_n_capped(spark: SparkSession, root: str, start: int = 1, stop: int =
     return splits.all_but_n(rows, start, stop, cap).select("line_no", "user_id", "ordinal", "role")
 
 
-def split_rows(rating_rows: DataFrame, k: int = FOLDS, cap: int = ALL_BUT_N_CAP) -> DataFrame:
-    """Every rating row once per split: u1..uk by file-position fold, ua and ub.
+def split_roles(rating_rows: DataFrame, k: int = FOLDS, cap: int = ALL_BUT_N_CAP) -> DataFrame:
+    """Every rating row with its role in each split: u1..uk by file-position fold, ua and ub.
 
-    Fold positions and per-member ordinals are each computed once. The ua
-    and ub hold-out ranges do not overlap, so one numbering keyed by the
-    range a row falls in ranks both candidate sets for the test cap. The
-    seven splits are then one ``explode`` of the roles per row.
-    Columns: split, role, line_no, user_id, item_id, rating, unix_s.
+    Fold positions and per-member ordinals are computed and stored once.
+    Columns: line_no, user_id, item_id, rating, unix_s, roles (split, role).
     """
-    folded = splits.kfold(rating_rows, k)
-    ordered = number_rows(folded, "line_no", by=["user_id"], name="ordinal")
-    held = None
-    for name, (lo, hi) in ALL_BUT_N.items():
-        held = F.when(F.col("ordinal").between(lo, hi), F.lit(name)) if held is None \
-            else held.when(F.col("ordinal").between(lo, hi), F.lit(name))
-    ordered = ordered.withColumn("_held", held)
-    candidates = ordered.where(F.col("_held").isNotNull()).select("line_no", "_held")
-    ranked = number_rows(candidates, "line_no", by=["_held"], name="_held_rank").drop("_held")
-    ordered = ordered.join(ranked, "line_no", "left")
-    roles = [F.struct(F.lit(f"u{f + 1}").alias("split"),
-                      F.when(F.col("fold") == f, "test").otherwise("base").alias("role"))
-             for f in range(k)]
-    for name in ALL_BUT_N:
-        test = (F.col("_held") == name) & (F.lit(cap <= 0) | (F.col("_held_rank") <= cap))
-        roles.append(F.struct(F.lit(name).alias("split"),
-                              F.when(F.coalesce(test, F.lit(False)), "test")
-                              .otherwise("base").alias("role")))
-    exploded = ordered.select("line_no", "user_id", "item_id", "rating", "unix_s",
-                              F.explode(F.array(*roles)).alias("s"))
-    return exploded.select("s.split", "s.role", "line_no", "user_id", "item_id", "rating", "unix_s")
+    ordered = materialize(number_rows(splits.kfold(rating_rows, k), "line_no", by=["user_id"], name="ordinal"),
+                          "split_ordinals")
+    is_test = {f"u{f + 1}": F.col("fold") == f for f in range(k)}
+    for name, (first, last) in ALL_BUT_N.items():
+        held_out = F.col("ordinal").between(first, last)
+        if cap > 0:
+            held_out &= F.col("line_no") <= splits.last_line(ordered.where(held_out), cap)
+        is_test[name] = held_out
+    roles = F.array(*(F.struct(F.lit(name).alias("split"), F.when(test, "test").otherwise("base").alias("role"))
+                      for name, test in is_test.items()))
+    return ordered.select("line_no", "user_id", "item_id", "rating", "unix_s", roles.alias("roles"))
 
 
 def write_splits(rows: DataFrame, path: str) -> None:
-    """Write each (split, role) as its own folder, sorted by user_id then item_id.
+    """Write each (split, role) of ``split_roles`` as its own folder, sorted by user_id then item_id.
 
-    One range-partitioned sort over all outputs: the files of a folder, in
-    name order, hold its rows in order.
+    Rows are range-partitioned once, before they are repeated for each split:
+    the files of a folder, in name order, hold its rows in order.
     """
-    (rows.orderBy("split", "role", "user_id", "item_id", "line_no")
+    (rows.repartitionByRange("user_id", "item_id", "line_no")
+     .select(F.inline("roles"), "line_no", "user_id", "item_id", "rating", "unix_s")
+     .sortWithinPartitions("split", "role", "user_id", "item_id", "line_no")
      .write.mode("overwrite").partitionBy("split", "role").parquet(path))
 
 
 def make_splits(spark: SparkSession, root: str) -> DataFrame:
     """Write the five fold pairs and the ua/ub pairs of the rating file; return all rows."""
     path = new_run_folder(spark, "make_splits")
-    write_splits(split_rows(inputs.rating_rows(spark, root)), path)
+    write_splits(split_roles(inputs.rating_rows(spark, root)), path)
     stored = spark.read.parquet(path)
     return stored.select("split", "role", "line_no", "user_id", "item_id", "rating", "unix_s")
 

@@ -73,7 +73,7 @@ def test_written_split_folders_are_sorted(spark):
     import glob
     import os
     import tempfile
-    rows = splits.split_rows(inputs.rating_rows(spark, data_dir("odd")))
+    rows = splits.split_roles(inputs.rating_rows(spark, data_dir("odd")))
     path = tempfile.mkdtemp(prefix="splits-")
     splits.write_splits(rows, path)
     folders = sorted(glob.glob(os.path.join(path, "split=*", "role=*")))
