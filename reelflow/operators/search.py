@@ -7,13 +7,16 @@ single-row jobs. Title search builds a token index of the catalog
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.defaults import MISSING_DOC_POS, MISSING_USER_ID
 from reelflow.defaults import TERM_LOOKUP_HITS as DEFAULT_HITS
-from reelflow.functions.text import tokens
+from reelflow.functions.text import decimal_int, tokens, trim_ws
 from reelflow.operators.ranking import number_rows
+from reelflow.session import materialize
 
 
 def title_index(movies: DataFrame) -> DataFrame:
@@ -68,23 +71,69 @@ def title_search_all(requests: DataFrame, movies: DataFrame) -> DataFrame:
     return checked.select("request_id", "movieId", "n_title_tokens")
 
 
-def lookup_terms(requests: DataFrame, documents: DataFrame, hits: int = DEFAULT_HITS) -> DataFrame:
-    """Up to ``hits`` all-in-one documents per '/recommend' request with that userId.
+def first_hits(entries: DataFrame, wanted: DataFrame, keys: list[str], hits: int) -> DataFrame:
+    """Up to ``hits`` entries for each value of ``keys`` in ``wanted``, numbered from 1.
+
+    ``entries`` has msg_offset and the ``keys``. Only entries that are asked
+    for are stored, once for both the count and the hits; a window group limit
+    cuts a frequent value to ``hits`` rows per task before the shuffle.
+    Columns: the keys, msg_offset, hit, n_matches.
+    """
+    asked = materialize(entries.join(wanted.select(*keys).distinct(), keys, "left_semi"), "lookup_matches")
+    order = Window.partitionBy(*keys).orderBy("msg_offset")
+    top = asked.withColumn("hit", F.row_number().over(order)).where(F.col("hit") <= hits)
+    return top.join(asked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_matches")), keys)
+
+
+def lookup_terms(requests: DataFrame, documents: DataFrame, column: str = "userId", term: str = "user_id",
+                 hits: int = DEFAULT_HITS) -> DataFrame:
+    """Up to ``hits`` documents per '/recommend' request, those whose ``column`` equals its ``term``.
 
-    Documents are cut to ``hits`` per member before the join (a window
-    group limit, applied partially before the shuffle), so a member with
-    many documents or many requests costs at most ``hits`` rows per request.
     Columns: request_id, msg_offset, n_matches.
     """
-    per_user = Window.partitionBy("userId").orderBy("msg_offset")
-    top = (documents.select("userId", "msg_offset")
-           .withColumn("_r", F.row_number().over(per_user))
-           .where(F.col("_r") <= hits).drop("_r"))
-    counts = documents.groupBy("userId").agg(F.count(F.lit(1)).alias("n_matches"))
-    reqs = (requests.where((F.col("route") == "/recommend") & F.col("user_id").isNotNull())
-            .select("request_id", F.col("user_id").alias("userId")))
-    return (reqs.join(top, "userId", "inner").join(counts, "userId", "inner")
-            .select("request_id", "msg_offset", "n_matches"))
+    reqs = (requests.where((F.col("route") == "/recommend") & F.col(term).isNotNull())
+            .select("request_id", F.col(term).alias(column)))
+    found = first_hits(documents.select("msg_offset", column), reqs, [column], hits)
+    return reqs.join(found, column).select("request_id", "msg_offset", "n_matches")
+
+
+NUMBER_FIELDS = ("movieId", "userId", "age")
+WORD_FIELDS = ("title", "function", "gender", "zipCode")
+
+
+def term_entries(documents: DataFrame, table_name: str) -> DataFrame:
+    """Every term that finds a document: (table_name, msg_offset, field, key).
+
+    Numbers are found by their value, genres by their exact name, other texts
+    by each of their tokens.
+    """
+    keys = {name: F.array(F.col(name).cast("string")) for name in NUMBER_FIELDS if name in documents.columns}
+    keys |= {name: F.array_distinct(tokens(F.col(name))) for name in WORD_FIELDS if name in documents.columns}
+    if "genre" in documents.columns:
+        keys["genre"] = F.coalesce(F.array_distinct("genre"), F.array().cast("array<string>"))
+    fields = F.array(*(F.struct(F.lit(name).alias("field"), key.alias("keys")) for name, key in keys.items()))
+    return (documents.select("msg_offset", F.inline(fields))
+            .select(F.lit(table_name).alias("table_name"), "msg_offset", "field", F.explode("keys").alias("key"))
+            .where(F.col("key").isNotNull()))
+
+
+def lookup_documents(lookups: DataFrame, tables: dict[str, DataFrame], hits: int = DEFAULT_HITS) -> DataFrame:
+    """Up to ``hits`` documents for each of ``lookups`` (lookup_id, table_name, field, term).
+
+    ``tables`` are the documents by table name. A lookup that finds nothing
+    gives one row with hit 0. Columns: lookup_id, hit, n_matches, msg_offset.
+    """
+    field, term, words = F.col("field"), F.col("term"), tokens(F.col("term"))
+    key = (F.when(field.isin(*NUMBER_FIELDS), decimal_int(trim_ws(term)).cast("string"))
+           .when(field.isin(*WORD_FIELDS), F.when(F.size(words) == 1, F.get(words, F.lit(0))))
+           .otherwise(term))
+    wanted = lookups.select("lookup_id", "table_name", "field", key.alias("key"))
+    entries = reduce(DataFrame.union, (term_entries(documents, name) for name, documents in tables.items()))
+    keys = ["table_name", "field", "key"]
+    found = first_hits(entries, wanted, keys, hits)
+    return wanted.join(found, keys, "left").select(
+        "lookup_id", F.coalesce("hit", F.lit(0)).alias("hit"),
+        F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"), "msg_offset")
 
 
 def lookup_users(requests: DataFrame, users: DataFrame) -> DataFrame:

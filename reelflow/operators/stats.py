@@ -134,3 +134,50 @@ def feed_lag(valid: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
     return (with_prior.withColumn("lag_ms", lag)
             .where(F.col("lag_ms") > threshold_ms)
             .select("msg_offset", "movieId", "userId", "timestamp", "prior_max", "lag_ms"))
+
+
+def audience_report(documents: DataFrame) -> DataFrame:
+    """Ratings, members and mean rating by genre, gender and occupation, with every subtotal.
+
+    Rating documents are first added up per member, so the subtotals are built
+    from those rows. A film counts once under each of its genres, and once
+    where genre is left out. Columns: by_genre, by_gender, by_function (which
+    values a row is for), genre, gender, function, n_ratings, n_members,
+    avg_rating.
+    """
+    rated = documents.where(F.col("rating").between(1, 5)).select("genre", "gender", "function", "userId", "rating")
+
+    def subtotals(rows: DataFrame, *kept: str) -> DataFrame:
+        per_member = (rows.groupBy(*kept, "gender", "function", "userId")
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+        sets = [[*kept, *more] for more in ((), ("gender",), ("function",), ("gender", "function"))]
+        return per_member.groupingSets(sets, *kept, "gender", "function").agg(
+            (F.grouping("gender") == 0).alias("by_gender"), (F.grouping("function") == 0).alias("by_function"),
+            F.sum("n").alias("n_ratings"), F.countDistinct("userId").alias("n_members"),
+            (F.sum("total") / F.sum("n")).alias("avg_rating"))
+
+    by_genre = subtotals(rated.withColumn("genre", F.explode(F.array_distinct("genre"))), "genre")
+    whole = subtotals(rated.drop("genre")).withColumn("genre", F.lit(None).cast("string"))
+    return (by_genre.withColumn("by_genre", F.lit(True)).unionByName(whole.withColumn("by_genre", F.lit(False)))
+            .select("by_genre", "by_gender", "by_function", "genre", "gender", "function",
+                    "n_ratings", "n_members", "avg_rating"))
+
+
+HOUR_MS = 3_600_000
+
+
+def late_messages_dropped(timed: DataFrame, delay_ms: int = 6 * HOUR_MS) -> DataFrame:
+    """Messages that an hourly count with a watermark would drop, were each day one micro-batch.
+
+    ``timed`` has msg_offset, msg_ts and timestamp (rating time). A day's
+    watermark is the newest rating time of all earlier days minus
+    ``delay_ms``; a message is dropped when its hour ended by then. Columns:
+    msg_offset, batch_day, timestamp, watermark_ms.
+    """
+    timed = timed.withColumn("batch_day", F.to_date("msg_ts"))
+    earlier = Window.orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (timed.groupBy("batch_day").agg(F.max("timestamp").alias("newest"))
+            .select("batch_day", (F.max("newest").over(earlier) - delay_ms).alias("watermark_ms")))
+    hour = F.try_subtract(F.col("timestamp"), F.pmod("timestamp", F.lit(HOUR_MS)))
+    return (timed.join(days, "batch_day").where(hour <= F.col("watermark_ms") - HOUR_MS)
+            .select("msg_offset", "batch_day", "timestamp", "watermark_ms"))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators import latest, quality, stats
 from reelflow.plans import inputs
-from reelflow.plans.sql_parts import (GENRES, MESSAGES, OCCUPATIONS, TITLES, USERS, VALID_RATINGS,
+from reelflow.plans.sql_parts import (DOCUMENTS, GENRES, MESSAGES, OCCUPATIONS, TITLES, USERS, VALID_RATINGS,
                                       with_ctes)
+from reelflow.session import materialize
+from reelflow.sources.feed import rating_times
+from reelflow.sources.tables import read_table
 
 
 def top_movies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -46,6 +49,17 @@ def feed_lag(spark: SparkSession, root: str, threshold_ms: int = 3_600_000) -> D
     return stats.feed_lag(inputs.valid_feed(spark, root), threshold_ms)
 
 
+def late_messages_dropped(spark: SparkSession, root: str, delay_ms: int = 6 * stats.HOUR_MS) -> DataFrame:
+    """Feed messages that an hourly count with a watermark would drop, one micro-batch a day."""
+    feed = read_table(spark, root, "feed_messages", "msg_offset", "msg_ts", "msg_value")
+    return stats.late_messages_dropped(materialize(rating_times(feed), "rating_times"), delay_ms)
+
+
+def audience_report(spark: SparkSession, root: str) -> DataFrame:
+    """Who rates what: ratings by genre, gender and occupation with every subtotal."""
+    return stats.audience_report(inputs.stored_documents(spark, root, "genre", "gender", "function", "userId", "rating"))
+
+
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One rating per member and film, the most recent."""
     return latest.latest_ratings(inputs.rating_rows(spark, root))
@@ -150,3 +164,30 @@ FROM (SELECT *, max("timestamp") OVER (ORDER BY msg_offset
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
       FROM valid WHERE "timestamp" IS NOT NULL)
 WHERE prior_max - "timestamp" > 3600000"""
+
+DROPPED_MESSAGES_SQL = with_ctes(MESSAGES) + """,
+timed AS (
+  SELECT v.msg_offset, v."timestamp", CAST(f.msg_ts AS DATE) AS batch_day
+  FROM valid v JOIN feed_messages f ON f.msg_offset = v.msg_offset WHERE v."timestamp" IS NOT NULL
+),
+days AS (
+  SELECT batch_day, max(newest) OVER (ORDER BY batch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - 21600000 AS watermark_ms
+  FROM (SELECT batch_day, max("timestamp") AS newest FROM timed GROUP BY batch_day)
+)
+SELECT t.msg_offset, t.batch_day, t."timestamp", d.watermark_ms
+FROM timed t JOIN days d ON d.batch_day = t.batch_day
+WHERE (t."timestamp" // 3600000 + 1) * 3600000 <= d.watermark_ms"""
+
+AUDIENCE_SQL = with_ctes(GENRES, TITLES, USERS, DOCUMENTS) + """,
+rated AS (SELECT * FROM docs WHERE rating BETWEEN 1 AND 5),
+by_genre AS (SELECT unnest(list_distinct(genre)) AS genre, gender, "function", userId, rating FROM rated)
+SELECT false AS by_genre, grouping(gender) = 0 AS by_gender, grouping("function") = 0 AS by_function,
+       CAST(NULL AS VARCHAR) AS genre, gender, "function", count(*) AS n_ratings,
+       count(DISTINCT userId) AS n_members, avg(rating) AS avg_rating
+FROM rated GROUP BY CUBE (gender, "function")
+UNION ALL
+SELECT true, grouping(gender) = 0, grouping("function") = 0, genre, gender, "function", count(*),
+       count(DISTINCT userId), avg(rating)
+FROM by_genre
+GROUP BY GROUPING SETS ((genre), (genre, gender), (genre, "function"), (genre, gender, "function"))"""

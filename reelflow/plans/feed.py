@@ -18,7 +18,7 @@ from reelflow.plans.sql_parts import MESSAGES, VALID_RATINGS, ms_text, with_ctes
 from reelflow.session import materialize, new_run_folder
 from reelflow.sources import feed as feed_source
 from reelflow.sources.ratings import valid_ratings
-from reelflow.sources.tables import read_if_written
+from reelflow.sources.tables import read_if_written, read_table
 
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -253,6 +253,14 @@ def lookup_terms(spark: SparkSession, root: str) -> DataFrame:
     return search.lookup_terms(inputs.site_requests(spark, root), docs)
 
 
+def lookup_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten documents per logged lookup, on any column of the movies, users or all-in-one table."""
+    valid = materialize(inputs.valid_feed(spark, root), "lookup_feed")
+    return search.lookup_documents(read_table(spark, root, "term_lookups"), {
+        "movies": latest.movies_table(valid), "users": latest.users_table(valid),
+        "all_in_one": documents.all_in_one_rows(valid)})
+
+
 def title_search(spark: SparkSession, root: str) -> DataFrame:
     """First catalog film matching each one-token title request."""
     return search.title_search(inputs.site_requests(spark, root), inputs.feed_movies(spark, root))

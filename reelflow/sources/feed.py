@@ -99,6 +99,13 @@ def valid_messages(feed: DataFrame) -> DataFrame:
     return parse_messages(feed).where(is_valid())
 
 
+def rating_times(feed: DataFrame) -> DataFrame:
+    """msg_offset, msg_ts and timestamp of the valid messages that have a rating time."""
+    parsed = feed.select("msg_offset", "msg_ts", _fields(F.col("msg_value")))
+    return (parsed.where(is_valid() & F.col("timestamp").isNotNull())
+            .select("msg_offset", "msg_ts", "timestamp"))
+
+
 def _is_object(value: Column) -> Column:
     """True when the text is exactly one JSON object ('{}' included)."""
     return one_object(value, T.MapType(T.StringType(), T.StringType())).isNotNull()

@@ -97,6 +97,36 @@ def test_lookup_terms_at_most_ten_hits(spark):
     assert bad.count() == 0
 
 
+def test_lookup_terms_on_any_column(spark):
+    documents = spark.createDataFrame([(i, 7 if i % 2 else 8, i) for i in range(30)], "msg_offset long, movieId int, userId int")
+    reqs = _requests(spark, [(1, "/recommend", None, None, None, 7, None), (2, "/recommend", None, None, None, 9, None)])
+    by_film = search.lookup_terms(reqs, documents, column="movieId").collect()
+    assert sorted(r["msg_offset"] for r in by_film) == list(range(1, 21, 2))
+    assert {(r["request_id"], r["n_matches"]) for r in by_film} == {(1, 15)}
+    by_member = search.lookup_terms(reqs, documents).collect()
+    assert {(r["request_id"], r["msg_offset"], r["n_matches"]) for r in by_member} == {(1, 7, 1), (2, 9, 1)}
+
+
+def test_lookup_documents_matches_by_kind_of_column(spark):
+    movies = spark.createDataFrame(
+        [(10, 1, "Star Wars (1977)", ["Sci-Fi", "War"]), (11, 2, "Star, star", None), (12, 3, None, ["War"])],
+        "msg_offset long, movieId int, title string, genre array<string>")
+    users = spark.createDataFrame([(20, 1, 30, "M"), (21, 2, None, "m ")], "msg_offset long, userId int, age int, gender string")
+    cases = [("movies", "movieId", " 2 ", {11}), ("movies", "movieId", "2x", set()), ("movies", "title", " STAR ", {10, 11}),
+             ("movies", "title", "Star Wars", set()), ("movies", "genre", "War", {10, 12}), ("movies", "genre", "war", set()),
+             ("movies", "age", "30", set()), ("users", "age", "30", {20}), ("users", "gender", "m", {20, 21}),
+             ("users", "gender", None, set()), ("users", "userId", "", set()), ("films", "movieId", "1", set()),
+             ("movies", "url", "u", set()), (None, None, "1", set())]
+    lookups = spark.createDataFrame([(i, *case[:3]) for i, case in enumerate(cases)],
+                                    "lookup_id long, table_name string, field string, term string")
+    got = {}
+    for r in search.lookup_documents(lookups, {"movies": movies, "users": users}).collect():
+        got.setdefault(r["lookup_id"], []).append((r["hit"], r["n_matches"], r["msg_offset"]))
+    for i, (*_, want) in enumerate(cases):
+        rows = [(hit, len(want), offset) for hit, offset in enumerate(sorted(want), 1)] or [(0, 0, None)]
+        assert sorted(got[i]) == rows
+
+
 def test_raters_per_movie_distinct_and_bounded(spark):
     root = data_dir("sf0.01")
     out = feed.raters_per_movie(spark, root)

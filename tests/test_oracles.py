@@ -66,6 +66,8 @@ CASES = [
     (analytics.id_density, analytics.ID_DENSITY_SQL),
     (analytics.member_activity, analytics.MEMBER_ACTIVITY_SQL),
     (analytics.feed_lag, analytics.LATE_MESSAGES_SQL),
+    (analytics.late_messages_dropped, analytics.DROPPED_MESSAGES_SQL),
+    (analytics.audience_report, analytics.AUDIENCE_SQL),
     (splits.hash_split, splits.HASH_SPLIT_SQL),
     (recommender.baseline_rmse, recommender.BASELINE_RMSE_SQL),
     (splits.kfold, splits.KFOLD_SQL),
