@@ -24,12 +24,13 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
-#: Open characters after which the search looks for a common boundary.
+#: Characters read before the search looks for a common boundary.
 LOOK_AFTER = 64
 #: Words whose pieces a task remembers.
 MOST_REMEMBERED = 300_000
@@ -38,6 +39,8 @@ ROWS_TOGETHER = 256
 WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Score of a byte, below every piece.
 BYTE_SCORE = -25.0
+#: The step over one character that is written as bytes.
+BYTE = (1, BYTE_SCORE, -1)
 
 
 def vocabulary_file(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -52,7 +55,8 @@ class PieceCoder:
         model = SentencePieceProcessor(model_file=model_file)
         self.bytes_of: list[bytes] = []
         self.byte_ids = [0] * 256
-        pieces: dict[str, tuple[float, int]] = {}
+        #: Finds all pieces of a text by their ends, the longest first; each has (length, score, id).
+        self.pieces = Automaton()
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i).replace(SPACE_MARK, " ")
             if model.is_byte(i):
@@ -63,65 +67,64 @@ class PieceCoder:
             else:
                 self.bytes_of.append(piece.encode())
                 score = model.get_score(i)  # a log-probability, or a whole number: minus the merge rank
-                pieces[piece] = (score if -1000 < score and math.modf(score)[0] else -math.log(10 + i), i)
-        #: Pieces and their beginnings; a mere beginning has id -1.
-        self.table = {piece[:n]: (0.0, -1) for piece in pieces for n in range(1, len(piece))} | pieces
-        self.longest = max(map(len, pieces), default=1)
-        self.by_word = not any(" " in piece.lstrip(" ") or "\n" in piece for piece in pieces)
+                score = score if -1000 < score and math.modf(score)[0] else -math.log(10 + i)
+                self.pieces.add_word(piece, (len(piece), score, i))
+        self.pieces.make_automaton()
+        self.longest = max(map(len, self.pieces), default=1)
+        self.by_word = not any(" " in piece.lstrip(" ") or "\n" in piece for piece in self.pieces)
         self.remembered: dict[str, array] = {}
 
     def stream(self, parts: Iterable[str]) -> Iterator[int]:
         """Ids of a text that arrives in parts, given out as soon as they are final."""
-        window, best, back, at = "", [0.0], [None], 0
+        window, best, back = "", [0.0], [BYTE]
         for part in parts:
-            window += part
-            while at + self.longest <= len(window):
-                self._offer(window, at, best, back)
-                at += 1
-                if at % LOOK_AFTER == 0 and (cut := self._common_boundary(at, back)):
+            for start in range(0, len(part), LOOK_AFTER):
+                window += part[start:start + LOOK_AFTER]
+                self._extend(window, best, back)
+                if len(window) >= LOOK_AFTER + self.longest and (cut := self._common_boundary(back)):
                     yield from self._path(window, cut, back)
-                    window, best, at = window[cut:], best[cut:], at - cut
-                    back = [None, *((start - cut, piece) if start >= cut else None
-                                    for start, piece in (b or (-1, 0) for b in back[cut + 1:]))]
-        for start in range(at, len(window)):
-            self._offer(window, start, best, back)
+                    window, best, back = window[cut:], best[cut:], back[cut:]
         yield from self._path(window, len(window), back)
 
-    def _offer(self, window: str, start: int, best: list, back: list) -> None:
-        """Extend the best path to ``start`` by every piece that begins there."""
-        table, score = self.table, best[start]
-        if len(best) == start + 1:
-            best.append(-math.inf)
-            back.append(None)
-        for end in range(start + 1, min(len(window), start + self.longest) + 1):
-            found = table.get(window[start:end])
-            if found is None:
-                break
-            if end == len(best):
-                best.append(-math.inf)
-                back.append(None)
-            if found[1] >= 0 and score + found[0] > best[end]:
-                best[end], back[end] = score + found[0], (start, found[1])
-        if score + BYTE_SCORE > best[start + 1]:
-            best[start + 1], back[start + 1] = score + BYTE_SCORE, (start, -1)
-
-    @staticmethod
-    def _common_boundary(at: int, back: list) -> int:
-        """The last boundary that all open paths come through."""
-        open_ends = {end for end in range(at, len(back)) if back[end]}
+    def _extend(self, window: str, best: list, back: list) -> None:
+        """Find the best path to every end in ``window`` that has none yet."""
+        end = done = len(best) - 1
+        top = best[end]
+        for last, piece in self.pieces.iter(window, max(0, done + 1 - self.longest)):
+            if last < done:
+                continue
+            while end <= last:
+                top += BYTE_SCORE
+                best.append(top)
+                back.append(BYTE)
+                end += 1
+            score = best[end - piece[0]] + piece[1]
+            if score > top:
+                top = best[end] = score
+                back[end] = piece
+        for _ in range(end, len(window)):
+            best.append(best[-1] + BYTE_SCORE)
+            back.append(BYTE)
+
+    def _common_boundary(self, back: list) -> int:
+        """The last boundary that all paths come through which a further piece can extend."""
+        open_ends = set(range(len(back) - self.longest, len(back)))
         while len(open_ends) > 1:
             last = max(open_ends)
             open_ends.remove(last)
-            open_ends.add(back[last][0])
+            open_ends.add(last - back[last][0])
         return open_ends.pop()
 
     def _path(self, window: str, end: int, back: list) -> list[int]:
         """Ids of the best path to ``end``."""
         ids: list[int] = []
         while end:
-            start, piece = back[end]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(window[start].encode())]
-            end = start
+            length, _, piece = back[end]
+            end -= length
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids += [self.byte_ids[b] for b in reversed(window[end].encode())]
         return ids[::-1]
 
     def encode(self, text: str) -> array:

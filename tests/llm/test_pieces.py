@@ -22,16 +22,15 @@ def plain_score(coder, text):
     for end in range(1, len(text) + 1):
         best[end] = best[end - 1] + BYTE_SCORE
         for start in range(max(0, end - coder.longest), end):
-            score, piece = coder.table.get(text[start:end], (0, -1))
-            if piece >= 0:
-                best[end] = max(best[end], best[start] + score)
+            if text[start:end] in coder.pieces:
+                best[end] = max(best[end], best[start] + coder.pieces.get(text[start:end])[1])
     return best[-1]
 
 
 def score_of(coder, ids, text):
-    scores = {piece: score for score, piece in coder.table.values()}
+    scores = {piece: score for _, score, piece in coder.pieces.values()}
     bytes_in = [i for i in ids if i in coder.byte_ids]
-    multi = sum(len(c.encode()) - 1 for c in text if c not in coder.table or coder.table[c][1] < 0)
+    multi = sum(len(c.encode()) - 1 for c in text if c not in coder.pieces)
     return sum(scores[i] for i in ids if i not in coder.byte_ids) + BYTE_SCORE * (len(bytes_in) - multi)
 
 
