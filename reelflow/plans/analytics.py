@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelflow.operators import latest, quality, stats
+from reelflow.operators import latest, quality, similar, stats
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import (DOCUMENTS, GENRES, MESSAGES, OCCUPATIONS, TITLES, USERS, VALID_RATINGS,
                                       with_ctes)
@@ -39,6 +39,13 @@ def approx_dataset_info(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_dataset_info(inputs.rating_rows(spark, root))
 
 
+def similar_films(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each film's k most similar films by the ratings of the members they share."""
+    ratings = materialize(latest.latest_ratings(inputs.rating_rows(spark, root)).select("userId", "movieId", "rating"),
+                          "similar_films")
+    return similar.similar_films(ratings, k)
+
+
 def member_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per-member rating activity summary."""
     return stats.member_activity(inputs.rating_rows(spark, root))
@@ -191,3 +198,22 @@ SELECT true, grouping(gender) = 0, grouping("function") = 0, genre, gender, "fun
        count(DISTINCT userId), avg(rating)
 FROM by_genre
 GROUP BY GROUPING SETS ((genre), (genre, gender), (genre, "function"), (genre, gender, "function"))"""
+
+SIMILAR_FILMS_SQL = with_ctes(VALID_RATINGS) + """,
+newest AS (
+  SELECT CAST(user_id AS INTEGER) AS userId, CAST(item_id AS INTEGER) AS movieId, rating
+  FROM valid_ratings QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY unix_s DESC, line_no DESC) = 1
+),
+lengths AS (SELECT movieId, sqrt(sum(rating * rating)) AS length FROM newest GROUP BY movieId),
+compared AS (
+  SELECT a.movieId, b.movieId AS similar_movieId, count(*) AS n_common, sum(a.rating * b.rating) AS product
+  FROM newest a JOIN newest b ON a.userId = b.userId AND a.movieId <> b.movieId
+  GROUP BY a.movieId, b.movieId HAVING count(*) >= 5
+),
+scored AS (
+  SELECT c.movieId, c.similar_movieId, round(c.product / (l.length * r.length), 6) AS similarity, c.n_common
+  FROM compared c JOIN lengths l ON l.movieId = c.movieId JOIN lengths r ON r.movieId = c.similar_movieId
+)
+SELECT movieId, CAST(row_number() OVER best AS INTEGER) AS rank, similar_movieId, similarity, n_common
+FROM scored WINDOW best AS (PARTITION BY movieId ORDER BY similarity DESC, similar_movieId)
+QUALIFY row_number() OVER best <= 10"""

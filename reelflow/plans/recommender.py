@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.defaults import TRAIN_SHARE
+from reelflow.operators import held_out
 from reelflow.operators import recommend as rec
-from reelflow.operators.splits import hash_split, kfold, random_split
-from reelflow.plans import inputs
+from reelflow.operators.splits import all_but_n, hash_split, kfold, random_split
+from reelflow.plans import feed, inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
 from reelflow.session import checkpoint_root, materialize, new_run_folder
 from reelflow.sources.ratings import usable
+from reelflow.sources.tables import read_if_written
 
 
 def _hashed(spark: SparkSession, root: str, seed: int = 42):
@@ -116,6 +118,61 @@ def cv_rmse(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataF
     return out
 
 
+def evaluate_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Share of the films held out by the all-but-ten split on each member's top-k list.
+
+    The model's list is compared with the k most-rated films that the member
+    does not know. Members with both known and held-out films count.
+    """
+    roles = materialize(all_but_n(inputs.rating_rows(spark, root)).where(usable("rating", "user_id", "item_id")).select(
+        "role", F.col("user_id").cast("int").alias("userId"), F.col("item_id").cast("int").alias("movieId"),
+        F.col("rating").cast("float").alias("rating")), "held_out_roles")
+    base = roles.where("role = 'base'")
+    known = base.select("userId", "movieId").distinct()
+    held = materialize(roles.where("role = 'test'").select("userId", "movieId").distinct()
+                       .join(known, ["userId", "movieId"], "left_anti")
+                       .join(known.select("userId").distinct(), "userId", "left_semi"), "held_out_films")
+    popular = held_out.popular_hits(held, known, held_out.popularity(base), k)
+    if held.isEmpty():
+        return held_out.hit_rates(held, held, popular, k)
+    listed = rec.recommend_unseen(rec.fit(base), held.select("userId"), known, k)
+    return held_out.hit_rates(held, held.join(listed, ["userId", "movieId"], "left_semi"), popular, k)
+
+
+def publish_recommendations(spark: SparkSession, root: str, k: int = 2, folder: str | None = None) -> DataFrame:
+    """Retrain on the file's and the feed's ratings and publish k unrated films for every member.
+
+    Members without ratings get the most-rated films. The model and the table
+    are stored as the next version under ``folder``; readers take the newest,
+    which the table completes, so a failed run leaves the earlier one in place.
+    """
+    folder = folder or new_run_folder(spark, "publish_recommendations")
+    ratings = feed.merge_feed_into_ratings(spark, root).select(
+        "userId", "movieId", F.col("rating").cast("float").alias("rating"))
+    members = ratings.select("userId").union(inputs.members(spark, root).select("userId")).distinct()
+    earlier = read_if_written(spark, f"{folder}/recommendations")
+    version = 1 if earlier is None else earlier.agg(F.max("version")).first()[0] + 1
+    published = popular_films(members.join(ratings, "userId", "left_anti"), ratings, k)
+    if not ratings.isEmpty():
+        model = rec.fit(ratings)
+        rec.save_model(model, f"{folder}/model/version={version}")
+        own = rec.recommend_unseen(model, ratings.select("userId"), ratings, k)
+        published = own.withColumn("source", F.lit("model")).unionByName(published)
+    columns = ["userId", "rank", "source", "movieId", "score"]
+    published.select(*columns).write.mode("overwrite").parquet(f"{folder}/recommendations/version={version}")
+    return spark.read.parquet(f"{folder}/recommendations").where(F.col("version") == version).select(*columns)
+
+
+def popular_films(members: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """The k most-rated films for each of ``members``, ties to the lower movieId; score is null."""
+    top = (ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), "movieId").limit(k)
+           .agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "movieId"))).alias("films")).scalar())
+    return members.select("userId", F.posexplode(top).alias("place", "film")).select(
+        "userId", (F.col("place") + 1).alias("rank"), F.lit("popular").alias("source"), "film.movieId",
+        F.lit(None).cast("float").alias("score"))
+
+
 def train_recommender(spark: SparkSession, root: str, seed: int = 42,
                       model_path: str | None = None) -> DataFrame:
     """Fit on a seeded 80% random split, score the rest, compare to the mean, save.

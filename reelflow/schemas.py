@@ -60,6 +60,16 @@ FEED_SCHEMA = T.StructType([
     T.StructField("msg_ts", T.TimestampType()),
 ])
 
+# Records of a topic with several partitions, numbered as they were read.
+TOPIC_SCHEMA = T.StructType([
+    T.StructField("record_no", T.LongType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("topic_offset", T.LongType()),
+    T.StructField("append_ts", T.TimestampType()),
+    T.StructField("msg_key", T.StringType()),
+    T.StructField("msg_value", T.StringType()),
+])
+
 # Date and time text formats of the typed tables.
 RELEASE_DATE_FORMAT = "dd-MMM-yyyy"
 RATING_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from reelflow.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, TOPIC_SCHEMA
 from reelflow.sources.tables import table_path
 
 
@@ -163,19 +163,43 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path).select("msg_offset", "msg_key", "msg_value")
 
 
+#: Type of a message's place in a topic with several partitions.
+TOPIC_POSITION = "struct<append_ts: timestamp, topic_partition: int, topic_offset: bigint, record_no: bigint>"
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Records of a topic as (msg_offset, msg_key, msg_value) rows for the ingest jobs.
+
+    Offsets repeat across partitions, so ``msg_offset`` is a struct here. It
+    orders records by append time, then partition, offset and record number,
+    whatever the order in which they are read.
+    """
+    return records.select(F.struct("append_ts", "topic_partition", "topic_offset", "record_no").alias("msg_offset"),
+                          "msg_key", "msg_value")
+
+
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records in Parquet files as a stream of messages."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return topic_messages(spark.readStream.schema(TOPIC_SCHEMA).option(*limit).parquet(path))
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as topic records; partition and offset tell them apart."""
+    return raw.select(F.lit(0).cast("long").alias("record_no"), F.col("partition").alias("topic_partition"),
+                      F.col("offset").alias("topic_offset"), F.col("timestamp").alias("append_ts"),
+                      F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"))
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "earliest") -> DataFrame:
-    """The feed from a Kafka topic as (msg_offset, msg_key, msg_value) rows.
+    """A Kafka topic of any number of partitions as a stream of messages.
 
-    Needs the Spark Kafka connector on the classpath. Offsets order the
-    messages within one topic partition, so last-write-wins ingest expects
-    the feed on a single partition (a constant message key gives that).
+    Needs the Spark Kafka connector on the classpath.
     """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    return raw.select(F.col("offset").alias("msg_offset"),
-                      F.col("key").cast("string").alias("msg_key"),
-                      F.col("value").cast("string").alias("msg_value"))
+    return topic_messages(kafka_records(raw))

@@ -39,9 +39,13 @@ COLUMNS = {"movies": MOVIES_COLUMNS, "users": USERS_COLUMNS, "ratings": RATINGS_
 
 @dataclass(frozen=True)
 class FeedTables:
-    """Folder layout of the ingested tables under one root."""
+    """Folder layout of the ingested tables under one root.
+
+    ``position`` is the type of the messages' ``msg_offset``.
+    """
 
     root: str
+    position: str = "bigint"
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -97,7 +101,14 @@ def run_ingest(spark: SparkSession, source_path: str, tables: FeedTables,
                max_files_per_trigger: int | None = None, timeout_s: float = 3600.0,
                wanted: tuple[str, ...] = TABLES) -> None:
     """Ingest every message now available at ``source_path`` into the ``wanted`` tables, then compact them."""
-    query = start_ingest(feed_stream(spark, source_path, max_files_per_trigger), tables, wanted=wanted)
+    ingest_available(feed_stream(spark, source_path, max_files_per_trigger), tables, timeout_s, wanted)
+
+
+def ingest_available(stream: DataFrame, tables: FeedTables, timeout_s: float = 3600.0,
+                     wanted: tuple[str, ...] = TABLES) -> None:
+    """Ingest every message that ``stream`` now has into the ``wanted`` tables, then compact them."""
+    spark = stream.sparkSession
+    query = start_ingest(stream, tables, wanted=wanted)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
@@ -120,9 +131,9 @@ def _batch_outputs(valid: DataFrame) -> dict[str, DataFrame]:
             "users": users_table(valid), "ratings": ratings_table(valid)}
 
 
-def _empty_table(spark: SparkSession, name: str) -> DataFrame:
+def _empty_table(spark: SparkSession, name: str, position: str) -> DataFrame:
     """A table with no rows and the columns a batch would write."""
-    raw = spark.createDataFrame([], "msg_offset bigint, msg_key string, msg_value string")
+    raw = spark.createDataFrame([], f"msg_offset {position}, msg_key string, msg_value string")
     empty = _batch_outputs(parse_with_value(raw).where(is_valid()))[name]
     return spark.createDataFrame([], empty.schema).select(*COLUMNS[name])
 
@@ -136,7 +147,7 @@ def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame:
     """
     batches = read_if_written(spark, tables.table(name))
     if batches is None:
-        return _empty_table(spark, name)
+        return _empty_table(spark, name, tables.position)
     if name == "all_in_one":
         return batches.select(*COLUMNS[name])
     upto = _base_version(spark, tables, name)
@@ -152,7 +163,7 @@ def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Every quarantined message: msg_offset, msg_value, reason."""
     df = read_if_written(spark, tables.quarantine)
     if df is None:
-        return spark.createDataFrame([], "msg_offset bigint, msg_value string, reason string")
+        return spark.createDataFrame([], f"msg_offset {tables.position}, msg_value string, reason string")
     return df.select("msg_offset", "msg_value", "reason")
 
 

@@ -17,21 +17,21 @@ from reelflow.operators.latest import latest_by
 from reelflow.functions.time import MAX_TEXT_MS, MIN_TEXT_MS
 from reelflow.plans.sql_parts import MESSAGES, with_ctes
 from reelflow.session import new_run_folder
-from reelflow.sources.feed import is_valid, parse_messages
+from reelflow.sources.feed import TOPIC_POSITION, is_valid, parse_messages, read_topic_stream
 from reelflow.sources.tables import read_if_written, table_path
 from reelflow.streaming import ingest
 
 TOP_N = 10
 
 
-def feed_source_path(root: str) -> str:
-    """The feed table as a stream source path.
+def feed_source_path(root: str, table: str = "feed_messages") -> str:
+    """The feed table, or another one, as a stream source path.
 
     The file source takes a folder or a glob; turning the last character of
     the table path into a one-character class makes a glob that matches the
     table whether it is one file or a folder of files.
     """
-    path = table_path(root, "feed_messages")
+    path = table_path(root, table)
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -49,6 +49,19 @@ def consume_feed(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_table(spark, tables, "all_in_one")
 
 
+def consume_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest a topic with several partitions into the four tables and the quarantine; return the ratings.
+
+    The newest record of a member and film wins by its append time, however
+    late or in whatever order the partitions are read.
+    """
+    tables = ingest.FeedTables(new_run_folder(spark, "topic_tables"), TOPIC_POSITION)
+    ingest.ingest_available(read_topic_stream(spark, feed_source_path(root, "topic_records")), tables)
+    return ingest.read_table(spark, tables, "ratings").select(
+        "movieId", "userId", "rating", "rating_date", "msg_offset.topic_partition", "msg_offset.topic_offset",
+        "msg_offset.append_ts")
+
+
 def upsert_movies(spark: SparkSession, root: str) -> DataFrame:
     """The movies table after streaming the whole feed."""
     return ingest.read_table(spark, ingest_feed(spark, root, wanted=("movies",)), "movies")
@@ -230,3 +243,12 @@ SELECT CAST(row_number() OVER (ORDER BY n_messages DESC, movieId) AS INTEGER) AS
        n_messages, avg_rating
 FROM (SELECT movieId, count(*) AS n_messages, avg(rating) AS avg_rating FROM valid GROUP BY movieId)
 ORDER BY n_messages DESC, movieId LIMIT 10"""
+
+TOPIC_RATINGS_SQL = with_ctes(MESSAGES.replace(
+    "FROM feed_messages", "FROM (SELECT record_no AS msg_offset, msg_key, msg_value FROM topic_records)")) + """
+SELECT v.movieId, v.userId, v.rating,
+       strftime(make_timestamp(v."timestamp" // 1000 * 1000000), '%Y-%m-%d %H:%M:%S') AS rating_date,
+       t.topic_partition, t.topic_offset, t.append_ts
+FROM valid v JOIN topic_records t ON t.record_no = v.msg_offset
+QUALIFY row_number() OVER (PARTITION BY v.movieId, v.userId ORDER BY t.append_ts DESC, t.topic_partition DESC,
+                                                                    t.topic_offset DESC, t.record_no DESC) = 1"""

@@ -68,6 +68,8 @@ CASES = [
     (analytics.feed_lag, analytics.LATE_MESSAGES_SQL),
     (analytics.late_messages_dropped, analytics.DROPPED_MESSAGES_SQL),
     (analytics.audience_report, analytics.AUDIENCE_SQL),
+    (analytics.similar_films, analytics.SIMILAR_FILMS_SQL),
+    (jobs.consume_topic, jobs.TOPIC_RATINGS_SQL),
     (splits.hash_split, splits.HASH_SPLIT_SQL),
     (recommender.baseline_rmse, recommender.BASELINE_RMSE_SQL),
     (splits.kfold, splits.KFOLD_SQL),

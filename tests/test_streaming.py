@@ -152,3 +152,25 @@ def test_stream_jobs_on_an_empty_feed(spark):
     for name in ingest.TABLES:
         assert ingest.read_table(spark, never, name).columns == ingest.COLUMNS[name]
     assert ingest.read_quarantine(spark, never).count() == 0
+
+
+def test_topic_tables_do_not_depend_on_the_cut(spark):
+    src = tempfile.mkdtemp(prefix="topic-src-")
+    tables = ingest.FeedTables(tempfile.mkdtemp(prefix="topic-tables-"), feed_source.TOPIC_POSITION)
+    assert ingest.read_table(spark, tables, "ratings").count() == 0
+    whole = spark.read.parquet(data_dir("odd") + "/topic_records.parquet")
+    for part in (2, 0, 1):  # older records come after newer ones, and the stream restarts between parts
+        whole.where(F.col("record_no") % 3 == part).coalesce(1).write.mode("append").parquet(src)
+        ingest.ingest_available(feed_source.read_topic_stream(spark, src), tables)
+    valid = feed_source.valid_messages(feed_source.topic_messages(whole))
+    for name, want in ingest._batch_outputs(valid).items():
+        assert _rows(ingest.read_table(spark, tables, name)) == _rows(want.select(*ingest.COLUMNS[name]))
+    assert ingest.read_quarantine(spark, tables).count() + valid.count() == whole.count()
+
+
+def test_broker_rows_keep_partition_offset_and_time(spark):
+    raw = spark.sql("""SELECT CAST('key' AS BINARY) AS key, CAST('{}' AS BINARY) AS value, 'films' AS topic,
+                              3 AS partition, 7L AS offset, timestamp'2024-10-01 00:00:00' AS timestamp""")
+    row = feed_source.topic_messages(feed_source.kafka_records(raw)).first()
+    assert (row.msg_offset.topic_partition, row.msg_offset.topic_offset, row.msg_key, row.msg_value) == (3, 7, "key", "{}")
+    assert row.msg_offset.append_ts.isoformat().startswith("2024-")
