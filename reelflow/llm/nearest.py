@@ -27,7 +27,8 @@ from reelflow.session import materialize
 
 #: Vectors of a data block and of a query block.
 DATA_BLOCK, QUERY_BLOCK = 8192, 2048
-LEAF, FAN_OUT = 64, 16
+#: Vectors of a leaf, which are compared in one matrix product, and children of a node.
+LEAF, FAN_OUT = 1024, 16
 SCALE = 64
 
 
@@ -104,12 +105,19 @@ class DualSearch:
         found = self.queries[query_rows] @ self.data[data_rows].T
         ids = np.broadcast_to(self.data_ids[data_rows], found.shape)
         found = np.where(ids == self.query_ids[query_rows][:, None], -np.inf, found)
-        better = (found >= self.scores[query_rows, -1][:, None]).any(axis=1)
-        if not better.any():
+        better = found >= np.maximum(self.scores[query_rows, -1], np.finfo(float).min)[:, None]
+        hits = better.sum(axis=1)
+        if not hits.any():
             return
-        rows = query_rows[better]
-        scores = np.hstack([self.scores[rows], found[better]])
-        ids = np.hstack([self.ids[rows], ids[better]])
+        # The hits of each row, moved to its start; only they are sorted with the row's earlier best.
+        row, column = np.nonzero(better)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(hits) - hits, hits)
+        scores = np.full((len(query_rows), self.k + hits.max()), -np.inf)
+        ids = np.full(scores.shape, np.iinfo(np.int64).max)
+        scores[:, :self.k], ids[:, :self.k] = self.scores[query_rows], self.ids[query_rows]
+        scores[row, self.k + place], ids[row, self.k + place] = found[row, column], self.data_ids[data_rows[column]]
+        changed = hits > 0
+        rows, scores, ids = query_rows[changed], scores[changed], ids[changed]
         order = np.lexsort((ids, -scores), axis=-1)[:, :self.k]
         self.scores[rows] = np.take_along_axis(scores, order, 1)
         self.ids[rows] = np.take_along_axis(ids, order, 1)
