@@ -7,10 +7,11 @@ coordinate with the probability of their weighted Jaccard similarity, and a
 text takes about k log k darts instead of k hashes for each shingle.
 
 Texts that agree in a band of coordinates are candidates. Inside such a group
-each text is compared with the group's first text. Where a group still holds
-several classes, their members meet in small random cells until no new link
-turns up, so a group of thousands of copies costs a few links per copy. The shingle sets of every candidate
-pair are compared exactly before the pair counts as a link.
+each text is compared with the group's shortest text, so a group of thousands
+of copies costs one link per copy. Where a group still holds several classes,
+an exact set-similarity join finds all links between them: similar texts share
+one of their rarest shingles, and have about as many shingles. The shingle sets
+of every candidate pair are compared exactly before the pair counts as a link.
 
 Defined results for odd input: null and empty texts are copies of each other;
 texts of fewer words than a shingle are one shingle; texts without words are
@@ -24,7 +25,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -35,8 +36,10 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: At similarity 0.8 a pair misses all of 24 bands of 4 coordinates 3 times in a million.
 BANDS, BAND_SIZE = 24, 4
-#: Members of a group that may meet when texts of one group are in several classes.
-CELL = 16
+#: Texts are joined by classes of size; each class reaches to this many times its smallest size.
+SIZE_STEP = 1.05
+#: Keeps rounding from excluding a pair that is just similar enough.
+MARGIN = 1e-6
 
 WORD = re.compile(r"\w+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -146,22 +149,62 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                        .where(alike(F.col("text_a"), F.col("text_b"), least)).select("a", "b"), "duplicate_links")
 
 
-def missed_pairs(groups: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
-    """Pairs (a, b) of neighbours in a group that are not in one class yet.
+def texts_apart(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members (node) of the groups that hold several classes."""
+    members = (groups.where("n > 2").join(classes, "node", "left")
+               .select("band", "node", F.coalesce("root", "node").alias("root")))
+    mixed_groups = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.join(mixed_groups, "band", "left_semi").select("node").distinct()
 
-    Each group is shuffled into cells of about ``CELL`` members, in which every
-    member meets the next three. Members of the group's main class meet no one
-    new, so only the texts still apart cost comparisons.
+
+def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """The shingles by which similar ``texts`` (node, text) find each other.
+
+    Sorted from rare to frequent, two similar sets share a shingle among the
+    first of each: (node, size, shingle, reach), ``reach`` being the
+    largest set that can be similar if this is the first common shingle.
+    Shingles of only one text come first and lead to no other.
+    """
+    sets = F.pandas_udf(lambda texts: texts.map(lambda x: shingles(x).view(np.int64)), "array<long>")
+    own = materialize(texts.select("node", sets("text").alias("shingles"))
+                      .select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")),
+                      "duplicate_shingles")
+    shared = own.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = (own.join(shared, "shingle").groupBy("node", "size")
+               .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+               .withColumn("alone", F.col("size") - F.size("shared")))
+    length = F.col("size") - F.ceil(F.col("size") * least - MARGIN) + 1 - F.col("alone")
+    left = F.col("size") - F.col("alone") - F.col("place")
+    return (ordered.withColumn("length", length.cast("int")).where("length > 0")
+            .select("node", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("length"))).alias("place", "first"))
+            .select("node", "size", "first.shingle",
+                    F.floor(left * ((1 + least) / least) - F.col("size") + MARGIN).alias("reach"))
+            .where(F.col("reach") >= F.col("size") * least - MARGIN))
+
+
+def missed_pairs(entries: DataFrame, classes: DataFrame, least: float, few: bool) -> DataFrame:
+    """Pairs (a, b) of texts in different classes that can be similar, by their rarest shingles ``entries``.
+
+    Members of a shingle's most frequent class need not look for each other,
+    so only the others look for partners. They meet all that can be similar,
+    or with ``few`` only the same three of those that share shingle and size.
     """
-    cells = F.greatest(F.lit(1), F.ceil(F.col("n") / CELL))
-    shuffled = F.xxhash64("node", "band", F.lit(seed))
-    placed = (groups.join(classes, "node", "left")
-              .select("band", F.pmod(shuffled, cells).alias("cell"), shuffled.alias("place"),
-                      F.struct("node", F.coalesce("root", "node").alias("root")).alias("own")))
-    order = Window.partitionBy("band", "cell").orderBy("place", "own")
-    met = (placed.withColumn("others", F.array(*(F.lead("own", i).over(order) for i in (1, 2, 3))))
-           .select("own", F.explode("others").alias("other")))
-    return (met.where("own.root <> other.root")
+    step = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP) + MARGIN)
+    entries = entries.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    usual = (entries.groupBy("shingle").agg(F.mode("root", True).alias("usual"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("shingle", "usual"))
+    smallest = F.greatest(F.lit(1.0), F.col("size") * least - MARGIN)
+    largest = F.least(F.col("reach"), F.col("size") / least + MARGIN)
+    seeking = (entries.join(usual, "shingle").where("root <> usual")
+               .select("shingle", F.struct("node", "root", "size", "reach").alias("own"),
+                       F.explode(F.sequence(step(smallest) - 1, step(largest))).alias("step")))
+    others = entries.select("shingle", F.struct("node", "root", "size", "reach").alias("other"), step(F.col("size")).alias("step"))
+    if few:
+        picked = [F.min_by("other", F.xxhash64("other.node", F.lit(seed))) for seed in range(3)]
+        others = (others.groupBy("shingle", "step").agg(F.array(*picked).alias("others"))
+                  .select("shingle", "step", F.explode("others").alias("other")))
+    return (seeking.join(others, ["shingle", "step"])
+            .where("own.root <> other.root AND own.size <= other.reach AND other.size <= own.reach")
             .select(F.greatest("own.node", "other.node").alias("a"), F.least("own.node", "other.node").alias("b")).distinct())
 
 
@@ -176,11 +219,12 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
     digest = F.unhex(F.md5(content))
     keys = F.pandas_udf(lambda texts: texts.map(band_keys), "array<long>")
     rows = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.col(key), digest.alias("digest"),
-                                        keys(content).alias("bands")), "duplicate_signatures")
+                                        F.char_length(content).alias("length"), keys(content).alias("bands")), "duplicate_signatures")
     nodes = materialize(rows.groupBy("digest").agg(F.min("row").alias("node")), "duplicate_texts")
     bands = (rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-             .select(F.col("row").alias("node"), F.explode("bands").alias("band")))
-    first = bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+             .select(F.col("row").alias("node"), "length", F.explode("bands").alias("band")))
+    first = (bands.groupBy("band").agg(F.min(F.struct("length", "node"))["node"].alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
     groups = materialize(bands.join(first, "band").select("band", "node", "first", "n"), "duplicate_groups")
 
     pairs = groups.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
@@ -188,12 +232,11 @@ def duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "te
     texts = materialize(documents.select(digest.alias("digest"), content.alias("text")).join(wanted, "digest")
                         .groupBy("node").agg(F.first("text").alias("text")), "duplicate_candidates")
     links = verified(pairs, texts, least)
-    links_before = -1
-    while links_before < (now := links.count()):
-        links_before = now
-        pairs = missed_pairs(groups, connected_components(links), now)
-        links = materialize(links.union(verified(pairs, texts, least)), "duplicate_links")
     classes = connected_components(links)
+    entries = materialize(rarest_shingles(texts.join(texts_apart(groups, classes), "node"), least), "duplicate_prefixes")
+    for few in (True, False):  # few links join most texts of a large class, which leaves few pairs for the whole search
+        links = links.union(verified(missed_pairs(entries, classes, least, few), texts, least))
+        classes = connected_components(links)
 
     members = (rows.select(key, "digest").join(nodes, "digest").join(classes, "node", "left")
                .select(key, F.coalesce("root", "node").alias("root")))

@@ -53,3 +53,13 @@ def test_equals_brute_force(spark):
     rows = duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in rows} == classes_by_brute_force(docs)
     assert duplicate_classes(spark.createDataFrame(docs[:1], "doc_id long, text string").limit(0)).count() == 0
+
+
+def test_links_inside_a_large_group_of_unlike_texts(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=8)) for _ in range(n)]
+    passage = words(204)
+    docs = [passage[:150]] + [passage + words(45) for _ in range(600)] + [passage + words(n) for n in (22, 23)]
+    docs = [(i, " ".join(text)) for i, text in enumerate(docs)]
+    rows = duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: min(i, 601) for i, _ in docs}
