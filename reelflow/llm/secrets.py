@@ -4,7 +4,8 @@ Three patterns find assignments, access keys and long hex strings. Other
 values in a credential context ("pwd: …", "passphrase is …") are judged by how
 many guesses they withstand: dynamic programming splits the value into the
 cheapest sequence of common words, dates, repeats, keyboard walks and
-brute-force spans, and only values above a cost count as secrets.
+brute-force spans, and only values above a cost count as secrets. An assigned
+value that goes on after the characters of its pattern is also reported whole.
 
 Defined results for odd input: null and empty texts have no secrets; spans are
 code points, end exclusive; ties in start go by kind in the order assign,
@@ -30,10 +31,14 @@ SHORTEST_ASSIGNED, SHORTEST_ACCESS = 8, 16
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 CONTEXT = re.compile(r"""(?ai:\b(?:pwd|pass(?:word|wd|phrase|code)?|secret|token|api[_ -]?key|private[_ -]?key|credentials?|login|pin))["']?"""
-                     r"""(?:\x20*[:=]\x20*|\x20(?:is|ist|est|es)\x20)["']?([^\s"'<>,;]{6,128})""")
+                     r"""(?:\x20*[:=]\x20*|\x20(?:is|ist|est|es)\x20)["']?([^\s"'<>,;]{6,})""")
+#: What an assigned value can go on with after the characters of its pattern.
+VALUE_REST = re.compile(r"""[^\s"'<>,;]+""")
 CONTEXT_HINTS = ("pwd", "pass", "secret", "token", "key", "credential", "login", "pin")
 #: log10 of the guesses from which a value counts as a secret.
 LEAST_GUESSES = 8.0
+#: Longer values are judged by overlapping parts of this length; a value costs at least what its parts do.
+JUDGED_LENGTH = 128
 
 #: Common parts of passwords, most frequent first.
 COMMON_PARTS = ("password", "admin", "welcome", "letmein", "login", "secret", "qwerty", "dragon", "monkey", "master",
@@ -92,20 +97,31 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def is_costly(value: str) -> bool:
+    """Whether ``value``, or a part of a long one, withstands enough guesses to be a secret."""
+    starts = range(0, max(1, len(value) - JUDGED_LENGTH // 2), JUDGED_LENGTH // 2)
+    return any(guess_cost(value[start:start + JUDGED_LENGTH]) >= LEAST_GUESSES for start in starts)
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """Spans (start, number of the kind, end) of ``text``, in order."""
     text = text or ""
     lowered = text.lower()
     spans = []
     if any(hint in lowered for hint in ASSIGN_HINTS):
-        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= SHORTEST_ASSIGNED]
+        for m in ASSIGN.finditer(text):
+            if len(m[1]) >= SHORTEST_ASSIGNED:
+                spans.append((m.start(), 0, m.end()))
+                if rest := VALUE_REST.match(text, m.end()):
+                    spans.append((m.start(1), 3, rest.end()))
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= SHORTEST_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(hint in lowered for hint in CONTEXT_HINTS):
         for m in CONTEXT.finditer(text):
-            covered = any(start < m.end(1) and m.start(1) < end for start, _, end in spans)
-            if not covered and any(map(str.isdigit, m[1])) and guess_cost(m[1]) >= LEAST_GUESSES:
+            covered = any(start <= m.start(1) and m.end(1) <= end for start, _, end in spans)
+            known = any(start < m.end(1) and m.start(1) < end for start, _, end in spans)
+            if not covered and (known or any(map(str.isdigit, m[1])) and is_costly(m[1])):
                 spans.append((m.start(1), 3, m.end(1)))
     return sorted(spans)
 
