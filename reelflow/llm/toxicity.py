@@ -19,6 +19,7 @@ base rate of such texts; without labels the list and default weights are used.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -44,6 +45,9 @@ WORDS = {
     REPORT: "said says called calls wrote claimed sagte schrieb dit écrit dijo escribió",
 }
 CLASS_OF_WORD = {word: kind for kind, words in WORDS.items() for word in words.split()}
+#: Listed words with an apostrophe, runs of letters, numbers, and marks that end a clause.
+TOKEN = re.compile(r"\b(?i:{})\b|[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?;:](?!\w)".format(
+    "|".join(word.replace("'", "['’]") for word in CLASS_OF_WORD if "'" in word)))
 
 #: Weight of each reading (log-odds of toxicity) before labels are seen.
 DEFAULT_WEIGHTS = {INSULT: 4.0, DIRECTED: 5.0, THREAT: 5.0, DENIED: 1.0, QUOTED: 1.5}
@@ -119,7 +123,7 @@ def readings(clause: str) -> set[str]:
 
 @dataclass
 class Lexicon(dict):
-    """Class symbols of words, looked up once per distinct word and kept for a while."""
+    """Class symbols of words and clause marks, looked up once per distinct word and kept for a while."""
 
     stems: frozenset[str]
     most: int = 200_000
@@ -131,17 +135,17 @@ class Lexicon(dict):
     def __missing__(self, word: str) -> str:
         if len(self) >= self.most:
             self.clear()
-        bare = word.lower().strip("\"'.,;:!?()[]*-")
-        kind = CLASS_OF_WORD.get(bare, OTHER)
+        bare = word.lower().replace("’", "'")
+        kind = END if word in ".!?;:" else CLASS_OF_WORD.get(bare, OTHER)
         if any(bare[:n] in self.stems for n in self.lengths):
             kind = INSULT
-        self[word] = kind + END if word[-1] in ".!?;:" else kind
-        return self[word]
+        self[word] = kind
+        return kind
 
 
 def clause_readings(text: str | None, lexicon: Lexicon) -> Counter:
     """Number of clauses of ``text`` by their strongest reading."""
-    symbols = "".join(map(lexicon.__getitem__, (text or "").split()))
+    symbols = "".join(map(lexicon.__getitem__, TOKEN.findall(text or "")))
     found: Counter = Counter()
     if INSULT in symbols or HARM in symbols:
         for clause in symbols.split(END):

@@ -22,6 +22,14 @@ def test_readings_of_clauses():
     assert read("") == read(None) == {}
 
 
+def test_insults_beside_marks_and_elisions():
+    read = lambda text: dict(clause_readings(text, LEXICON))
+    for text in ("tant d'idiots", "l'imbécile", "l’imbécile", "¡imbécil!", "„Idiot“", "«connard»", "_idiot_"):
+        assert read(text) == {"I": 1}, text
+    assert read("you/idiot") == read("You’re an idiot") == read("you're 1.5 idiots") == {"D": 1}
+    assert read("I don't see idiots") == read("It isn’t stupid") == {"d": 1}
+
+
 def test_denied_insults_weigh_less():
     model = ToxicityModel(weights=dict(DEFAULT_WEIGHTS))
     score = lambda text: model.score(text, LEXICON)
