@@ -2,9 +2,10 @@
 
 The index stores, for every corpus word that the test items use, a posting
 (document, position). A phrase is searched from its rarest terms: the posting
-lists of the two rarest words of a window are shifted by the words' places in
-the item and intersected, which leaves the few alignments worth checking
-against the lists of the other words. All steps are equi-joins and grouped
+lists of the few rarest words of a window are shifted by the words' places in
+the item, and alignments on which two of them agree are checked against the
+lists of the other words. So many words are taken that two remain in every
+window with enough words at their places. All steps are equi-joins and grouped
 counts; the corpus text is read once.
 
 Defined results for odd input: a null or wordless text has no words and no
@@ -77,12 +78,15 @@ def build_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(postings, "contamination_index")
 
 
-def rarest_pairs(postings: DataFrame, item_terms: DataFrame, phrase_words: int) -> DataFrame:
-    """Per window of each item its two rarest terms: (item_key, pair, need, p, term_id).
+def rarest_places(postings: DataFrame, item_terms: DataFrame, phrase_words: int,
+                  near_words: int) -> DataFrame:
+    """Per window of each item its rarest terms: (item_key, places, need, p, term_id).
 
-    Windows that share their two rarest places share one pair. A window with
-    a term that the corpus lacks cannot occur and has none.
+    Windows that share their rarest places share one entry. ``need`` of the
+    terms have to agree. A window of fewer than ``phrase_words`` words has its
+    two rarest terms, and none if the corpus lacks one of its terms.
     """
+    whole = F.size("window") == phrase_words
     counts = (postings.where(F.col("term_id") != END_MARK)
               .groupBy("term_id").agg(F.count("*").alias("frequency")))
     near = (Window.partitionBy("item_key").orderBy("p")
@@ -92,26 +96,27 @@ def rarest_pairs(postings: DataFrame, item_terms: DataFrame, phrase_words: int)
             .withColumn("frequency", F.coalesce("frequency", F.lit(0)))
             .withColumn("window", window)
             .where(F.size("window") == F.least(F.lit(phrase_words), F.col("n_item")))
-            .withColumn("rarest", F.slice(F.array_sort("window"), 1, 2))
-            .where(F.col("rarest")[0]["frequency"] > 0)
-            .select("item_key", F.col("rarest.p").alias("pair"), "rarest").distinct()
-            .select("item_key", "pair", F.size("pair").alias("need"), F.inline("rarest"))
+            .withColumn("rarest", F.slice(F.array_sort("window"), F.lit(1),
+                                          F.when(whole, phrase_words - near_words + 2).otherwise(2)))
+            .where(whole | (F.col("rarest")[0]["frequency"] > 0))
+            .select("item_key", F.col("rarest.p").alias("places"), "rarest").distinct()
+            .select("item_key", "places", F.least(F.size("places"), F.lit(2)).alias("need"), F.inline("rarest"))
             .drop("frequency"))
 
 
 def aligned_matches(postings: DataFrame, item_terms: DataFrame,
-                    phrase_words: int = PHRASE_WORDS) -> DataFrame:
+                    phrase_words: int = PHRASE_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
     """Item words found at their places: (doc_key, item_key, item_id, n_item, shift, p).
 
     ``shift`` is the document position minus the place in the item. Only
-    alignments on which the two rarest terms of a window agree are looked at.
+    alignments on which two of the rarest terms of a window agree are looked at.
     """
-    pairs = materialize(rarest_pairs(postings, item_terms, phrase_words).coalesce(1),
-                        "contamination_pairs")
-    alignments = (postings.join(pairs, "term_id")
-                  .groupBy("doc_key", "item_key", (F.col("pos") - F.col("p")).alias("shift"), "pair")
+    places = materialize(rarest_places(postings, item_terms, phrase_words, near_words).coalesce(1),
+                         "contamination_places")
+    alignments = (postings.join(places, "term_id")
+                  .groupBy("doc_key", "item_key", (F.col("pos") - F.col("p")).alias("shift"), "places")
                   .agg(F.count("*").alias("found"), F.first("need").alias("need"))
-                  .where("found = need").select("doc_key", "item_key", "shift").distinct())
+                  .where("found >= need").select("doc_key", "item_key", "shift").distinct())
     alignments = materialize(alignments, "contamination_alignments")
     within = postings.join(
         materialize(alignments.select("doc_key").distinct(), "contamination_candidates"),
@@ -131,12 +136,11 @@ def find_contamination(documents: DataFrame, items: DataFrame,
     ``phrase_words`` consecutive words of an item, or all words of a shorter
     item. Returns doc_id, n_words, n_hit (words inside an exact phrase),
     item_ids (sorted texts) and near_ids: items of which the document only has
-    a window with at least ``near_words`` words at their places, the window's
-    first word and two rarest words among them.
+    a window with at least ``near_words`` words at their places.
     """
     terms, item_terms = index_items(items)
     postings = build_index(documents, terms)
-    matches = aligned_matches(postings, item_terms, phrase_words)
+    matches = aligned_matches(postings, item_terms, phrase_words, near_words)
     alignment = Window.partitionBy("doc_key", "item_key", "shift")
     ahead = alignment.orderBy("p").rangeBetween(Window.currentRow, phrase_words - 1)
     runs = (matches

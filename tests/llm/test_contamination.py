@@ -56,3 +56,10 @@ def test_empty_tables_and_repeated_rows(spark):
         (0, 0), (1, 2), (1, 2)]
     assert [r.n_hit for r in find_contamination(docs, items.limit(0)).collect()] == [0, 0, 0]
     assert find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_near_matches_without_the_rarest_words(spark):
+    docs = spark.createDataFrame([(1, "in May Bob and Eve went to the old mill"), (2, "and went to the old mill in May")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "in May Zoltan and Ximena went to the old mill")], "item_id long, text string")
+    assert {r.doc_id: (r.n_hit, r.near_ids) for r in find_contamination(docs, items).collect()} == {1: (0, ["1"]), 2: (0, [])}
