@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.functions.time import rating_time, release_date, seconds_to_ms
-from reelflow.operators import catalog, documents, latest, search, stats
+from reelflow.operators import catalog, documents, latest, relevance, search, stats
 from reelflow.plans import inputs
 from reelflow.plans.sql_parts import MESSAGES, VALID_RATINGS, ms_text, with_ctes
 from reelflow.session import materialize, new_run_folder
@@ -272,6 +272,16 @@ def title_search_all(spark: SparkSession, root: str) -> DataFrame:
                                    inputs.stored_movies(spark, root))
 
 
+def search_by_relevance(spark: SparkSession, root: str, k: int = relevance.HITS) -> DataFrame:
+    """The k most relevant catalog films for each title request."""
+    return relevance.search_by_relevance(inputs.site_requests(spark, root), inputs.stored_movies(spark, root), k)
+
+
+def search_despite_typos(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog film holding all words of each title request, typing errors forgiven."""
+    return relevance.search_despite_typos(inputs.site_requests(spark, root), inputs.stored_movies(spark, root))
+
+
 # DuckDB statements of what the jobs above return, over the input tables.
 _FIELDS = 'age, "function", gender, genre, movieId, name, number, rating, release_date, "timestamp", url, userId'
 _ALL_IN_ONE = (f'msg_offset, rating, {ms_text(chr(34) + "timestamp" + chr(34))} AS rating_date, movieId, userId, age, '
@@ -406,3 +416,32 @@ reqs AS (
 )
 SELECT r.request_id, f.movieId, CAST(len(f.toks) AS INTEGER) AS n_title_tokens
 FROM reqs r JOIN films f ON len(r.rt) > 0 AND list_has_all(f.toks, r.rt)"""
+
+
+RELEVANT_TITLES_SQL = with_ctes(MESSAGES) + f""",
+titles AS (
+  SELECT movieId, toks, len(toks) AS length
+  FROM (SELECT movieId, {_TOKENS.format('title')} AS toks FROM feed_movies) WHERE len(toks) > 0
+),
+overall AS (SELECT count(*) AS n_films, avg(length) AS mean_length FROM titles),
+postings AS (
+  SELECT word, movieId, length, count(*) AS f
+  FROM (SELECT movieId, length, unnest(toks) AS word FROM titles) GROUP BY ALL
+),
+rarity AS (
+  SELECT word, ln(1 + (any_value(n_films) - count(*) + 0.5) / (count(*) + 0.5)) AS w
+  FROM postings, overall GROUP BY word
+),
+asked AS (
+  SELECT request_id, unnest(list_distinct({_TOKENS.format('title')})) AS word
+  FROM site_requests WHERE route = '/movie/'
+),
+hits AS (
+  SELECT request_id, movieId,
+         round(sum(w * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
+  FROM asked JOIN rarity USING (word) JOIN postings USING (word), overall GROUP BY request_id, movieId
+)
+SELECT request_id, CAST(row_number() OVER best AS INTEGER) AS rank, movieId, score,
+       count(*) OVER (PARTITION BY request_id) AS n_hits
+FROM hits WINDOW best AS (PARTITION BY request_id ORDER BY score DESC, movieId)
+QUALIFY row_number() OVER best <= 10"""

@@ -26,17 +26,25 @@ BATCH_BYTES = 64 * 2**30
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# What a text must hold for a second array element, null, to come from the text itself.
+_CLOSED_INSIDE = r"\}\s*,\s*null\s*\]"
+
+
 def one_object(value: Column, schema: T.DataType) -> Column:
     """``value`` parsed by ``schema`` if it is exactly one JSON object, else null.
 
-    The text is parsed as the only element of an array, which fails for
-    anything that follows the object and gives a second element for a second
-    object.
+    The text is parsed as the first of two array elements, the second being
+    null. The parser stops at the bracket that closes the array, so a bracket
+    after the object would hide whatever follows it; then the second element
+    is missing. The rare text that brings that element along as well must also
+    parse as the value of a field.
     """
     bare = F.btrim(value, F.lit(" \t\r\n"))
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(",null]")), T.ArrayType(schema), JSON_OPTIONS)
+    whole = ~value.rlike(_CLOSED_INSIDE) | F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
     alone = F.transform(F.array(parsed), lambda p: F.when(
-        bare.startswith("{") & bare.endswith("}") & (F.size(p) == 1), F.get(p, F.lit(0))))
+        bare.startswith("{") & bare.endswith("}") & (F.size(p) == 2) & F.get(p, F.lit(1)).isNull() & whole,
+        F.get(p, F.lit(0))))
     return F.get(alone, F.lit(0))
 
 

@@ -171,3 +171,16 @@ def test_quarantines_keep_every_column(spark, tmp_path):
     assert [r.id for r in jobs.apply_ratings_contract(ratings, str(tmp_path / "r")).collect()] == [12]
     kept = {r.id: (r.rating, r.reason) for r in spark.read.parquet(str(tmp_path / "r/quarantine")).collect()}
     assert kept == {"13": (5.0, "no_rating_date"), "99999999999": (1.0, "id_not_int32")}
+
+
+def test_text_after_or_around_the_object_is_refused(spark):
+    """Made-up texts that hold an object and something more, as a broken producer could send them."""
+    one = '{"movieId":1,"userId":2}'
+    refused = [one + "]}", one + "] garbage }", one + ",null]}", one + " , null ] }", one + one, one + "," + one,
+               "[" + one + "]", one + "x}", "{" + one + "}"]
+    kept = [one, " " + one + "\n", '{"movieId":1,"userId":2,"name":"a },null] b"}', '{"movieId":1,"userId":2,"v":{"a":{}}}']
+    rows = [(i, "key", text) for i, text in enumerate(refused + kept)]
+    df = spark.createDataFrame(rows, "msg_offset long, msg_key string, msg_value string")
+    assert {r.msg_offset for r in feed.valid_messages(df).collect()} == set(range(len(refused), len(rows)))
+    assert {(r.msg_offset, r.reason) for r in feed.quarantine_messages(df).collect()} == {
+        (i, "not_object") for i in range(len(refused))}

@@ -49,6 +49,7 @@ CASES = [
     (feed.title_cards, feed.TITLE_CARDS_SQL),
     (feed.title_search, feed.TITLE_SEARCH_SQL),
     (feed.title_search_all, feed.TITLE_SEARCH_ALL_SQL),
+    (feed.search_by_relevance, feed.RELEVANT_TITLES_SQL),
     (jobs.consume_feed, feed.ALL_IN_ONE_DOCUMENTS_SQL),
     (jobs.upsert_movies, feed.MOVIES_TABLE_SQL),
     (jobs.upsert_users, feed.USERS_TABLE_SQL),
