@@ -47,9 +47,9 @@ def doc_all_in_one(feed: DataFrame) -> DataFrame:
     return all_in_one_rows(valid_messages(feed))
 
 
-def all_in_one_rows(valid: DataFrame) -> DataFrame:
-    """All-in-one columns from already parsed, valid messages."""
-    return _rename(valid).select(*ALL_IN_ONE_FIELDS)
+def all_in_one_rows(valid: DataFrame, *more: str) -> DataFrame:
+    """All-in-one columns, and ``more``, from already parsed, valid messages."""
+    return _rename(valid).select(*ALL_IN_ONE_FIELDS, *more)
 
 
 def complete_movie(df: DataFrame) -> DataFrame:

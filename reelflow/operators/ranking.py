@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 20
@@ -68,3 +68,23 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str
     joined = keyed.join(offsets, [blk], "inner")
     return (joined.withColumn(name, F.greatest(F.col(prev), F.max(value_col).over(inside)))
             .drop(blk, prev))
+
+
+def last_known(df: DataFrame, by: Sequence[str], order: str, value: Column, name: str, before: bool = False,
+               block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the ``by`` group up to each row, in ``order``.
+
+    With ``before``, the row's own value doesn't count. Rows are looked at in
+    blocks of ``order``, whose last values are then handed on, so a frequent
+    key's rows spread over many tasks. The keys must not be null; rows of equal
+    ``order`` come in any order.
+    """
+    blk, at, carried = "_lk_block", "_lk_value", "_lk_carried"
+    keyed = df.withColumns({blk: F.floor(F.col(order) / F.lit(block)), at: value})
+    lasts = keyed.groupBy(*by, blk).agg(F.max_by(at, F.when(F.col(at).isNotNull(), F.col(order))).alias(at))
+    earlier = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = lasts.select(*by, blk, F.last(at, ignorenulls=True).over(earlier).alias(carried))
+    inside = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    return (keyed.join(handed_on, [*by, blk])
+            .withColumn(name, F.coalesce(F.last(at, ignorenulls=True).over(inside), F.col(carried)))
+            .drop(blk, at, carried))

@@ -127,10 +127,10 @@ def quarantine_reason() -> Column:
             .otherwise("no_user"))
 
 
-def parse_with_value(feed: DataFrame) -> DataFrame:
-    """``parse_messages`` plus the raw msg_value, for jobs that also quarantine."""
-    parsed = feed.select("msg_offset", "msg_key", "msg_value", _fields(F.col("msg_value")))
-    return _typed(parsed, ("msg_offset", "msg_key", "msg_value"))
+def parse_with_value(feed: DataFrame, *more: str) -> DataFrame:
+    """``parse_messages`` plus the raw msg_value and ``more`` columns of the feed."""
+    kept = ("msg_offset", "msg_key", "msg_value", *more)
+    return _typed(feed.select(*kept, _fields(F.col("msg_value"))), kept)
 
 
 def quarantine_messages(feed: DataFrame) -> DataFrame:
@@ -152,8 +152,8 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "feed_messages"))
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                     ) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     columns: tuple[str, ...] = ("msg_offset", "msg_key", "msg_value")) -> DataFrame:
     """The feed as a stream over Parquet message files (offsets, keys, values).
 
     A batch holds at most ``max_files_per_trigger`` files, or files of about
@@ -168,7 +168,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
-    return reader.parquet(path).select("msg_offset", "msg_key", "msg_value")
+    return reader.parquet(path).select(*columns)
 
 
 #: Type of a message's place in a topic with several partitions.

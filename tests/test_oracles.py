@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same
 from conftest import data_dir
 from reelflow.plans import analytics, feed, files, recommender, site, splits
-from reelflow.streaming import jobs
+from reelflow.streaming import event_time, jobs
 
 CASES = [
     (files.route_records, files.ROUTED_RECORDS_SQL),
@@ -71,6 +71,9 @@ CASES = [
     (analytics.audience_report, analytics.AUDIENCE_SQL),
     (analytics.similar_films, analytics.SIMILAR_FILMS_SQL),
     (jobs.consume_topic, jobs.TOPIC_RATINGS_SQL),
+    (event_time.publish_hourly_ratings, event_time.HOURLY_RATINGS_SQL),
+    (event_time.rating_sessions, event_time.RATING_SESSIONS_SQL),
+    (event_time.document_history, event_time.FILM_HISTORY_SQL),
     (splits.hash_split, splits.HASH_SPLIT_SQL),
     (recommender.baseline_rmse, recommender.BASELINE_RMSE_SQL),
     (splits.kfold, splits.KFOLD_SQL),
