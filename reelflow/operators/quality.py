@@ -3,6 +3,8 @@ value domains and id density."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,20 @@ def id_density(users: DataFrame, movies: DataFrame) -> DataFrame:
                         F.coalesce((F.col("min_id") == 1) & (gaps == 0), F.lit(False))
                         .alias("consecutive"))
     return one(users, "user", "userId").unionByName(one(movies, "item", "movieId"))
+
+
+def differences(entity: str, key: str, file: DataFrame, table: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row for each of ``fields`` in which the records of ``file`` and ``table`` with the same ``key`` differ.
+
+    A record found on one side only gives one row for the field 'id'. Null
+    equals only null. Columns: entity, id, field, file_value, table_value.
+    """
+    side = lambda df, name: df.select(key, F.struct(F.col(key).cast("string").alias("id"), *(
+        F.col(field).cast("string").alias(field) for field in fields)).alias(name))
+    both = side(file, "file").join(side(table, "table"), key, "full")
+    alone = F.col("file").isNull() | F.col("table").isNull()
+    values = F.array(*(F.struct(F.lit(field).alias("field"), F.col(f"file.{field}").alias("file_value"),
+                                F.col(f"table.{field}").alias("table_value")) for field in ("id", *fields)))
+    return (both.select(F.col(key).alias("id"), alone.alias("alone"), F.inline(values))
+            .where(~F.col("file_value").eqNullSafe(F.col("table_value")) & (~F.col("alone") | (F.col("field") == "id")))
+            .select(F.lit(entity).alias("entity"), "id", "field", "file_value", "table_value"))

@@ -27,7 +27,11 @@ from reelflow.operators.splits import hash_split, random_split
 
 @dataclass(frozen=True)
 class AlsParams:
-    """Model parameters; the defaults are the recommender's published settings."""
+    """Model parameters; the defaults are the recommender's published settings.
+
+    With ``interest``, the model learns which films members rated and not how
+    highly: a rated film counts 1 + interest times as much as one not rated.
+    """
 
     rank: int = RANK
     max_iter: int = MAX_ITER
@@ -35,6 +39,7 @@ class AlsParams:
     seed: int = 42
     user_blocks: int = ALS_BLOCKS
     item_blocks: int = ALS_BLOCKS
+    interest: float | None = None
 
 
 def training_rows(documents: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def fit(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param,
               userCol="userId", itemCol="movieId", ratingCol="rating",
               coldStartStrategy="drop", seed=params.seed, nonnegative=False,
-              implicitPrefs=False, numUserBlocks=params.user_blocks, numItemBlocks=params.item_blocks)
+              implicitPrefs=params.interest is not None, alpha=params.interest or 0.0, numUserBlocks=params.user_blocks, numItemBlocks=params.item_blocks)
     return als.fit(train.select("userId", "movieId", "rating"))
 
 

@@ -8,7 +8,10 @@ top-k plus a final merge of at most k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.operators.ranking import running_max_before
@@ -181,3 +184,40 @@ def late_messages_dropped(timed: DataFrame, delay_ms: int = 6 * HOUR_MS) -> Data
     hour = F.try_subtract(F.col("timestamp"), F.pmod("timestamp", F.lit(HOUR_MS)))
     return (timed.join(days, "batch_day").where(hour <= F.col("watermark_ms") - HOUR_MS)
             .select("msg_offset", "batch_day", "timestamp", "watermark_ms"))
+
+
+# 2^14 registers: distinct counts are off by less than 1% in two of three cases.
+SKETCH_BITS = 14
+
+
+def daily_audience(rating_rows: DataFrame) -> DataFrame:
+    """One small summary per UTC day with valid ratings: n_ratings and sketches of its members and films."""
+    day = F.date_from_unix_date(F.floor(F.col("unix_s") / 86400).cast("int"))
+    return valid_ratings(rating_rows).groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("members"),
+        F.hll_sketch_agg("item_id", F.lit(SKETCH_BITS)).alias("films"))
+
+
+def _totals() -> list[Column]:
+    distinct = lambda sketch: F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    return [F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n_ratings"), distinct("members").alias("n_members"),
+            distinct("films").alias("n_films")]
+
+
+def period_audience(summaries: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row: ratings, members and films of the days from ``first_day`` to ``last_day``, from ``daily_audience``."""
+    return summaries.where(F.col("day").between(first_day, last_day)).agg(*_totals())
+
+
+def audience_trend(summaries: DataFrame, lengths: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """For each summarised day and each of ``lengths``: ratings, members and films of the days up to it.
+
+    Each summary is handed to the days that it counts for, so the work grows
+    with the number of days alone. Columns: day, n_days, n_ratings, n_members,
+    n_films.
+    """
+    n_days = F.explode(F.array(*(F.lit(n) for n in sorted(set(lengths))))).alias("n_days")
+    handed = (summaries.select("*", n_days)
+              .withColumn("day", F.explode(F.transform(F.sequence(F.lit(0), F.col("n_days") - 1),
+                                                       lambda later: F.date_add(F.col("day"), later)))))
+    return (handed.join(summaries.select("day"), "day", "left_semi").groupBy("day", "n_days").agg(*_totals()))

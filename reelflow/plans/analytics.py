@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.operators import latest, quality, similar, stats
 from reelflow.plans import inputs
@@ -67,6 +70,23 @@ def audience_report(spark: SparkSession, root: str) -> DataFrame:
     return stats.audience_report(inputs.stored_documents(spark, root, "genre", "gender", "function", "userId", "rating"))
 
 
+def audience_trend(spark: SparkSession, root: str, lengths: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Ratings, active members and rated films of the day, week and month up to each day, from stored daily summaries."""
+    summaries = materialize(stats.daily_audience(inputs.rating_rows(spark, root)), "daily_audience")
+    return stats.audience_trend(summaries, lengths)
+
+
+def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every difference between the files' films and members and those of the site's tables."""
+    listed = lambda films: films.withColumn("genre", F.array_join("genre", "|"))
+    valid = materialize(inputs.valid_feed(spark, root), "reconciled_feed")
+    films = quality.differences("movie", "movieId", listed(inputs.films(spark, root).withColumnRenamed("name", "title")),
+                                listed(latest.movies_table(valid)), ["title", "genre", "release_date", "url"])
+    members = quality.differences("user", "userId", inputs.members(spark, root).withColumnRenamed("number", "zipCode"),
+                                  latest.users_table(valid), ["age", "function", "gender", "zipCode"])
+    return films.union(members)
+
+
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One rating per member and film, the most recent."""
     return latest.latest_ratings(inputs.rating_rows(spark, root))
@@ -217,3 +237,25 @@ scored AS (
 SELECT movieId, CAST(row_number() OVER best AS INTEGER) AS rank, similar_movieId, similarity, n_common
 FROM scored WINDOW best AS (PARTITION BY movieId ORDER BY similarity DESC, similar_movieId)
 QUALIFY row_number() OVER best <= 10"""
+
+
+RECONCILED_TABLES_SQL = with_ctes(GENRES, TITLES, USERS, MESSAGES) + """,
+sides AS (
+  SELECT 'movie' AS entity, movieId AS id, 'file' AS side,
+         [movieId::VARCHAR, name, array_to_string(genre, '|'), release_date, url] AS v FROM movies
+  UNION ALL SELECT 'movie', movieId, 'table',
+         [movieId::VARCHAR, title, array_to_string(genre, '|'), release_date, url] FROM feed_movies
+  UNION ALL SELECT 'user', userId, 'file', [userId::VARCHAR, age::VARCHAR, "function", gender, number] FROM users
+  UNION ALL SELECT 'user', userId, 'table', [userId::VARCHAR, age::VARCHAR, "function", gender, zipCode] FROM feed_users
+),
+fields AS (
+  SELECT 'movie' AS entity, unnest(['id', 'title', 'genre', 'release_date', 'url']) AS field, unnest(range(1, 6)) AS i
+  UNION ALL SELECT 'user', unnest(['id', 'age', 'function', 'gender', 'zipCode']), unnest(range(1, 6))
+),
+pairs AS (
+  SELECT entity, id, any_value(v) FILTER (side = 'file') AS f, any_value(v) FILTER (side = 'table') AS t
+  FROM sides GROUP BY entity, id
+)
+SELECT entity, id, field, f[i] AS file_value, t[i] AS table_value
+FROM pairs JOIN fields USING (entity)
+WHERE f[i] IS DISTINCT FROM t[i] AND (field = 'id' OR (f IS NOT NULL AND t IS NOT NULL))"""

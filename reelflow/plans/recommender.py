@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from statistics import fmean
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.defaults import TRAIN_SHARE
-from reelflow.operators import held_out
+from reelflow.defaults import ALS_REG_PARAM, TRAIN_SHARE
+from reelflow.operators import held_out, refresh
 from reelflow.operators import recommend as rec
 from reelflow.operators.splits import all_but_n, hash_split, kfold, random_split
 from reelflow.plans import feed, inputs
 from reelflow.plans.sql_parts import DOCUMENTS, GENRES, TITLES, USERS, with_ctes
-from reelflow.session import checkpoint_root, materialize, new_run_folder
+from reelflow.session import checkpoint_root, materialize, new_run_folder, run_concurrently
 from reelflow.sources.ratings import usable
 from reelflow.sources.tables import read_if_written
 
@@ -91,14 +93,19 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return saved.join(again, "pos", "inner")
 
 
-def cv_rmse(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """k-fold cross-validated RMSE over file-position folds (k fits, one per fold)."""
+def _folded(spark: SparkSession, root: str, k: int) -> DataFrame:
+    """Usable ratings with their file-position fold, stored."""
     checkpoint_root(spark)
     rows = inputs.rating_rows(spark, root)
-    folded = materialize(kfold(rows, k).where(usable("rating", "user_id", "item_id")).select(
+    return materialize(kfold(rows, k).where(usable("rating", "user_id", "item_id")).select(
         "fold", F.col("user_id").cast("int").alias("userId"),
         F.col("item_id").cast("int").alias("movieId"),
         F.col("rating").cast("float").alias("rating")), "cv_folds")
+
+
+def cv_rmse(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """k-fold cross-validated RMSE over file-position folds (k fits, one per fold)."""
+    folded = _folded(spark, root, k)
     results = []
     for f in range(k):
         train = folded.where(F.col("fold") != f)
@@ -118,12 +125,37 @@ def cv_rmse(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataF
     return out
 
 
-def evaluate_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Share of the films held out by the all-but-ten split on each member's top-k list.
+RANKS, REGULARISATIONS = (10, 20), (0.05, 0.1, 0.2)
 
-    The model's list is compared with the k most-rated films that the member
-    does not know. Members with both known and held-out films count.
+
+def tune_recommender(spark: SparkSession, root: str, k: int = 5, seed: int = 42, model_path: str | None = None
+                     ) -> DataFrame:
+    """Cross-validated error of every setting; the best one is fitted on all ratings and saved.
+
+    The settings of one fold are fitted side by side. One row per setting:
+    rank, regularisation, n_scored, rmse, chosen.
     """
+    folded = _folded(spark, root, k)
+    settings = [rec.AlsParams(rank=rank, reg_param=reg, seed=seed) for rank in RANKS for reg in REGULARISATIONS]
+    errors = {params: [] for params in settings}
+    for fold in range(k):
+        train = folded.where(F.col("fold") != fold)
+        scored = materialize(rec.scored_rows(train, folded.where(F.col("fold") == fold)), "tuning_fold")
+        found = run_concurrently(*(lambda params=params: rec.rmse(rec.predict(rec.fit(train, params), scored)).first()
+                                   for params in settings))
+        for params, error in zip(settings, found):
+            errors[params].append(error)
+    rows = [(p.rank, p.reg_param, sum(e.n_scored for e in found), fmean([e.rmse for e in found if e.n_scored]))
+            for p, found in errors.items()]
+    best = min(rows, key=lambda row: (row[3], row[0], -row[1]))
+    rec.save_model(rec.fit(folded, rec.AlsParams(rank=best[0], reg_param=best[1], seed=seed)),
+                   model_path or new_run_folder(spark, "tune_recommender") + "/model")
+    return spark.createDataFrame([(*row, row == best) for row in rows],
+                                 "rank int, regularisation double, n_scored bigint, rmse double, chosen boolean")
+
+
+def _known_and_held_out(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Base rows of the all-but-ten split, the films each member knows, and those held out from members who know one."""
     roles = materialize(all_but_n(inputs.rating_rows(spark, root)).where(usable("rating", "user_id", "item_id")).select(
         "role", F.col("user_id").cast("int").alias("userId"), F.col("item_id").cast("int").alias("movieId"),
         F.col("rating").cast("float").alias("rating")), "held_out_roles")
@@ -132,6 +164,49 @@ def evaluate_recommendations(spark: SparkSession, root: str, k: int = 10) -> Dat
     held = materialize(roles.where("role = 'test'").select("userId", "movieId").distinct()
                        .join(known, ["userId", "movieId"], "left_anti")
                        .join(known.select("userId").distinct(), "userId", "left_semi"), "held_out_films")
+    return base, known, held
+
+
+# How much more a rated film counts than one not rated.
+INTEREST = 40.0
+
+
+def recommend_by_interest(spark: SparkSession, root: str, k: int = 10, interest: float = INTEREST,
+                          model_path: str | None = None) -> DataFrame:
+    """k new films for each member by which films members chose to rate; the held-out ones are marked."""
+    _, known, held = _known_and_held_out(spark, root)
+    known = materialize(known, "known_films")
+    model = rec.fit(known.withColumn("rating", F.lit(1.0)), rec.AlsParams(interest=interest))
+    rec.save_model(model, model_path or new_run_folder(spark, "recommend_by_interest") + "/model")
+    listed = rec.recommend_unseen(model, known, known, k)
+    return (listed.join(held.withColumn("held", F.lit(True)), ["userId", "movieId"], "left")
+            .select("userId", "rank", "movieId", "score", F.col("held").isNotNull().alias("held_out")))
+
+
+def refresh_recommendations(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """k unrated films for every member who rated in the feed, from new member vectors.
+
+    The film vectors of the fitted model stay; the model with the new member
+    vectors is saved and serves newcomers like anyone else.
+    """
+    train, _, _ = _hashed(spark, root)
+    model = rec.fit(train)
+    ratings = feed.merge_feed_into_ratings(spark, root)
+    active = ratings.where("source = 'feed'").select("userId").distinct()
+    ratings = ratings.join(active, "userId", "left_semi").select("userId", "movieId", "rating")
+    vectors = materialize(refresh.member_vectors(ratings, model.itemFactors, ALS_REG_PARAM), "member_vectors")
+    refreshed = refresh.with_new_members(model, vectors, new_run_folder(spark, "refresh_recommendations") + "/model")
+    return (rec.recommend_unseen(refreshed, vectors, ratings, k).join(vectors.select("userId", "n_ratings"), "userId")
+            .select("userId", "rank", "movieId", "score", "n_ratings"))
+
+
+def evaluate_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Share of the films held out by the all-but-ten split on each member's top-k list.
+
+    The model's list is compared with the k most-rated films that the member
+    does not know. Members with both known and held-out films count.
+    """
+    base, known, held = _known_and_held_out(spark, root)
     popular = held_out.popular_hits(held, known, held_out.popularity(base), k)
     if held.isEmpty():
         return held_out.hit_rates(held, held, popular, k)

@@ -70,6 +70,7 @@ CASES = [
     (analytics.late_messages_dropped, analytics.DROPPED_MESSAGES_SQL),
     (analytics.audience_report, analytics.AUDIENCE_SQL),
     (analytics.similar_films, analytics.SIMILAR_FILMS_SQL),
+    (analytics.reconcile_tables, analytics.RECONCILED_TABLES_SQL),
     (jobs.consume_topic, jobs.TOPIC_RATINGS_SQL),
     (event_time.publish_hourly_ratings, event_time.HOURLY_RATINGS_SQL),
     (event_time.rating_sessions, event_time.RATING_SESSIONS_SQL),
