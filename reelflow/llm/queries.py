@@ -13,6 +13,7 @@ from reelflow.llm import contamination, quality
 from reelflow.llm.language_model import score_texts
 from reelflow.llm.near_duplicates import duplicate_classes
 from reelflow.llm.nearest import nearest_by_product, quantised
+from reelflow.llm.ranked_search import rank_documents
 from reelflow.llm.pieces import encode_documents
 from reelflow.llm.secrets import secret_spans
 from reelflow.llm.sharding import assign_shards
@@ -89,3 +90,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = score_texts(read_table(spark, root, "documents", "doc_id", "text"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best."""
+    return rank_documents(read_table(spark, root, "documents", "doc_id", "text"),
+                          read_table(spark, root, "benchmark", "item_id", "text"))
