@@ -13,8 +13,9 @@ from reelflow.llm import contamination, quality
 from reelflow.llm.language_model import score_texts
 from reelflow.llm.near_duplicates import duplicate_classes
 from reelflow.llm.nearest import nearest_by_product, quantised
-from reelflow.llm.ranked_search import rank_documents
+from reelflow.llm.page_text import Trees, extract_texts, learn_trees
 from reelflow.llm.pieces import encode_documents
+from reelflow.llm.ranked_search import rank_documents
 from reelflow.llm.secrets import secret_spans
 from reelflow.llm.sharding import assign_shards
 from reelflow.llm.toxicity import TOXIC_FROM, score_toxicity
@@ -96,3 +97,9 @@ def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark text best."""
     return rank_documents(read_table(spark, root, "documents", "doc_id", "text"),
                           read_table(spark, root, "benchmark", "item_id", "text"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = extract_texts(read_table(spark, root, "pages", "page_id", "url", "html"), Trees(learn_trees(spark)))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
