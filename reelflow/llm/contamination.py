@@ -1,12 +1,14 @@
 """Benchmark phrases found in a corpus through a positional inverted index.
 
-The index stores, for every corpus word that the test items use, a posting
-(document, position). A phrase is searched from its rarest terms: the posting
-lists of the few rarest words of a window are shifted by the words' places in
-the item, and alignments on which two of them agree are checked against the
-lists of the other words. So many words are taken that two remain in every
-window with enough words at their places. All steps are equi-joins and grouped
-counts; the corpus text is read once.
+A phrase is searched from its rarest terms: any three consecutive words are
+rarer than each of them. The places of the items' three-word seeds in the corpus
+are shifted by the seeds' places in the item, which gives the alignments worth
+looking at. The words of the documents on them are then indexed with their
+positions and compared with the item's at every place. All steps are equi-joins
+and grouped counts.
+
+No near match is lost: if at most two of ten words differ, one of the parts of
+three, three and four words is whole.
 
 Defined results for odd input: a null or wordless text has no words and no
 hits; repeated document rows are separate documents; repeated item rows count
@@ -26,104 +28,72 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PHRASE_WORDS = 10
 NEAR_WORDS = 8
-#: Term id of the mark that follows a document's last word.
+#: Consecutive words of an item that are looked up in the corpus; shorter items have all of theirs looked up.
+SEED_WORDS = 3
+#: Stands after a document's last word, in place of a seed.
 END_MARK = 0
 
 
-def lower_ascii(word: Column) -> Column:
-    """``word`` with A-Z in lower case and every other character kept."""
-    lowered = F.lower(word)
-    return (F.when(lowered == word, word)
-            .when(F.octet_length(word) == F.char_length(word), lowered)
-            .otherwise(F.translate(word, UPPER, LOWER)))
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character kept."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def raw_words(text: Column) -> Column:
-    """The words of ``text`` in order, case kept; none for a null text."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
+def words_of(text: Column) -> Column:
+    """The words of ``text`` in order, A-Z in lower case; none for a null text."""
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def index_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number the terms of ``items`` (item_id, text).
+def seeds_of(words: Column, n: int = SEED_WORDS) -> Column:
+    """A hash of the ``n`` words from each place on; fewer at the end."""
+    places = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(n))))
 
-    Returns the stored tables ``terms`` (term, term_id) and ``item_terms``
-    (item_key, item_id, n_item, p, term_id), p being the place in the item.
-    """
-    words = (items.select(F.monotonically_increasing_id().alias("item_key"),
-                          F.col("item_id").cast("string").alias("item_id"),
-                          raw_words(F.col("text")).alias("words"))
-             .select("item_key", "item_id", F.size("words").alias("n_item"),
-                     F.posexplode("words").alias("p", "word"))
-             .withColumn("term", lower_ascii(F.col("word"))).drop("word"))
-    words = materialize(words, "contamination_items")
-    marks = items.sparkSession.createDataFrame([("", END_MARK)], "term string, term_id long")
-    terms = (words.select("term").distinct()
-             .withColumn("term_id", F.monotonically_increasing_id() + 1).union(marks))
-    terms = materialize(terms.coalesce(1), "contamination_terms")
-    return terms, materialize(words.join(terms, "term").drop("term"), "contamination_item_terms")
-
-
-def build_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """The stored postings (doc_key, doc_id, pos, term_id) of ``terms`` in ``documents``.
-
-    Every document also has one posting of the end mark, whose position is
-    the document's number of words.
-    """
-    words = F.array_append(raw_words(F.col("text")), F.lit(""))
-    postings = (documents.select(F.monotonically_increasing_id().alias("doc_key"), "doc_id",
-                                 words.alias("words"))
-                .select("doc_key", "doc_id", F.posexplode("words").alias("pos", "word"))
-                .withColumn("term", lower_ascii(F.col("word")))
-                .join(terms, "term").select("doc_key", "doc_id", "pos", "term_id"))
-    return materialize(postings, "contamination_index")
-
-
-def rarest_places(postings: DataFrame, item_terms: DataFrame, phrase_words: int,
-                  near_words: int) -> DataFrame:
-    """Per window of each item its rarest terms: (item_key, places, need, p, term_id).
-
-    Windows that share their rarest places share one entry. ``need`` of the
-    terms have to agree. A window of fewer than ``phrase_words`` words has its
-    two rarest terms, and none if the corpus lacks one of its terms.
+
+def item_seeds(items: DataFrame) -> DataFrame:
+    """The seeds of ``items`` (item_key, words): item_key, p (place in the item), n (words in the seed), seed."""
+    n = F.least(F.size("words"), F.lit(SEED_WORDS))
+    seeds = F.when(n == SEED_WORDS, seeds_of(F.col("words")))
+    for fewer in range(1, SEED_WORDS):
+        seeds = seeds.when(n == fewer, seeds_of(F.col("words"), fewer))
+    return (items.select("item_key", F.size("words").alias("n_item"), n.alias("n"), F.posexplode(seeds).alias("p", "seed"))
+            .where("p + n <= n_item").drop("n_item"))
+
+
+def find_seeds(documents: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Where ``documents`` (doc_key, doc_id, text) have the ``seeds``: doc_key, doc_id, pos, n, seed.
+
+    Every document also has one row with the end mark, at the position after
+    its last word.
     """
-    whole = F.size("window") == phrase_words
-    counts = (postings.where(F.col("term_id") != END_MARK)
-              .groupBy("term_id").agg(F.count("*").alias("frequency")))
-    near = (Window.partitionBy("item_key").orderBy("p")
-            .rowsBetween(Window.currentRow, phrase_words - 1))
-    window = F.collect_list(F.struct("frequency", "p", "term_id")).over(near)
-    return (item_terms.join(counts, "term_id", "left")
-            .withColumn("frequency", F.coalesce("frequency", F.lit(0)))
-            .withColumn("window", window)
-            .where(F.size("window") == F.least(F.lit(phrase_words), F.col("n_item")))
-            .withColumn("rarest", F.slice(F.array_sort("window"), F.lit(1),
-                                          F.when(whole, phrase_words - near_words + 2).otherwise(2)))
-            .where(whole | (F.col("rarest")[0]["frequency"] > 0))
-            .select("item_key", F.col("rarest.p").alias("places"), "rarest").distinct()
-            .select("item_key", "places", F.least(F.size("places"), F.lit(2)).alias("need"), F.inline("rarest"))
-            .drop("frequency"))
-
-
-def aligned_matches(postings: DataFrame, item_terms: DataFrame,
-                    phrase_words: int = PHRASE_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
+    spark = documents.sparkSession
+    marks = spark.createDataFrame([(SEED_WORDS, END_MARK)], "n int, seed bigint")
+    wanted = materialize(seeds.select("n", "seed").distinct().union(marks), "contamination_seeds")
+    texts = documents.select("doc_key", "doc_id", words_of(F.col("text")).alias("words"))
+    lengths = sorted(row.n for row in wanted.select("n").distinct().collect())
+    found = None
+    for n in lengths:
+        own = F.array_append(seeds_of(F.col("words"), n), F.lit(END_MARK).cast("long")) if n == SEED_WORDS else seeds_of(F.col("words"), n)
+        hits = (texts.select("doc_key", "doc_id", F.posexplode(own).alias("pos", "seed"))
+                .join(wanted.where(F.col("n") == n).drop("n"), "seed").select("doc_key", "doc_id", "pos", F.lit(n).alias("n"), "seed"))
+        found = hits if found is None else found.union(hits)
+    return materialize(found, "contamination_hits")
+
+
+def aligned_matches(documents: DataFrame, items: DataFrame, seeds: DataFrame, hits: DataFrame) -> DataFrame:
     """Item words found at their places: (doc_key, item_key, item_id, n_item, shift, p).
 
-    ``shift`` is the document position minus the place in the item. Only
-    alignments on which two of the rarest terms of a window agree are looked at.
+    ``shift`` is the document position minus the place in the item. Only the
+    documents with a seed have their words indexed.
     """
-    places = materialize(rarest_places(postings, item_terms, phrase_words, near_words).coalesce(1),
-                         "contamination_places")
-    alignments = (postings.join(places, "term_id")
-                  .groupBy("doc_key", "item_key", (F.col("pos") - F.col("p")).alias("shift"), "places")
-                  .agg(F.count("*").alias("found"), F.first("need").alias("need"))
-                  .where("found >= need").select("doc_key", "item_key", "shift").distinct())
-    alignments = materialize(alignments, "contamination_alignments")
-    within = postings.join(
-        materialize(alignments.select("doc_key").distinct(), "contamination_candidates"),
-        "doc_key", "left_semi")
-    expected = (alignments.join(item_terms, "item_key")
-                .withColumn("pos", (F.col("shift") + F.col("p")).cast("int")))
-    return (expected.join(within.drop("doc_id"), ["doc_key", "pos", "term_id"])
+    alignments = materialize(hits.join(seeds, ["n", "seed"])
+                             .select("doc_key", "item_key", (F.col("pos") - F.col("p")).alias("shift")).distinct(),
+                             "contamination_alignments")
+    postings = (documents.join(alignments.select("doc_key").distinct(), "doc_key", "left_semi")
+                .select("doc_key", F.posexplode(words_of(F.col("text"))).alias("pos", "term")))
+    item_terms = items.select("item_key", "item_id", F.size("words").alias("n_item"), F.posexplode("words").alias("p", "term"))
+    expected = alignments.join(item_terms, "item_key").withColumn("pos", F.col("shift") + F.col("p"))
+    return (expected.join(postings, ["doc_key", "pos", "term"])
             .select("doc_key", "item_key", "item_id", "n_item", "shift", "p"))
 
 
@@ -138,9 +108,13 @@ def find_contamination(documents: DataFrame, items: DataFrame,
     item_ids (sorted texts) and near_ids: items of which the document only has
     a window with at least ``near_words`` words at their places.
     """
-    terms, item_terms = index_items(items)
-    postings = build_index(documents, terms)
-    matches = aligned_matches(postings, item_terms, phrase_words, near_words)
+    documents = materialize(documents.select(F.monotonically_increasing_id().alias("doc_key"), "doc_id", "text"),
+                            "contamination_documents")
+    items = materialize(items.select(F.monotonically_increasing_id().alias("item_key"), F.col("item_id").cast("string").alias("item_id"),
+                                     words_of(F.col("text")).alias("words")), "contamination_items")
+    seeds = item_seeds(items)
+    hits = find_seeds(documents, seeds)
+    matches = aligned_matches(documents, items, seeds, hits)
     alignment = Window.partitionBy("doc_key", "item_key", "shift")
     ahead = alignment.orderBy("p").rangeBetween(Window.currentRow, phrase_words - 1)
     runs = (matches
@@ -158,7 +132,7 @@ def find_contamination(documents: DataFrame, items: DataFrame,
                   F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
                   F.array_distinct(F.flatten(F.collect_set("near"))).alias("near_ids")))
     none = F.array().cast("array<string>")
-    return (postings.where(F.col("term_id") == END_MARK)
+    return (hits.where(F.col("seed") == END_MARK)
             .select("doc_key", "doc_id", F.col("pos").cast("long").alias("n_words"))
             .join(found, "doc_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from reelflow.llm.contamination import find_contamination
@@ -63,3 +64,29 @@ def test_near_matches_without_the_rarest_words(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, "in May Zoltan and Ximena went to the old mill")], "item_id long, text string")
     assert {r.doc_id: (r.n_hit, r.near_ids) for r in find_contamination(docs, items).collect()} == {1: (0, ["1"]), 2: (0, [])}
+
+
+def test_near_matches_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choices("abcdefg", k=rng.choice((7, 8, 9, 10, 14))))) for i in range(25)]
+    docs = [(i, None) for i in range(3)]
+    for i in range(3, 90):
+        copied = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(4)):
+            copied[rng.randrange(len(copied))] = rng.choice("xyz")
+        docs.append((i, " ".join(rng.choices("abcdefgh", k=rng.randrange(6)) + copied + rng.choices("abcdefgh", k=rng.randrange(6)))))
+    exact = plain(docs, items)
+    near = {}
+    for doc_id, text in docs:
+        own, near[doc_id] = words(text), set()
+        for item_id, item in items:
+            item = words(item)
+            for shift in range(-len(item), len(own)):
+                same = [0 <= shift + p < len(own) and own[shift + p] == word for p, word in enumerate(item)]
+                if any(sum(same[p:p + 10]) >= 8 for p in range(len(item))):
+                    near[doc_id].add(str(item_id))
+    rows = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in rows} == exact
+    assert {r.doc_id: r.near_ids for r in rows} == {k: sorted(v - set(exact[k][2])) for k, v in near.items()}
+    assert sum(bool(r.near_ids) for r in rows) > 10
