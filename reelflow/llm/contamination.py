@@ -7,8 +7,9 @@ looking at. The words of the documents on them are then indexed with their
 positions and compared with the item's at every place. All steps are equi-joins
 and grouped counts.
 
-No near match is lost: if at most two of ten words differ, one of the parts of
-three, three and four words is whole.
+No near match is lost: if two of ten words differ, the other eight form at most
+three runs, which hold two seeds or more. An alignment with fewer is dropped,
+so words that follow each other by chance cost no comparison.
 
 Defined results for odd input: a null or wordless text has no words and no
 hits; repeated document rows are separate documents; repeated item rows count
@@ -51,13 +52,13 @@ def seeds_of(words: Column, n: int = SEED_WORDS) -> Column:
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """The seeds of ``items`` (item_key, words): item_key, p (place in the item), n (words in the seed), seed."""
+    """The seeds of ``items`` (item_key, words): item_key, n_seeds, p (place in the item), n (words in the seed), seed."""
     n = F.least(F.size("words"), F.lit(SEED_WORDS))
     seeds = F.when(n == SEED_WORDS, seeds_of(F.col("words")))
     for fewer in range(1, SEED_WORDS):
         seeds = seeds.when(n == fewer, seeds_of(F.col("words"), fewer))
-    return (items.select("item_key", F.size("words").alias("n_item"), n.alias("n"), F.posexplode(seeds).alias("p", "seed"))
-            .where("p + n <= n_item").drop("n_item"))
+    return (items.select("item_key", (F.size("words") - n + 1).alias("n_seeds"), n.alias("n"), F.posexplode(seeds).alias("p", "seed"))
+            .where("p < n_seeds"))
 
 
 def find_seeds(documents: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -80,14 +81,19 @@ def find_seeds(documents: DataFrame, seeds: DataFrame) -> DataFrame:
     return materialize(found, "contamination_hits")
 
 
-def aligned_matches(documents: DataFrame, items: DataFrame, seeds: DataFrame, hits: DataFrame) -> DataFrame:
+def aligned_matches(documents: DataFrame, items: DataFrame, seeds: DataFrame, hits: DataFrame,
+                    phrase_words: int, near_words: int) -> DataFrame:
     """Item words found at their places: (doc_key, item_key, item_id, n_item, shift, p).
 
-    ``shift`` is the document position minus the place in the item. Only the
-    documents with a seed have their words indexed.
+    ``shift`` is the document position minus the place in the item. Only
+    documents on which enough seeds of an item align have their words indexed.
     """
+    beside = SEED_WORDS - 1
+    least = max(1, near_words - beside * (phrase_words - near_words + 1))
     alignments = materialize(hits.join(seeds, ["n", "seed"])
-                             .select("doc_key", "item_key", (F.col("pos") - F.col("p")).alias("shift")).distinct(),
+                             .groupBy("doc_key", "item_key", (F.col("pos") - F.col("p")).alias("shift"))
+                             .agg(F.count(F.lit(1)).alias("found"), F.first("n_seeds").alias("n_seeds"))
+                             .where(F.col("found") >= F.least(F.lit(least), F.col("n_seeds"))).drop("found", "n_seeds"),
                              "contamination_alignments")
     postings = (documents.join(alignments.select("doc_key").distinct(), "doc_key", "left_semi")
                 .select("doc_key", F.posexplode(words_of(F.col("text"))).alias("pos", "term")))
@@ -114,7 +120,7 @@ def find_contamination(documents: DataFrame, items: DataFrame,
                                      words_of(F.col("text")).alias("words")), "contamination_items")
     seeds = item_seeds(items)
     hits = find_seeds(documents, seeds)
-    matches = aligned_matches(documents, items, seeds, hits)
+    matches = aligned_matches(documents, items, seeds, hits, phrase_words, near_words)
     alignment = Window.partitionBy("doc_key", "item_key", "shift")
     ahead = alignment.orderBy("p").rangeBetween(Window.currentRow, phrase_words - 1)
     runs = (matches
