@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, root), works on all documents that the stage
 before it kept, and returns a DataFrame. ``run`` writes every stage's result
 as Parquet to the shared work folder and reads it back for the next one.
+
+Documents are told apart by a number given to every row, so missing and
+repeated ids are no trouble: a decision on one row never touches another.
 """
 
 from __future__ import annotations
@@ -25,19 +28,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return score_quality(docs, labels).where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
 
 
-def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id.
+ROW = "corpus_row"
+
 
-    Rows without an id stay; repeated rows of one id stay or go together.
-    """
-    dropped = duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of each row, stored, so that it stays the same however often it is read."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus_rows")
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    rows = with_rows(docs)
+    dropped = duplicate_classes(rows, key=ROW).where(F.col(ROW) != F.col("class_id")).select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a benchmark phrase."""
-    found = find_contamination(docs, read_table(spark, root, "benchmark", "item_id", "text"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_rows(docs)
+    found = find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, root, "benchmark", "item_id", "text"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
