@@ -38,6 +38,8 @@ LEAST_SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 4
 #: Texts are joined by classes of size; each class reaches to this many times its smallest size.
 SIZE_STEP = 1.05
+#: Bits of a set's sketch, which bounds how many shingles two sets don't share.
+SKETCH_BITS = 1024
 #: Keeps rounding from excluding a pair that is just similar enough.
 MARGIN = 1e-6
 
@@ -157,18 +159,35 @@ def texts_apart(groups: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(mixed_groups, "band", "left_semi").select("node").distinct()
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of ``elements`` falls on each: 16 numbers of 64 bits.
+
+    Each element that only one of two sets has changes one bit, so the sketches
+    of two sets differ in no more bits than the sets do in elements.
+    """
+    odd = np.bincount((elements.view(np.uint64) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def near_enough(first: str, second: str, least: float) -> Column:
+    """Whether the sketches of two entries allow for a similarity of ``least``: no pair that has it is lost."""
+    bits = F.aggregate(F.zip_with(f"{first}.sketch", f"{second}.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                       F.lit(0), lambda total, n: total + n)
+    return bits <= (F.col(f"{first}.size") + F.col(f"{second}.size")) * ((1 - least) / (1 + least)) + MARGIN
+
+
 def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     """The shingles by which similar ``texts`` (node, text) find each other.
 
     Sorted from rare to frequent, two similar sets share a shingle among the
-    first of each: (node, size, shingle, reach), ``reach`` being the
+    first of each: (node, size, shingle, reach, sketch), ``reach`` being the
     largest set that can be similar if this is the first common shingle.
     Shingles of only one text come first and lead to no other.
     """
     sets = F.pandas_udf(lambda texts: texts.map(lambda x: shingles(x).view(np.int64)), "array<long>")
-    own = materialize(texts.select("node", sets("text").alias("shingles"))
-                      .select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")),
-                      "duplicate_shingles")
+    sketches = F.pandas_udf(lambda sets: sets.map(sketch), "array<long>")
+    stored = materialize(texts.select("node", sets("text").alias("shingles")), "duplicate_shingles")
+    own = stored.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = own.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     ordered = (own.join(shared, "shingle").groupBy("node", "size")
                .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
@@ -179,7 +198,8 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
             .select("node", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("length"))).alias("place", "first"))
             .select("node", "size", "first.shingle",
                     F.floor(left * ((1 + least) / least) - F.col("size") + MARGIN).alias("reach"))
-            .where(F.col("reach") >= F.col("size") * least - MARGIN))
+            .where(F.col("reach") >= F.col("size") * least - MARGIN)
+            .join(stored.select("node", sketches("shingles").alias("sketch")), "node"))
 
 
 def missed_pairs(entries: DataFrame, classes: DataFrame, least: float, few: bool) -> DataFrame:
@@ -196,15 +216,16 @@ def missed_pairs(entries: DataFrame, classes: DataFrame, least: float, few: bool
     smallest = F.greatest(F.lit(1.0), F.col("size") * least - MARGIN)
     largest = F.least(F.col("reach"), F.col("size") / least + MARGIN)
     seeking = (entries.join(usual, "shingle").where("root <> usual")
-               .select("shingle", F.struct("node", "root", "size", "reach").alias("own"),
+               .select("shingle", F.struct("node", "root", "size", "reach", "sketch").alias("own"),
                        F.explode(F.sequence(step(smallest) - 1, step(largest))).alias("step")))
-    others = entries.select("shingle", F.struct("node", "root", "size", "reach").alias("other"), step(F.col("size")).alias("step"))
+    others = entries.select("shingle", F.struct("node", "root", "size", "reach", "sketch").alias("other"), step(F.col("size")).alias("step"))
     if few:
         picked = [F.min_by("other", F.xxhash64("other.node", F.lit(seed))) for seed in range(3)]
         others = (others.groupBy("shingle", "step").agg(F.array(*picked).alias("others"))
                   .select("shingle", "step", F.explode("others").alias("other")))
     return (seeking.join(others, ["shingle", "step"])
             .where("own.root <> other.root AND own.size <= other.reach AND other.size <= own.reach")
+            .where(near_enough("own", "other", least))
             .select(F.greatest("own.node", "other.node").alias("a"), F.least("own.node", "other.node").alias("b")).distinct())
 
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from reelflow.llm.components import connected_components
-from reelflow.llm.near_duplicates import dart_signature, duplicate_classes, shingles
+from reelflow.llm.near_duplicates import dart_signature, duplicate_classes, shingles, sketch
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -63,3 +63,11 @@ def test_links_inside_a_large_group_of_unlike_texts(spark):
     docs = [(i, " ".join(text)) for i, text in enumerate(docs)]
     rows = duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in rows} == {i: min(i, 601) for i, _ in docs}
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        a, b = (np.unique(rng.integers(0, 3000, rng.integers(0, 400))).astype(np.uint64) for _ in range(2))
+        apart = sum(bin(int(x) & (2**64 - 1)).count("1") for x in sketch(a) ^ sketch(b))
+        assert apart <= len(np.setxor1d(a, b)) and (apart - len(np.setxor1d(a, b))) % 2 == 0
