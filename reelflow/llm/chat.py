@@ -51,11 +51,18 @@ def flatten_parts(parts: Column) -> Column:
     """The parts as one escaped text, with a placeholder for each attachment.
 
     Placeholders are numbered by the place of their part: ``<|image:2|>``.
+    Neighbouring texts are joined before they are escaped, so that no control
+    string can be put together from them.
     """
-    visit = lambda part, i: F.when(part["kind"].isin(*TOKENS_PER_UNIT),
-                                   F.concat(F.lit("<|"), part["kind"], F.lit(":"), i.cast("string"), F.lit("|>"))
-                                   ).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
-    return F.coalesce(F.array_join(F.transform(parts, visit), "", ""), F.lit(""))
+    numbered = F.transform(parts, lambda part, i: F.struct(
+        F.when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["kind"], F.lit(":"), i.cast("string"), F.lit("|>")))
+        .alias("placeholder"), F.coalesce(part["text"], F.lit("")).alias("text")))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    visit = lambda seen, part: F.when(
+        part["placeholder"].isNull(), F.struct(seen["done"].alias("done"), F.concat(seen["open"], part["text"]).alias("open"))
+    ).otherwise(F.struct(F.concat(seen["done"], escape(seen["open"]), part["placeholder"]).alias("done"), F.lit("").alias("open")))
+    flat = F.aggregate(numbered, start, visit, lambda seen: F.concat(seen["done"], escape(seen["open"])))
+    return F.coalesce(flat, F.lit(""))
 
 
 def attachments(parts: Column) -> Column:

@@ -167,8 +167,8 @@ def score_texts(documents: DataFrame, training: Column, known_words: int = KNOWN
                 [batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
                 names=["row", "n_tokens", "n_common", "common_score", "gain", "rare"])
 
-    numbered_rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("kept"),
-                                     F.col("text").cast("binary").alias("text"))
+    numbered_rows = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("kept"),
+                                                 F.col("text").cast("binary").alias("text")), "language_model_rows")
     found = materialize(numbered_rows.select("row", "text").mapInArrow(
         scored, "row long, n_tokens long, n_common long, common_score double, gain double, rare array<binary>"),
         "language_model_scores")

@@ -65,3 +65,9 @@ def test_no_training_text_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id long, text string")
     assert [r.n_known for r in lm.score_texts(df, F.lit(False)).collect()] == [0, 0]
     assert lm.score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_shuffled_documents_keep_their_scores(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 50).cast("int")).alias("text"))
+    rows = lm.score_texts(docs.repartition("doc_id"), F.lit(True)).select("doc_id", "n_tokens").collect()
+    assert sorted(tuple(r) for r in rows) == [(i, i % 50 + 1) for i in range(3000)]
