@@ -6,9 +6,10 @@ through one boundary, the pieces up to it are final and leave the window.
 Vocabularies whose pieces hold spaces only at their start converge before
 every space and line end, so the pieces of a word are found once and remembered.
 
-The vocabulary comes from a SentencePiece model file. Merge-ranked models have
-no probabilities; their pieces are weighted by Zipf's law on the rank, so ids
-can differ from the merge order's while decoding gives back the exact text.
+The vocabulary comes from a SentencePiece model file, and the ids are those of
+that model. Models with probabilities take the likeliest path. Merge-ranked
+models have none: there a piece may follow another only if merging the text of
+both gives back these two, which leaves exactly one piece for every end.
 
 Defined results for odd input: a null text stays null; an empty text has no
 ids; characters without a piece, and the mark that stands for a space, become
@@ -17,11 +18,11 @@ bytes. Every text decodes to itself.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from ahocorasick import Automaton
@@ -32,7 +33,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE_MARK = "▁"
 #: Characters read before the search looks for a common boundary.
 LOOK_AFTER = 64
-#: Words whose pieces a task remembers.
+#: Words whose pieces, and pairs of pieces whose merges, a task remembers.
 MOST_REMEMBERED = 300_000
 #: Documents that leave a task together.
 ROWS_TOGETHER = 256
@@ -57,6 +58,7 @@ class PieceCoder:
         self.byte_ids = [0] * 256
         #: Finds all pieces of a text by their ends, the longest first; each has (length, score, id).
         self.pieces = Automaton()
+        scores: dict[str, tuple[float, int]] = {}
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i).replace(SPACE_MARK, " ")
             if model.is_byte(i):
@@ -66,14 +68,40 @@ class PieceCoder:
                 self.bytes_of.append(b"")
             else:
                 self.bytes_of.append(piece.encode())
-                score = model.get_score(i)  # a log-probability, or a whole number: minus the merge rank
-                score = score if -1000 < score and math.modf(score)[0] else -math.log(10 + i)
+                scores[piece] = model.get_score(i), i
+        #: Scores by piece if they are merge ranks, which are whole numbers, and not log-probabilities.
+        self.ranks = {p: s for p, (s, _) in scores.items()} if all(s.is_integer() for s, _ in scores.values()) else None
+        self.follows: dict[tuple[int, int], bool] = {}
+        for piece, (score, i) in scores.items():
+            if self.ranks is None or self._merged(piece) == [piece]:
                 self.pieces.add_word(piece, (len(piece), score, i))
         self.pieces.make_automaton()
         self.longest = max(map(len, self.pieces), default=1)
         self.by_word = not any(" " in piece.lstrip(" ") or "\n" in piece for piece in self.pieces)
         self.remembered: dict[str, array] = {}
 
+    def _merged(self, text: str) -> list[str]:
+        """The pieces of a short ``text`` after all merges, the best-ranked and leftmost first."""
+        parts = list(text)
+        while True:
+            ranked = [(-self.ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.ranks]
+            if not ranked:
+                return parts
+            _, at = min(ranked)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def _may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` as it is after the piece ``before``; bytes merge with nothing."""
+        if before < 0:
+            return True
+        known = self.follows.get((before, piece))
+        if known is None:
+            if len(self.follows) >= MOST_REMEMBERED:
+                self.follows.clear()
+            pair = [self.bytes_of[before].decode(), self.bytes_of[piece].decode()]
+            known = self.follows[before, piece] = self._merged("".join(pair)) == pair
+        return known
+
     def stream(self, parts: Iterable[str]) -> Iterator[int]:
         """Ids of a text that arrives in parts, given out as soon as they are final."""
         window, best, back = "", [0.0], [BYTE]
@@ -98,8 +126,9 @@ class PieceCoder:
                 best.append(top)
                 back.append(BYTE)
                 end += 1
-            score = best[end - piece[0]] + piece[1]
-            if score > top:
+            start = end - piece[0]
+            score = best[start] + piece[1]
+            if score > top if self.ranks is None else self._may_follow(back[start][2], piece[2]):
                 top = best[end] = score
                 back[end] = piece
         for _ in range(end, len(window)):

@@ -1,13 +1,15 @@
-"""Piece coding: exact round trips, and the stream against a plain search."""
+"""Piece coding: exact round trips, and ids against those of the library."""
 
 from __future__ import annotations
 
-import math
 import random
+import struct
 
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from reelflow.llm.pieces import BYTE_SCORE, PieceCoder, encode_documents, vocabulary_file
+from reelflow.llm.pieces import PieceCoder, encode_documents, vocabulary_file
 
 TEXTS = ["Hello  world", "", " ", "\n\n a\n", "x" * 3000, "▁ and ▁▁", "日本語 😀 é́", "The end. ", "tab\tand\r\n", "a" * 15 + " " * 40 + "b"]
 
@@ -17,21 +19,24 @@ def coder():
     return PieceCoder(vocabulary_file())
 
 
-def plain_score(coder, text):
-    best = [0.0] + [-math.inf] * len(text)
-    for end in range(1, len(text) + 1):
-        best[end] = best[end - 1] + BYTE_SCORE
-        for start in range(max(0, end - coder.longest), end):
-            if text[start:end] in coder.pieces:
-                best[end] = max(best[end], best[start] + coder.pieces.get(text[start:end])[1])
-    return best[-1]
+def field(number, value):
+    """One field of a model file: text or bytes, a float or a whole number."""
+    if isinstance(value, float):
+        return bytes([number << 3 | 5]) + struct.pack("<f", value)
+    if isinstance(value, int):
+        return bytes([number << 3, value])
+    value = value.encode() if isinstance(value, str) else value
+    return bytes([number << 3 | 2, len(value)]) + value
 
 
-def score_of(coder, ids, text):
-    scores = {piece: score for _, score, piece in coder.pieces.values()}
-    bytes_in = [i for i in ids if i in coder.byte_ids]
-    multi = sum(len(c.encode()) - 1 for c in text if c not in coder.pieces)
-    return sum(scores[i] for i in ids if i not in coder.byte_ids) + BYTE_SCORE * (len(bytes_in) - multi)
+def write_likely_pieces(path):
+    """A model with made-up log-probabilities for its pieces."""
+    rng = random.Random(5)
+    pieces = [("<unk>", 0.0, 2), *((p, rng.uniform(-8, -1), 1) for p in (
+        "▁", "a", "b", "c", "ab", "abc", "bc", "ca", "▁a", "▁ab", "cab", "▁ca", "bb", "aab", "cc"))]
+    written = b"".join(field(1, field(1, p) + field(2, score) + field(3, kind)) for p, score, kind in pieces)
+    path.write_bytes(written + field(2, field(3, 1)) + field(3, field(1, "identity")))
+    return str(path)
 
 
 @pytest.mark.parametrize("text", TEXTS)
@@ -40,13 +45,24 @@ def test_round_trip(coder, text):
     assert coder.decode(list(coder.stream([" ", *text]))) == text
 
 
-def test_stream_finds_the_best_path(coder):
+def test_ids_are_those_of_the_merge_ranked_model(coder, sf001):
+    model = SentencePieceProcessor(model_file=vocabulary_file())
+    texts = [t for t in pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist() if t]
     rng = random.Random(2)
-    for n in (5, 100, 700):
-        text = " " + "".join(rng.choices("thequickandero ns", k=n))
-        streamed = list(coder.stream(text))
-        assert streamed == list(coder.encode(text[1:]))
-        assert math.isclose(score_of(coder, streamed, text), plain_score(coder, text), rel_tol=1e-9)
+    texts += ["".join(rng.choices("thequickandero ns", k=n)) for n in (5, 100, 700)]
+    texts += ["aaaaaaaaaaaaaaaaaaaa", "======-----====", "x    y", "日本語 😀 é"]
+    for text, ids in zip(texts, model.encode(texts, num_threads=1), strict=True):
+        assert list(coder.encode(text)) == ids
+    assert [list(coder.stream([" ", *t])) for t in texts[-7:]] == model.encode(texts[-7:], num_threads=1)
+
+
+def test_ids_are_the_likeliest_of_a_model_with_probabilities(tmp_path):
+    file = write_likely_pieces(tmp_path / "likely.model")
+    model, own = SentencePieceProcessor(model_file=file), PieceCoder(file)
+    rng = random.Random(4)
+    for n in (1, 9, 400):
+        text = " ".join("".join(rng.choices("abc", k=rng.randrange(1, 30))) for _ in range(n))
+        assert list(own.encode(text)) == list(own.stream([" ", text])) == model.encode(text)
 
 
 def test_columns_on_odd_rows(spark):
