@@ -1,11 +1,12 @@
-"""N-grams in a compact trie with Elias-Fano levels.
-
-Level k holds the k-grams in order. An entry is the number ``parent * base +
-id``, which rises over the whole level, so one Elias-Fano sequence stores both
-the ids and the pointers from a context to its successors: the low byte of
-each number as it is, the rest as one bit per entry and one per step. Beside
-every entry stand one byte for its log-probability and one for its backoff.
-All arrays are views of one buffer, which may be a memory-mapped file.
+"""Counts of n-grams in a compact trie with Elias-Fano levels.
+
+An n-gram comes as one 64-bit number: its context above, its last word in the
+low ``WORD_BITS``. The first level holds the contexts, the second their
+successors. A successor is the number ``context's place << WORD_BITS | word``,
+which rises over the whole level, so one Elias-Fano sequence stores the words
+and the pointers from every context to its successors. Beside each successor
+stands one byte for its count. All arrays are views of one buffer, which may be
+a memory-mapped file.
 """
 
 from __future__ import annotations
@@ -14,107 +15,77 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LOW_BITS = 8
-#: Steps per unit of log10 in the one-byte values, which reach from -8.5 to 0.
-STEPS = 30
+WORD_BITS = 24
+#: The counts that one byte can stand for: exact while small, then in steps of a tenth.
+COUNTS = np.unique(np.concatenate([[0], np.rint(1.1 ** np.arange(272))]))[:256]
 
 
-def quantise(values: np.ndarray) -> np.ndarray:
-    """log10 values from -8.5 to 0 in one byte each."""
-    return np.clip(np.rint(-values * STEPS), 0, 255).astype(np.uint8)
+def quantise(counts: np.ndarray) -> np.ndarray:
+    """The place in ``COUNTS`` of the largest value up to each of ``counts``."""
+    return (np.searchsorted(COUNTS, counts, "right") - 1).astype(np.uint8)
 
 
 @dataclass
 class Level:
-    """One Elias-Fano sequence with two bytes of values for each entry."""
+    """Rising numbers: the low bits as they are, the rest as one bit per number and one per step."""
 
+    low_bits: int
     low: np.ndarray
     high: np.ndarray
-    values: np.ndarray
 
     @classmethod
-    def build(cls, numbers: np.ndarray, logs: np.ndarray, backoffs: np.ndarray, universe: int) -> "Level":
-        steps = (universe >> LOW_BITS) + 1
+    def build(cls, numbers: np.ndarray, universe: int) -> "Level":
+        low_bits = max(0, (universe // max(1, len(numbers))).bit_length() - 1)
+        steps = (universe >> low_bits) + 1
         bits = np.zeros(len(numbers) + steps, np.uint8)
-        bits[(numbers >> LOW_BITS) + np.arange(len(numbers))] = 1
-        return cls((numbers & ((1 << LOW_BITS) - 1)).astype(np.uint8), np.packbits(bits),
-                   np.stack([quantise(logs), quantise(backoffs)]))
+        bits[(numbers >> low_bits) + np.arange(len(numbers))] = 1
+        size = np.min_scalar_type((1 << low_bits) - 1)
+        return cls(low_bits, (numbers & ((1 << low_bits) - 1)).astype(size), np.packbits(bits))
 
     def __post_init__(self):
-        bits = np.unpackbits(self.high)
-        zeros = np.flatnonzero(bits == 0)
-        #: Entries before each step of the high part.
-        self.starts = np.concatenate([[0], zeros - np.arange(len(zeros))])
+        zeros = np.flatnonzero(np.unpackbits(self.high) == 0)
+        #: Numbers before each step of the high part.
+        self.starts = np.concatenate([[0], zeros - np.arange(len(zeros))]).astype(np.int32)
 
     def find(self, numbers: np.ndarray) -> np.ndarray:
         """Place of each of ``numbers``, -1 where the level lacks it."""
-        step, low = numbers >> LOW_BITS, numbers & ((1 << LOW_BITS) - 1)
+        places = np.full(len(numbers), -1)
+        step, low = numbers >> self.low_bits, (numbers & ((1 << self.low_bits) - 1)).astype(self.low.dtype)
         left, right = self.starts[step], self.starts[step + 1]
-        end = right
-        while (open_ := left < right).any():
+        asked = np.flatnonzero(left < right)
+        left, right, low = left[asked], right[asked], low[asked]
+        while len(asked):
             middle = (left + right) >> 1
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            left, right = np.where(less, middle + 1, left), np.where(open_ & ~less, middle, right)
-        there = left < end
-        if len(self.low):
-            there &= self.low[np.minimum(left, len(self.low) - 1)] == low
-        return np.where(there, left, -1)
-
-    def logs(self, places: np.ndarray) -> np.ndarray:
-        return self.values[0][places] / -STEPS
-
-    def backoffs(self, places: np.ndarray) -> np.ndarray:
-        return self.values[1][places] / -STEPS
+            there = self.low[middle]
+            places[asked[there == low]] = middle[there == low]
+            left, right = np.where(there < low, middle + 1, left), np.where(there > low, middle, right)
+            rest = (there != low) & (left < right)
+            asked, left, right, low = asked[rest], left[rest], right[rest], low[rest]
+        return places
 
 
 class SuccessorTrie:
-    """Log-probabilities of n-grams over ids below ``base``.
-
-    ``grams[k]`` holds the (k+1)-grams as sorted numbers in base ``base`` with
-    their log10 probabilities and backoffs. Every context must itself be there.
-    """
-
-    def __init__(self, base: int, grams: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        self.base, self.levels = base, []
-        parents = np.zeros(1, np.int64)
-        for numbers, logs, backoffs in grams:
-            entries = np.searchsorted(parents, numbers // base) * base + numbers % base
-            self.levels.append(Level.build(entries, logs, backoffs, len(parents) * base))
-            parents = numbers
-
-    def __reduce__(self):
-        sizes = [(len(x.low), len(x.high)) for x in self.levels]
-        return SuccessorTrie.from_buffer, (self.base, sizes, b"".join(
-            part.tobytes() for x in self.levels for part in (x.low, x.high, x.values)))
-
-    @classmethod
-    def from_buffer(cls, base: int, sizes: list[tuple[int, int]], buffer) -> "SuccessorTrie":
-        """The trie whose levels lie one after the other in ``buffer``."""
-        trie, at = cls(base, []), 0
-        for low, high in sizes:
-            part = np.frombuffer(buffer, np.uint8, 3 * low + high, at)
-            trie.levels.append(Level(part[:low], part[low:low + high], part[low + high:].reshape(2, low)))
-            at += len(part)
-        return trie
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of the last id of each of ``grams`` (rows of ids) after the others.
-
-        An n-gram that the trie lacks is scored by its shorter form and the
-        backoff of its context.
-        """
-        order = grams.shape[1]
-        place, context = np.zeros(len(grams), np.int64), None
-        for level, ids in zip(self.levels, grams.T, strict=False):
-            context, place = place, np.where(place >= 0, level.find(np.maximum(place, 0) * self.base + ids), -1)
-        found = place >= 0
-        if order == 1:
-            return np.where(found, self.levels[0].logs(place), -np.inf)
-        scores = np.empty(len(grams))
-        scores[found] = self.levels[order - 1].logs(place[found])
-        missing = ~found
-        if missing.any():
-            scores[missing] = self.score(grams[missing, 1:])
-            known = missing & (context >= 0)
-            scores[known] += self.levels[order - 2].backoffs(context[known])
-        return scores
+    """Counts of the n-grams ``grams`` (distinct, rising, from ``first`` and below ``first + universe``)."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, first: int = 0, universe: int = 1 << 64):
+        self.first = first
+        contexts, words = self._split(grams)
+        new = np.diff(contexts, prepend=-1) != 0
+        own = contexts[new]
+        self.contexts = Level.build(own, universe >> WORD_BITS)
+        self.successors = Level.build((np.cumsum(new) - 1) << WORD_BITS | words, max(1, len(own)) << WORD_BITS)
+        self.counts = quantise(counts)
+
+    def _split(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        grams = grams - np.uint64(self.first)
+        return (grams >> np.uint64(WORD_BITS)).astype(np.int64), (grams & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The byte that stands for the count of each of ``grams``, 0 for one that the trie lacks."""
+        contexts, words = self._split(grams)
+        found = np.zeros(len(grams), np.uint8)
+        place = self.contexts.find(contexts)
+        known = np.flatnonzero(place >= 0)
+        place = self.successors.find(place[known] << WORD_BITS | words[known])
+        found[known[place >= 0]] = self.counts[place[place >= 0]]
+        return found

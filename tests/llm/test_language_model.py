@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import pickle
 import random
 from collections import Counter
 
@@ -11,59 +10,69 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelflow.llm import language_model as lm
-from reelflow.llm.successor_trie import STEPS, SuccessorTrie
+from reelflow.llm.successor_trie import COUNTS, WORD_BITS, SuccessorTrie, quantise
 
 
-def test_trie_finds_its_grams_and_backs_off():
+def test_trie_finds_its_grams_and_no_others():
     rng = np.random.default_rng(3)
-    grams = np.unique(rng.integers(0, 50**3, 4000))
-    levels = [(np.arange(50), np.linspace(-3, -1, 50), np.linspace(-1, 0, 50))]
-    for numbers in (np.unique(grams // 50), grams):
-        levels.append((numbers, rng.uniform(-4, 0, len(numbers)), rng.uniform(-1, 0, len(numbers))))
-    trie = pickle.loads(pickle.dumps(SuccessorTrie(50, levels)))
-    table = [dict(zip(n.tolist(), zip(a, b))) for n, a, b in levels]
-
-    def plain(gram):
-        number = sum(x * 50**i for i, x in enumerate(reversed(gram)))
-        if number in table[len(gram) - 1]:
-            return table[len(gram) - 1][number][0]
-        return table[len(gram) - 2].get(number // 50, (0, 0))[1] + plain(gram[1:])
-
-    asked = np.concatenate([np.stack([grams // 2500, grams // 50 % 50, grams % 50], 1)[:300], rng.integers(0, 50, (300, 3))])
-    assert np.allclose(trie.score(asked), [plain(tuple(g)) for g in asked.tolist()], atol=1.6 / STEPS)
-
-
-def test_base_scores_and_probabilities(spark):
-    rng = random.Random(6)
-    docs = [(i, " ".join(rng.choice(["a b c", "The\tdog", "É é", f"w{rng.randrange(60)}"]) for _ in range(30))) for i in range(150)]
-    docs += [(1000, None), (1001, ""), (1002, "unseen Unseen"), (1003, "a b c " * 50000)]
-    df = spark.createDataFrame(docs, "doc_id long, text string")
-    rows = {r.doc_id: r for r in lm.score_texts(df, F.col("doc_id") % 5 != 0, 20, 8).collect()}
+    contexts = rng.integers(0, 2**38, 3000, dtype=np.uint64) + np.uint64(2**39)
+    grams = np.unique(rng.choice(contexts, 20000) << np.uint64(WORD_BITS) | rng.integers(0, 2**WORD_BITS, 20000, dtype=np.uint64))
+    counts = rng.geometric(0.05, len(grams))
+    trie = SuccessorTrie(grams, counts, 2**63, 2**63)
+    found = COUNTS[trie.find(grams)]
+    assert (found <= counts).all() and (found >= counts / 1.1 - 1).all() and (found == counts)[counts < 14].all()
+    others = np.setdiff1d(np.concatenate([grams + np.uint64(1), rng.integers(2**63, 2**64, 999, dtype=np.uint64)]), grams)
+    assert not trie.find(others).any()
+    assert not SuccessorTrie(grams[:0], counts[:0]).find(grams).any()
+
+
+def plain_scores(docs, learned):
+    """(tokens, known tokens, all training tokens, base score, score) of each text by the formulas alone."""
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    own = {i: [*(text or "").translate(lower).split(), ""] for i, text in docs}
-    counts = Counter(w for i, words in own.items() if i % 5 for w in words)
+    own = [[*(text or "").translate(lower).split(), ""] for _, text in docs]
+    trained = [words for (i, _), words in zip(docs, own) if learned(i)]
+    counts = Counter(w for words in trained for w in words)
+    pairs = Counter(p for words in trained for p in zip(["", *words], words))
+    triples = Counter(t for words in trained for t in zip(["", *words], words, words[1:]))
+    for stored in (pairs, triples):
+        stored.update({k: int(COUNTS[quantise(n)]) - n for k, n in stored.items()})
     n, kinds = sum(counts.values()), len(counts)
-    for i, words in own.items():
-        base = sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (kinds + 1))) for w in words)
-        assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
-        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
-        assert rows[i].score < 0
-    held_out = [rows[i] for i, _ in docs if i % 5 == 0 and i < 1000]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 100
-
-
-def test_class_probabilities_sum_to_one():
-    rng = np.random.default_rng(2)
-    grams, counts = np.unique(rng.integers(0, 216, 90), return_counts=True)
-    trie = lm.smoothed_trie(grams, counts, np.full(6, 1 / 6))
-    for context in ((1, 2), (5, 0)):
-        asked = np.array([[*context, last] for last in range(6)])
-        assert abs((10 ** trie.score(asked)).sum() - 1) < 0.06
+    for words in own:
+        base = score = 0.0
+        for i, word in enumerate(words):
+            single = (counts[word] + 0.1) / (n + 0.1 * (kinds + 1))
+            before = words[i - 1] if i else ""
+            chance = (pairs[before, word] + lm.PAIR_WEIGHT * single) / (counts[before] + lm.PAIR_WEIGHT)
+            if i:
+                context = (words[i - 2] if i > 1 else "", before)
+                chance = (triples[(*context, word)] + lm.TRIPLE_WEIGHT * chance) / (pairs[context] + lm.TRIPLE_WEIGHT)
+            base, score = base + math.log10(single), score + math.log10(chance)
+        yield len(words), sum(w in counts for w in words), n, base, score
+
+
+def test_scores_equal_the_formulas(spark):
+    rng = random.Random(6)
+    docs = [(i, " ".join(rng.choice(["a b", "The\tdog", "É é", *[f"w{rng.randrange(900)}"] * 40]) for _ in range(12))) for i in range(90)]
+    docs += [(1000, None), (1001, ""), (1002, "unseen Unseen"), (1002, "w1 w2 w3")]
+    df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, score string").repartition(3, "doc_id")
+    expected = sorted((i, *rest) for (i, _), rest in zip(docs, plain_scores(docs, lambda i: i % 5 != 0)))
+    for sizes in ((), (100, 200)):  # one chunk a task, and many chunks in many parts
+        rows = lm.score_texts(df, F.col("doc_id") % 5 != 0, *sizes).select(
+            "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").collect()
+        assert np.allclose(sorted(map(tuple, rows)), expected, rtol=1e-9)
+
+
+def test_order_of_rare_words_counts(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    docs = [(i, text) for i in range(1, 5)] + [(10, text), (20, " ".join(reversed(text.split()))), (30, text + " a b c" * 50000)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm.score_texts(df, F.col("doc_id") < 10).collect()}
+    assert score[10] > score[20] + 100 and score[30] < score[20]
 
 
 def test_no_training_text_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id long, text string")
-    assert [r.n_known for r in lm.score_texts(df, F.lit(False)).collect()] == [0, 0]
+    assert [(r.n_known, r.score) for r in lm.score_texts(df, F.lit(False)).collect()] == [(0, 0), (0, 0)]
     assert lm.score_texts(df.limit(0), F.lit(True)).count() == 0
 
 
