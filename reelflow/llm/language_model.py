@@ -39,7 +39,7 @@ from reelflow.llm.successor_trie import COUNTS, WORD_BITS, SuccessorTrie
 from reelflow.session import materialize
 
 #: Tokens that a task gathers into one chunk, and list entries that one part should hold.
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 2_000_000
 PART_ENTRIES = 3_000_000
 #: Documents read at a time.
 ROWS_TOGETHER = 64
@@ -104,19 +104,27 @@ def distinct(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
     return values[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
+class Places(dict):
+    """Words numbered in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class Gathered:
     """Texts on their way into a chunk."""
 
     def __init__(self):
-        self.places: dict[bytes, int] = {}
+        self.places = Places()
         self.rows, self.tokens, self.n_tokens = [], [], 0
 
     def add(self, kept: pa.RecordBatch, texts: pa.Array) -> None:
         self.rows.append(kept)
-        places = self.places
+        place = self.places.__getitem__
         for text in texts:
             words = tokens(text.as_py())
-            self.tokens.append(np.fromiter((places.setdefault(w, len(places)) for w in words), np.uint32, len(words)))
+            self.tokens.append(np.fromiter(map(place, words), np.uint32, len(words)))
             self.n_tokens += len(words)
 
     def chunk(self, number: int, training: bool) -> pa.RecordBatch:
@@ -221,19 +229,27 @@ def answered(part_bits: int):
     return answers
 
 
-def token_logs(words: np.ndarray, counts: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray,
-               n_training: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+def spread(answers: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each of ``grams`` its count, where ``answers`` stand for those of the distinct ones in order."""
+    order = np.argsort(grams)
+    in_order = grams[order]
+    place = np.cumsum(in_order[1:] != in_order[:-1])
+    counts = np.empty(len(grams))
+    counts[order] = COUNTS[answers[np.concatenate([[0], place])]]
+    return counts
+
+
+def token_logs(words: np.ndarray, counts: np.ndarray, answers: np.ndarray, n_training: int,
+               kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """log10 probability of each of ``words`` alone, and after the words before it.
 
-    ``counts`` are those of ``words``; ``gram_counts`` those of the distinct ``grams``.
+    ``counts`` are those of ``words``; ``answers`` stand for the counts of their distinct n-grams.
     """
     single = (counts + ADDED) / (n_training + ADDED * (kinds + 1))
     pairs, inner, triples = chunk_grams(words)
-    pair_counts = gram_counts[np.searchsorted(grams, pairs)]
-    ends = np.flatnonzero(words == END_HASH)
-    before = np.concatenate([counts[ends[:1]], counts[:-1]])
+    pair_counts, triple_counts = np.split(spread(answers, np.concatenate([pairs, triples])), [len(pairs)])
+    before = np.concatenate([counts[-1:], counts[:-1]])  # the last of the words is an end
     after = (pair_counts + PAIR_WEIGHT * single) / (np.maximum(before, pair_counts) + PAIR_WEIGHT)
-    triple_counts = gram_counts[np.searchsorted(grams, triples)]
     after[inner] = ((triple_counts + TRIPLE_WEIGHT * after[inner])
                     / (np.maximum(pair_counts[inner - 1], triple_counts) + TRIPLE_WEIGHT))
     return np.log10(single), np.log10(after)
@@ -250,9 +266,7 @@ def scored(n_training: int, kinds: int):
             counts = np.empty(len(hashes), np.int64)
             counts[np.argsort(hashes)] = np.concatenate([a for a, _ in answers])
             words, counts = hashes[places], counts[places]
-            pairs, _, triples = chunk_grams(words)
-            grams, _ = distinct(np.concatenate([pairs, triples]))
-            base, score = token_logs(words, counts, grams, COUNTS[np.concatenate([b for _, b in answers])], n_training, kinds)
+            base, score = token_logs(words, counts, np.concatenate([b for _, b in answers]), n_training, kinds)
             sizes = unpacked(chunk["sizes"], np.int64)
             starts = np.cumsum(sizes) - sizes
             kept = pa.ipc.open_stream(chunk["kept"]).read_all().combine_chunks().column("kept").combine_chunks()
