@@ -39,7 +39,7 @@ from reelflow.llm.successor_trie import COUNTS, WORD_BITS, SuccessorTrie
 from reelflow.session import materialize
 
 #: Tokens that a task gathers into one chunk, and list entries that one part should hold.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 PART_ENTRIES = 3_000_000
 #: Documents read at a time.
 ROWS_TOGETHER = 64
@@ -79,9 +79,12 @@ def mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
 
 
 def gram(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """An n-gram as one number: a hash of its context and of one byte of its word, then more of the word."""
+    """An n-gram as one number: a hash of its context and of one byte of its word, then two more of the word.
+
+    The last byte is always zero, so it takes no room in the packed lists.
+    """
     low = np.uint64((1 << WORD_BITS) - 1)
-    return mixed(context, word >> np.uint64(56)) & ~low | word & low
+    return mixed(context, word >> np.uint64(56)) & ~low | word & low & ~np.uint64(0xFF)
 
 
 def chunk_grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,23 +211,26 @@ def added_up(lists: list[dict], name: str) -> tuple[np.ndarray, np.ndarray]:
     return distinct(values[counts > 0], counts[counts > 0].astype(np.int64))
 
 
+def part_answers(part: int, part_bits: int, lists: list[dict]) -> Iterator[pa.RecordBatch]:
+    """For each chunk's list of one part, the counts over the whole corpus."""
+    words, word_counts = added_up(lists, "word")
+    trie = SuccessorTrie(*added_up(lists, "gram"), part << (64 - part_bits), 1 << (64 - part_bits))
+    kinds = len(words)
+    words, word_counts = np.append(words, np.uint64(2**64 - 1)), np.append(word_counts, 0)
+    for x in lists:
+        asked = unpacked(x["words"], np.uint64)
+        place = np.searchsorted(words, asked)
+        counts = np.where(words[place] == asked, word_counts[place], 0)
+        yield batch_of([(x["chunk"], part, kinds, packed(counts), trie.find(unpacked(x["grams"], np.uint64)).tobytes())], ANSWERS)
+        kinds = 0
+
+
 def answered(part_bits: int):
-    """Answers to the lists of each part (rows in order of part): the counts over the whole corpus."""
+    """Answers to the lists of every part; the rows come in order of part."""
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in groupby(rows_of(batches), itemgetter("part")):
-            lists = list(rows)
-            words, word_counts = added_up(lists, "word")
-            trie = SuccessorTrie(*added_up(lists, "gram"), part << (64 - part_bits), 1 << (64 - part_bits))
-            kinds = len(words)
-            words, word_counts = np.append(words, np.uint64(2**64 - 1)), np.append(word_counts, 0)
-            for x in lists:
-                asked = unpacked(x["words"], np.uint64)
-                place = np.searchsorted(words, asked)
-                counts = np.where(words[place] == asked, word_counts[place], 0)
-                yield batch_of([(x["chunk"], part, kinds, packed(counts), trie.find(unpacked(x["grams"], np.uint64)).tobytes())],
-                               ANSWERS)
-                kinds = 0
+            yield from part_answers(part, part_bits, list(rows))
 
     return answers
 
@@ -255,25 +261,29 @@ def token_logs(words: np.ndarray, counts: np.ndarray, answers: np.ndarray, n_tra
     return np.log10(single), np.log10(after)
 
 
+def chunk_scores(rows: Iterator[dict], n_training: int, kinds: int) -> pa.RecordBatch:
+    """Scores of the texts of one chunk, whose row comes before its answers in order of part."""
+    chunk = next(rows)
+    answers = [(unpacked(x["word_counts"], np.int64), np.frombuffer(x["gram_counts"], np.uint8)) for x in rows]
+    hashes, places = unpacked(chunk["words"], np.uint64), unpacked(chunk["tokens"], np.uint32)
+    counts = np.empty(len(hashes), np.int64)
+    counts[np.argsort(hashes)] = np.concatenate([a for a, _ in answers])
+    counts = counts[places]
+    base, score = token_logs(hashes[places], counts, np.concatenate([b for _, b in answers]), n_training, kinds)
+    sizes = unpacked(chunk["sizes"], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    kept = pa.ipc.open_stream(chunk["kept"]).read_all().combine_chunks().column("kept").combine_chunks()
+    columns = (sizes, *(np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), base, score)))
+    return pa.RecordBatch.from_arrays([kept, *map(pa.array, columns)],
+                                      names=["kept", "n_tokens", "n_known", "base_score", "score"])
+
+
 def scored(n_training: int, kinds: int):
-    """Scores of the texts of each chunk, whose row comes before its answers in order of part."""
+    """Scores of the texts of all chunks; the rows come in order of chunk and part."""
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter("chunk")):
-            chunk = next(rows)
-            answers = [(unpacked(x["word_counts"], np.int64), np.frombuffer(x["gram_counts"], np.uint8)) for x in rows]
-            hashes, places = unpacked(chunk["words"], np.uint64), unpacked(chunk["tokens"], np.uint32)
-            counts = np.empty(len(hashes), np.int64)
-            counts[np.argsort(hashes)] = np.concatenate([a for a, _ in answers])
-            words, counts = hashes[places], counts[places]
-            base, score = token_logs(words, counts, np.concatenate([b for _, b in answers]), n_training, kinds)
-            sizes = unpacked(chunk["sizes"], np.int64)
-            starts = np.cumsum(sizes) - sizes
-            kept = pa.ipc.open_stream(chunk["kept"]).read_all().combine_chunks().column("kept").combine_chunks()
-            columns = (sizes, np.add.reduceat((counts > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
-                       np.add.reduceat(score, starts))
-            yield pa.RecordBatch.from_arrays([kept, *map(pa.array, columns)],
-                                             names=["kept", "n_tokens", "n_known", "base_score", "score"])
+            yield chunk_scores(rows, n_training, kinds)
 
     return scores
 
