@@ -29,6 +29,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +63,13 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """``values`` with their first bytes together, then their second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """``values`` compressed, with their first bytes together, then their second ones and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     """The values of type ``kind`` that ``packed`` was given."""
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -221,7 +222,7 @@ def part_answers(part: int, part_bits: int, lists: list[dict]) -> Iterator[pa.Re
         asked = unpacked(x["words"], np.uint64)
         place = np.searchsorted(words, asked)
         counts = np.where(words[place] == asked, word_counts[place], 0)
-        yield batch_of([(x["chunk"], part, kinds, packed(counts), trie.find(unpacked(x["grams"], np.uint64)).tobytes())], ANSWERS)
+        yield batch_of([(x["chunk"], part, kinds, packed(counts), packed(trie.find(unpacked(x["grams"], np.uint64))))], ANSWERS)
         kinds = 0
 
 
@@ -264,7 +265,7 @@ def token_logs(words: np.ndarray, counts: np.ndarray, answers: np.ndarray, n_tra
 def chunk_scores(rows: Iterator[dict], n_training: int, kinds: int) -> pa.RecordBatch:
     """Scores of the texts of one chunk, whose row comes before its answers in order of part."""
     chunk = next(rows)
-    answers = [(unpacked(x["word_counts"], np.int64), np.frombuffer(x["gram_counts"], np.uint8)) for x in rows]
+    answers = [(unpacked(x["word_counts"], np.int64), unpacked(x["gram_counts"], np.uint8)) for x in rows]
     hashes, places = unpacked(chunk["words"], np.uint64), unpacked(chunk["tokens"], np.uint32)
     counts = np.empty(len(hashes), np.int64)
     counts[np.argsort(hashes)] = np.concatenate([a for a, _ in answers])
