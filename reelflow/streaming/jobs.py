@@ -16,7 +16,7 @@ from reelflow.operators.documents import MOVIE_DOC, RATING_DOC, USER_DOC, all_in
 from reelflow.operators.latest import latest_by
 from reelflow.functions.time import MAX_TEXT_MS, MIN_TEXT_MS
 from reelflow.plans.sql_parts import MESSAGES, with_ctes
-from reelflow.session import new_run_folder
+from reelflow.session import materialize, new_run_folder
 from reelflow.sources.feed import TOPIC_POSITION, is_valid, parse_messages, read_topic_stream
 from reelflow.sources.tables import read_if_written, table_path
 from reelflow.streaming import ingest
@@ -149,27 +149,21 @@ def stream_top_movies(spark: SparkSession, root: str, n: int = TOP_N,
 
 
 def _show_batch(batch: DataFrame, batch_id: int, log_path: str, rows: int) -> None:
-    batch = batch.select("msg_offset", "msg_key", "msg_value").persist()
-    try:
-        docs = all_in_one_rows(parse_messages(batch).where(is_valid()))
-        docs = docs.withColumn("id", F.concat_ws("", F.col("movieId").cast("string"),
-                                                 F.col("userId").cast("string"))).persist()
-        views = {"movies": docs.select(*MOVIE_DOC).where((F.col("release_date") != "") &
-                                                         (F.col("url") != "")),
-                 "users": docs.select(*USER_DOC),
-                 "ratings": docs.select(*RATING_DOC)}
-        counts = []
-        for name, view in views.items():
-            print(f"-- batch {batch_id}: {name}")
-            view.show(rows, truncate=False)
-            counts.append(view.agg(F.count(F.lit(1)).alias("n_rows"))
-                          .select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                  F.lit(name).alias("table_name"), "n_rows"))
-        log = counts[0].unionByName(counts[1]).unionByName(counts[2])
-        log.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        docs.unpersist()
-    finally:
-        batch.unpersist()
+    valid = parse_messages(batch.select("msg_offset", "msg_key", "msg_value")).where(is_valid())
+    docs = materialize(all_in_one_rows(valid).withColumn(
+        "id", F.concat_ws("", F.col("movieId").cast("string"), F.col("userId").cast("string"))), "shown_batches")
+    views = {"movies": docs.select(*MOVIE_DOC).where((F.col("release_date") != "") & (F.col("url") != "")),
+             "users": docs.select(*USER_DOC),
+             "ratings": docs.select(*RATING_DOC)}
+    counts = []
+    for name, view in views.items():
+        print(f"-- batch {batch_id}: {name}")
+        view.show(rows, truncate=False)
+        counts.append(view.agg(F.count(F.lit(1)).alias("n_rows"))
+                      .select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                              F.lit(name).alias("table_name"), "n_rows"))
+    log = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    log.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
 
 def debug_console_sink(spark: SparkSession, root: str, rows: int = 20,
