@@ -118,8 +118,9 @@ class PieceCoder:
         """Find the best path to every end in ``window`` that has none yet."""
         end = done = len(best) - 1
         top = best[end]
+        settled = -1  # the last character of the one piece that merges allow there
         for last, piece in self.pieces.iter(window, max(0, done + 1 - self.longest)):
-            if last < done:
+            if last < done or last == settled:
                 continue
             while end <= last:
                 top += BYTE_SCORE
@@ -131,6 +132,8 @@ class PieceCoder:
             if score > top if self.ranks is None else self._may_follow(back[start][2], piece[2]):
                 top = best[end] = score
                 back[end] = piece
+                if self.ranks is not None:
+                    settled = last
         for _ in range(end, len(window)):
             best.append(best[-1] + BYTE_SCORE)
             back.append(BYTE)
