@@ -87,7 +87,8 @@ def serve_pages(requests: DataFrame, movies: DataFrame, width: int = CARD_WIDTH,
     expansion goes in two steps - the page's rank range is cut into chunks
     of at most ``chunk`` ranks, the chunks are spread over the tasks, then
     each chunk expands - so a request for a huge page neither builds one
-    huge array nor lands on one task.
+    huge array nor lands on one task. The sizes that Spark expects don't count
+    the expanded ranks, so they are merged with the catalog and never broadcast.
     """
     page = F.greatest(F.coalesce(F.col("page"), F.lit(1)), F.lit(1)).cast("bigint")
     size = F.coalesce(F.col("size"), F.lit(DEFAULT_PAGE_SIZE)).cast("bigint")
@@ -106,7 +107,7 @@ def serve_pages(requests: DataFrame, movies: DataFrame, width: int = CARD_WIDTH,
     first = F.col("_lo") + F.col("_c") * F.lit(chunk)
     last = F.least(F.col("_hi"), first + F.lit(chunk - 1))
     ranks = chunks.withColumn("rank", F.explode(F.sequence(first, last)))
-    answered = ranks.join(ranked_catalog(movies), "rank", "inner")
+    answered = ranks.hint("merge").join(ranked_catalog(movies), "rank", "inner")
     return answered.select(
         "request_id", F.col("page").cast("int").alias("page"), F.col("size").cast("int").alias("size"),
         "n_films", page_count(F.col("n_films"), F.col("size")).alias("n_pages"),

@@ -43,6 +43,16 @@ def test_pages_clamp_and_end(spark):
     assert one["n_pages"] == 3 and one["n_films"] == 7 and one["page"] == 3
 
 
+def test_ranks_on_requested_pages_are_not_broadcast(spark):
+    reqs = _requests(spark, [(i, "/", 1, 50, None, None, None) for i in range(40)])
+    answered = catalog.serve_pages(reqs, _movies(spark, 50))
+    assert answered.count() == 2000
+    answered.collect()
+    plan = answered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    merged = [line for line in plan.splitlines() if "Join [rank" in line]
+    assert merged and all("SortMergeJoin" in line for line in merged)
+
+
 def test_catalog_page_and_all_pages(spark):
     movies = _movies(spark, 65)
     assert [r["movieId"] for r in catalog.catalog_page(movies, 3, 30).orderBy("rank").collect()] \
