@@ -18,6 +18,9 @@ from reelflow.functions.text import decimal_int, tokens, trim_ws
 from reelflow.operators.ranking import number_rows
 from reelflow.session import materialize
 
+# Films of one token that are joined in one slice, and request ids whose equal requests are kept in one row.
+SLICE_FILMS, REQUEST_BLOCK = 4096, 1 << 16
+
 
 def title_index(movies: DataFrame) -> DataFrame:
     """(token, movieId, n_title_tokens): one row per distinct token of a title."""
@@ -50,25 +53,31 @@ def title_search(requests: DataFrame, movies: DataFrame) -> DataFrame:
 def title_search_all(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """Every catalog film whose title holds all distinct tokens of a '/movie/' request.
 
-    Candidates come from the request's rarest token only (any match must
-    hold it), then each candidate's token list is checked for the others.
+    Requests with the same tokens are answered together. Candidates come from
+    their rarest token only (any match must hold it) and are checked for the
+    others where they are joined, slice by slice of a frequent token's films,
+    so neither candidates nor answers are shuffled.
     Columns: request_id, movieId, n_title_tokens.
     """
-    index = title_index(movies)
+    titles = movies.select("movieId", tokens(F.col("title")).alias("toks")).select(
+        "movieId", F.size("toks").cast("int").alias("n_title_tokens"), F.array_distinct("toks").alias("ft"))
+    index = titles.select("*", F.explode("ft").alias("token"))
     freq = index.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     reqs = (requests.where(F.col("route") == "/movie/")
-            .select("request_id", F.array_distinct(tokens(F.col("title"))).alias("rt"))
-            .where(F.size("rt") > 0))
-    req_tokens = reqs.select("request_id", F.explode("rt").alias("token"))
-    rarest = (req_tokens.join(freq, "token", "inner").groupBy("request_id")
-              .agg(F.min_by("token", F.struct("df", "token")).alias("token")))
-    candidates = rarest.join(index.select("token", "movieId"), "token", "inner")
-    film_tokens = (movies.select("movieId", tokens(F.col("title")).alias("toks"))
-                   .select("movieId", F.array_distinct("toks").alias("ft"),
-                           F.size("toks").cast("int").alias("n_title_tokens")))
-    checked = (candidates.join(reqs, "request_id", "inner").join(film_tokens, "movieId", "inner")
-               .where(F.size(F.array_except("rt", "ft")) == 0))
-    return checked.select("request_id", "movieId", "n_title_tokens")
+            .select("request_id", F.array_sort(F.array_distinct(tokens(F.col("title")))).alias("rt"))
+            .where(F.size("rt") > 0)
+            .groupBy("rt", F.floor(F.col("request_id") / REQUEST_BLOCK).alias("block"))
+            .agg(F.collect_list(F.struct("request_id")).alias("same")))
+    rarest = (reqs.select("rt").distinct().select("rt", F.explode("rt").alias("token")).join(freq, "token", "left")
+              .groupBy("rt").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "token")).alias("least"))
+              .select("rt", "least.*").where("df > 0"))
+    slices = F.ceil(F.col("df") / SLICE_FILMS).cast("int")
+    wanted = (reqs.join(rarest, "rt")
+              .select("rt", "same", "token", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
+    films = (index.join(rarest.select("token", "df").distinct(), "token")
+             .withColumn("slice", F.pmod(F.hash("movieId"), slices)))
+    matches = wanted.hint("merge").join(films, ["token", "slice"]).where(F.size(F.array_except("rt", "ft")) == 0)
+    return matches.select(F.inline("same"), "movieId", "n_title_tokens")
 
 
 def first_hits(entries: DataFrame, wanted: DataFrame, keys: list[str], hits: int) -> DataFrame:

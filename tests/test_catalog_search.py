@@ -186,3 +186,17 @@ def test_huge_page_expands_in_chunks(spark):
         got.setdefault(r["request_id"], []).append(r["rank"])
     assert sorted(got[1]) == list(range(1, 51))
     assert sorted(got[2]) == list(range(8, 15))
+
+
+def test_titles_with_all_words_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(search, "SLICE_FILMS", 2)
+    monkeypatch.setattr(search, "REQUEST_BLOCK", 2)
+    reqs = _requests(spark, [(i, "/movie/", None, None, title, None, None)
+                             for i, title in enumerate(["star", "Star", "trek STAR", "star blue", "the", " star ", "?"])])
+    found = search.title_search_all(reqs, _movies(spark, 21))
+    rows = sorted((r["request_id"], r["movieId"]) for r in found.collect())
+    stars = [3, 4, 10, 11, 17, 18]
+    assert rows == sorted([(i, m) for i in (0, 1, 5) for m in stars] + [(2, m) for m in (4, 11, 18)]
+                          + [(4, m) for m in (2, 6, 9, 13, 16, 20)])
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin [token" in plan and "Exchange" not in plan.split("SortMergeJoin [token")[0]
