@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -64,6 +65,27 @@ def test_exclude_seen_never_recommends_a_train_pair(spark):
     assert counts.count() == members.count()
 
 
+def test_unseen_films_equal_a_ranking_of_all_pairs(spark, monkeypatch):
+    for name, size in (("BLOCK_FILMS", 50), ("GROUP_MEMBERS", 30), ("SCORES", 500), ("STRIPS", 2)):
+        monkeypatch.setattr(rec, name, size)
+    train, _ = _hashed(spark)
+    model = rec.fit(train)
+    users = [row.id for row in model.userFactors.collect()]
+    films = {row.id: np.array(row.features) for row in model.itemFactors.collect()}
+    vectors = {row.id: np.array(row.features) for row in model.userFactors.collect()}
+    seen = {(row.userId, row.movieId) for row in train.collect()}
+    listed = {}
+    for row in rec.recommend_unseen(model, train, train, 3).orderBy("userId", "rank").collect():
+        listed.setdefault(row.userId, []).append(row)
+    for user in users:
+        scores = sorted((float(v @ vectors[user]) for film, v in films.items() if (user, film) not in seen), reverse=True)
+        rows = listed.get(user, [])
+        assert [row["rank"] for row in rows] == list(range(1, min(3, len(scores)) + 1))
+        assert np.allclose([row.score for row in rows], scores[:3], atol=1e-4)
+        assert len({row.movieId for row in rows}) == len(rows)
+        assert not any((user, row.movieId) in seen for row in rows)
+
+
 def test_model_round_trip_predicts_the_same(spark):
     rows = recommender.model_roundtrip(spark, data_dir("sf0.01"))
     assert rows.count() > 0
