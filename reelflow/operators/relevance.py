@@ -7,10 +7,16 @@ task holds all of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.text import tokens
+from reelflow.operators.shared_keys import keyed_rows, shared_keys
 from reelflow.session import materialize
 
 HITS = 10
@@ -18,6 +24,11 @@ HITS = 10
 # Films of one word that are joined in one slice.
 SLICE_FILMS = 4096
 
+# Requests and films that are compared in one task, about.
+GROUP_QUERIES, BLOCK_FILMS = 1 << 12, 1 << 15
+
+RELEVANT = pa.schema([("query", pa.int64()), ("movieId", pa.int32()), ("score", pa.float64()), ("n", pa.int64())])
+
 # A word's weight levels off with its repeats (1.2), more slowly in a title longer than average (0.75).
 REPEATS, LENGTH_SHARE = 1.2, 0.75
 
@@ -29,12 +40,33 @@ def _worded_requests(requests: DataFrame) -> DataFrame:
             .where(F.size("words") > 0))
 
 
+def _most_relevant(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` most relevant films of one block for each of a group of queries, and on one row its number of hits."""
+    def best(queries: pa.Table, films: pa.Table) -> pa.Table:
+        films = films.sort_by("movieId")
+        width = films.num_rows
+        found = [RELEVANT.empty_table()]
+        for start, common, parts in shared_keys(keyed_rows(queries, "keys"), keyed_rows(films, "keys", "parts")):
+            # One number for score and film, so that the greatest are the best and then the first films.
+            score = (parts.astype("int64") + 500_000) // 1_000_000
+            order = np.where(common > 0, score * width + np.arange(width - 1, -1, -1), -1)
+            top = -np.sort(-np.partition(order, max(width - k, 0), axis=1)[:, max(width - k, 0):], axis=1)
+            query, place = np.nonzero(top >= 0)
+            top = top[query, place]
+            found.append(pa.table([queries["query"].to_numpy()[query + start],
+                                   films["movieId"].to_numpy()[width - 1 - top % width], top // width / 1e6,
+                                   np.where(place == 0, np.count_nonzero(common, axis=1)[query], 0)], schema=RELEVANT))
+        return pa.concat_tables(found)
+    return best
+
+
 def search_by_relevance(requests: DataFrame, movies: DataFrame, k: int = HITS) -> DataFrame:
     """The ``k`` most relevant films for each '/movie/' request.
 
     A film scores for each word that it shares with the request: more for a
     rare word, for a repeated one and in a short title. The terms are added as
-    decimals, so the order in which they arrive doesn't change a score.
+    decimals, so the order in which they arrive doesn't change a score. Groups
+    of requests meet blocks of films, which hand on ``k`` films each.
     Columns: request_id, rank, movieId, score, n_hits.
     """
     titles = movies.select("movieId", tokens(F.col("title")).alias("words")).where(F.size("words") > 0)
@@ -43,24 +75,30 @@ def search_by_relevance(requests: DataFrame, movies: DataFrame, k: int = HITS) -
     index = (titles.select("movieId", F.size("words").alias("length"), F.explode("words").alias("word"))
              .groupBy("word", "movieId", "length").agg(F.count(F.lit(1)).alias("f")))
     asked = _worded_requests(requests)
-    queries = materialize(asked.select("words").distinct(), "title_queries")
-    films_of = (index.join(queries.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")
-                .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    slices = F.ceil(F.col("n") / SLICE_FILMS).cast("int")
+    queries = materialize(asked.select("words").distinct().withColumn("query", F.monotonically_increasing_id()), "title_queries")
+    each = queries.select("query", F.explode("words").alias("word"))
+    films_of = materialize(index.join(each.select("word").distinct(), "word", "left_semi")
+                           .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+                           .withColumn("key", F.monotonically_increasing_id()), "title_words")
     rarity = F.log(1 + (n_films - F.col("n") + 0.5) / (F.col("n") + 0.5))
     damping = F.col("f") + REPEATS * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / mean_length)
-    weighed = (index.join(films_of, "word")
-               .select("word", F.pmod(F.hash("movieId"), slices).alias("slice"), "movieId",
-                       (rarity * F.col("f") / damping).cast("decimal(20,12)").alias("part")))
-    wanted = (queries.select("words", F.explode("words").alias("word")).join(films_of, "word")
-              .select("words", "word", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
-    hits = materialize(wanted.join(weighed, ["word", "slice"]).groupBy("words", "movieId")
-                       .agg(F.round(F.sum("part").cast("double"), 6).alias("score")), "title_hits")
-    best = Window.partitionBy("words").orderBy(F.desc("score"), "movieId")
-    top = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    counts = hits.groupBy("words").agg(F.count(F.lit(1)).alias("n_hits"))
-    return (asked.join(top.join(counts, "words"), "words")
-            .select("request_id", "rank", "movieId", "score", "n_hits"))
+    part = (rarity * F.col("f") / damping).cast("decimal(20,12)") * F.lit(Decimal(10**12))
+    lists = lambda *names: [F.col(f"found.{name}").alias(f"{name}s") for name in names]
+    weighed = materialize(index.join(films_of, "word").select("movieId", "key", part.cast("long").alias("part"))
+                          .groupBy("movieId").agg(F.collect_list(F.struct("key", "part")).alias("found"))
+                          .select("movieId", *lists("key", "part")), "title_weights")
+    wanted = (each.join(films_of, "word").groupBy("query").agg(F.collect_list(F.struct("key")).alias("found"))
+              .select("query", *lists("key")))
+    groups, blocks = queries.count() // GROUP_QUERIES + 1, weighed.count() // BLOCK_FILMS + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asking = wanted.select("*", F.pmod(F.hash("query"), F.lit(groups)).alias("group"), every(blocks).alias("block"))
+    films = weighed.select("*", every(groups).alias("group"), F.pmod(F.hash("movieId"), F.lit(blocks)).alias("block"))
+    hits = (asking.groupBy("group", "block").cogroup(films.groupBy("group", "block"))
+            .applyInArrow(_most_relevant(k), "query bigint, movieId int, score double, n bigint"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "movieId")
+    top = (hits.withColumns({"rank": F.row_number().over(best), "n_hits": F.sum("n").over(Window.partitionBy("query"))})
+           .where(F.col("rank") <= k).join(queries, "query"))
+    return asked.join(top, "words").select("request_id", "rank", "movieId", "score", "n_hits")
 
 
 # Words that start alike are compared; a word is cut to so many characters before letters are left out.

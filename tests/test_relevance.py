@@ -81,3 +81,14 @@ def test_no_films_or_requests(tables):
     requests, films = tables
     for search in (relevance.search_by_relevance, relevance.search_despite_typos):
         assert search(requests.limit(0), films).isEmpty() and search(requests, films.limit(0)).isEmpty()
+
+
+def test_no_table_of_all_hits_is_stored(spark, monkeypatch):
+    stored = []
+    keep = relevance.materialize
+    monkeypatch.setattr(relevance, "materialize", lambda df, job: stored.append(keep(df, job)) or stored[-1])
+    requests = spark.createDataFrame([(i, "/movie/", f"the {i}") for i in range(60)], "request_id bigint, route string, title string")
+    films = spark.createDataFrame([(i, f"The {i}") for i in range(60)], "movieId int, title string")
+    found = relevance.search_by_relevance(requests, films, k=2).collect()
+    assert len(found) == 120 and all(row.n_hits == 60 for row in found)
+    assert max(table.count() for table in stored) <= 61
