@@ -29,6 +29,9 @@ GROUP_QUERIES, BLOCK_FILMS = 1 << 12, 1 << 15
 
 RELEVANT = pa.schema([("query", pa.int64()), ("movieId", pa.int32()), ("score", pa.float64()), ("n", pa.int64())])
 
+# Requests with the same words that are kept in one row, about.
+REQUESTS_IN_ROW = 1 << 16
+
 # A word's weight levels off with its repeats (1.2), more slowly in a title longer than average (0.75).
 REPEATS, LENGTH_SHARE = 1.2, 0.75
 
@@ -174,21 +177,33 @@ def similar_words(asked: DataFrame, known: DataFrame) -> DataFrame:
 def search_despite_typos(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """Every film whose title has all words of a '/movie/' request, typing errors forgiven.
 
-    Candidates come from the request's rarest word; the other words are then
-    looked up for those films only. Columns: request_id, movieId, edits.
+    Candidates come from the request's rarest word. Each film brings all asked
+    words that it fits, so the other words are checked where candidates are
+    joined, and neither candidates nor answers are shuffled.
+    Columns: request_id, movieId, edits.
     """
     index = movies.select("movieId", F.explode(F.array_distinct(tokens(F.col("title")))).alias("fits"))
-    asked = _worded_requests(requests)
-    queries = materialize(asked.select("words").distinct(), "title_queries")
-    words = queries.select(F.explode("words").alias("word")).distinct()
+    single = _worded_requests(requests)
+    rows = F.ceil(F.count(F.lit(1)) / REQUESTS_IN_ROW).cast("int")
+    asked = materialize(single.join(single.groupBy("words").agg(rows.alias("rows")), "words")
+                        .groupBy("words", F.pmod(F.hash("request_id"), "rows").alias("row"))
+                        .agg(F.collect_list(F.struct("request_id")).alias("same")), "title_queries")
+    words = asked.select(F.explode("words").alias("word")).distinct()
     fitting = similar_words(words, index.select(F.col("fits").alias("word")).distinct())
     films = materialize(fitting.join(index, "fits").groupBy("word", "movieId").agg(F.min("edits").alias("edits")),
                         "films_by_word")
-    each = queries.select("words", F.explode("words").alias("word"))
+    each = asked.select("words").distinct().select("words", F.explode("words").alias("word"))
     rarest = (each.join(films.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word", "left").groupBy("words")
-              .agg(F.min_by("word", F.struct(F.coalesce("n", F.lit(0)), "word")).alias("word")))
-    candidates = rarest.join(films.select("word", "movieId"), "word").select("words", "movieId")
-    matches = (candidates.withColumn("word", F.explode("words")).join(films, ["word", "movieId"])
-               .groupBy("words", "movieId").agg(F.count(F.lit(1)).alias("found"), F.sum("edits").cast("int").alias("edits"))
-               .where(F.col("found") == F.size("words")))
-    return asked.join(matches, "words").select("request_id", "movieId", "edits")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("least"))
+              .select("words", "least.*").where("n > 0"))
+    slices = F.ceil(F.col("n") / SLICE_FILMS).cast("int")
+    wanted = (asked.join(rarest, "words")
+              .select("words", "same", "word", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
+    held = films.groupBy("movieId").agg(F.map_from_entries(F.collect_list(F.struct("word", "edits"))).alias("held"))
+    candidates = (films.select("word", "movieId").join(rarest.select("word", "n").distinct(), "word")
+                  .select("word", "movieId", F.pmod(F.hash("movieId"), slices).alias("slice")).join(held, "movieId"))
+    # Null if the film lacks a word.
+    edits = F.aggregate("words", F.lit(0), lambda total, word: total + F.try_element_at("held", word))
+    matches = (wanted.hint("merge").join(candidates, ["word", "slice"])
+               .select("same", "movieId", edits.alias("edits")).where(F.col("edits").isNotNull()))
+    return matches.select(F.inline("same"), "movieId", "edits")

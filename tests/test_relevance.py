@@ -92,3 +92,8 @@ def test_no_table_of_all_hits_is_stored(spark, monkeypatch):
     found = relevance.search_by_relevance(requests, films, k=2).collect()
     assert len(found) == 120 and all(row.n_hits == 60 for row in found)
     assert max(table.count() for table in stored) <= 61
+
+
+def test_candidates_with_typos_are_checked_where_they_are_joined(tables):
+    plan = relevance.search_despite_typos(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not re.search(r"Aggregate \[words#\d+, movieId#\d+", plan)
