@@ -40,6 +40,8 @@ BANDS, BAND_SIZE = 24, 4
 SIZE_STEP = 1.05
 #: Bits of a set's sketch, which bounds how many shingles two sets don't share.
 SKETCH_BITS = 1024
+#: Texts that each text meets at a shingle, about, before all that can be similar do.
+FEW = 3
 #: Keeps rounding from excluding a pair that is just similar enough.
 MARGIN = 1e-6
 
@@ -180,8 +182,9 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     """The shingles by which similar ``texts`` (node, text) find each other.
 
     Sorted from rare to frequent, two similar sets share a shingle among the
-    first of each: (node, size, shingle, reach, sketch), ``reach`` being the
-    largest set that can be similar if this is the first common shingle.
+    first of each, ``firsts``: (node, size, shingle, firsts, reach, sketch),
+    ``reach`` being the largest set that can be similar if this is the first
+    common shingle.
     Shingles of only one text come first and lead to no other.
     """
     sets = F.pandas_udf(lambda texts: texts.map(lambda x: shingles(x).view(np.int64)), "array<long>")
@@ -195,8 +198,9 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     length = F.col("size") - F.ceil(F.col("size") * least - MARGIN) + 1 - F.col("alone")
     left = F.col("size") - F.col("alone") - F.col("place")
     return (ordered.withColumn("length", length.cast("int")).where("length > 0")
-            .select("node", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("length"))).alias("place", "first"))
-            .select("node", "size", "first.shingle",
+            .withColumn("firsts", F.slice("shared", F.lit(1), F.col("length"))["shingle"])
+            .select("node", "size", "alone", "firsts", F.posexplode("firsts").alias("place", "shingle"))
+            .select("node", "size", "shingle", "firsts",
                     F.floor(left * ((1 + least) / least) - F.col("size") + MARGIN).alias("reach"))
             .where(F.col("reach") >= F.col("size") * least - MARGIN)
             .join(stored.select("node", sketches("shingles").alias("sketch")), "node"))
@@ -207,7 +211,8 @@ def missed_pairs(entries: DataFrame, classes: DataFrame, least: float, few: bool
 
     Members of a shingle's most frequent class need not look for each other,
     so only the others look for partners. They meet all that can be similar,
-    or with ``few`` only the same three of those that share shingle and size.
+    each pair at its first common shingle only, or with ``few`` about three of
+    those that share shingle and size, other ones for every text.
     """
     step = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP) + MARGIN)
     entries = entries.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -215,17 +220,23 @@ def missed_pairs(entries: DataFrame, classes: DataFrame, least: float, few: bool
              .where("low < high").select("shingle", "usual"))
     smallest = F.greatest(F.lit(1.0), F.col("size") * least - MARGIN)
     largest = F.least(F.col("reach"), F.col("size") / least + MARGIN)
+    fields = ["node", "root", "size", "reach", "sketch"] + ([] if few else ["firsts"])
     seeking = (entries.join(usual, "shingle").where("root <> usual")
-               .select("shingle", F.struct("node", "root", "size", "reach", "sketch").alias("own"),
+               .select("shingle", F.struct(*fields).alias("own"),
                        F.explode(F.sequence(step(smallest) - 1, step(largest))).alias("step")))
-    others = entries.select("shingle", F.struct("node", "root", "size", "reach", "sketch").alias("other"), step(F.col("size")).alias("step"))
+    others = entries.select("shingle", F.struct(*fields).alias("other"), step(F.col("size")).alias("step"))
+    keys = ["shingle", "step"]
     if few:
-        picked = [F.min_by("other", F.xxhash64("other.node", F.lit(seed))) for seed in range(3)]
-        others = (others.groupBy("shingle", "step").agg(F.array(*picked).alias("others"))
-                  .select("shingle", "step", F.explode("others").alias("other")))
-    return (seeking.join(others, ["shingle", "step"])
-            .where("own.root <> other.root AND own.size <= other.reach AND other.size <= own.reach")
-            .where(near_enough("own", "other", least))
+        parts = others.groupBy(*keys).agg(F.ceil(F.count("*") / FEW).alias("parts"))
+        part = lambda node: F.pmod(F.xxhash64(node, "shingle"), F.col("parts")).alias("part")
+        seeking = seeking.join(parts, keys).select(*keys, "own", part("own.node"))
+        others = others.join(parts, keys).select(*keys, "other", part("other.node"))
+        keys = [*keys, "part"]
+    can_be = ((F.col("own.root") != F.col("other.root")) & (F.col("own.size") <= F.col("other.reach"))
+              & (F.col("other.size") <= F.col("own.reach")) & near_enough("own", "other", least))
+    if not few:
+        can_be &= F.col("shingle") == F.get(F.array_intersect("own.firsts", "other.firsts"), F.lit(0))
+    return (seeking.join(others, keys).where(can_be)
             .select(F.greatest("own.node", "other.node").alias("a"), F.least("own.node", "other.node").alias("b")).distinct())
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
 from reelflow.llm.components import connected_components
-from reelflow.llm.near_duplicates import dart_signature, duplicate_classes, shingles, sketch
+from reelflow.llm.near_duplicates import dart_signature, duplicate_classes, missed_pairs, shingles, sketch
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -65,6 +66,15 @@ def test_links_inside_a_large_group_of_unlike_texts(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: min(i, 601) for i, _ in docs}
 
 
+def test_texts_first_meet_a_few_others_each(spark):
+    entries = spark.createDataFrame([(i, 50, shingle, [7, 8], 60, [0] * 16) for i in range(300) for shingle in (7, 8)],
+                                    "node long, size int, shingle long, firsts array<long>, reach long, sketch array<long>")
+    classes = spark.createDataFrame([], "node long, root long")
+    few = [tuple(pair) for pair in missed_pairs(entries, classes, 0.8, True).collect()]
+    assert 299 <= len(few) < 3000 and max(Counter(node for pair in few for node in pair).values()) < 50
+    assert missed_pairs(entries, classes, 0.8, False).count() == 300 * 299 / 2
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(2)
     for _ in range(300):
