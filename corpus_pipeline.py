@@ -46,7 +46,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a benchmark phrase."""
     rows = with_rows(docs)
-    found = find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, root, "benchmark", "item_id", "text"))
+    found = find_contamination(rows.select(ROW, F.col(ROW).alias("doc_id"), "text"),
+                               read_table(spark, root, "benchmark", "item_id", "text"), key=ROW)
     return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 

@@ -105,17 +105,19 @@ def aligned_matches(documents: DataFrame, items: DataFrame, seeds: DataFrame, hi
 
 def find_contamination(documents: DataFrame, items: DataFrame,
                        phrase_words: int = PHRASE_WORDS,
-                       near_words: int = NEAR_WORDS) -> DataFrame:
+                       near_words: int = NEAR_WORDS,
+                       key: str | None = None) -> DataFrame:
     """Per document the words inside phrases of ``items`` and the items they come from.
 
     ``documents`` has doc_id and text, ``items`` item_id and text. A phrase is
     ``phrase_words`` consecutive words of an item, or all words of a shorter
     item. Returns doc_id, n_words, n_hit (words inside an exact phrase),
     item_ids (sorted texts) and near_ids: items of which the document only has
-    a window with at least ``near_words`` words at their places.
+    a window with at least ``near_words`` words at their places. Stored
+    documents with a column ``key`` that numbers their rows are not stored again.
     """
-    documents = materialize(documents.select(F.monotonically_increasing_id().alias("doc_key"), "doc_id", "text"),
-                            "contamination_documents")
+    numbered = documents.select((F.col(key) if key else F.monotonically_increasing_id()).alias("doc_key"), "doc_id", "text")
+    documents = numbered if key else materialize(numbered, "contamination_documents")
     items = materialize(items.select(F.monotonically_increasing_id().alias("item_key"), F.col("item_id").cast("string").alias("item_id"),
                                      words_of(F.col("text")).alias("words")), "contamination_items")
     seeds = item_seeds(items)

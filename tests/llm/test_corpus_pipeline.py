@@ -7,6 +7,8 @@ import os
 import pytest
 
 import corpus_pipeline as pipeline
+from reelflow.llm import contamination
+from reelflow.session import materialize
 
 PHRASE = "the quick brown fox jumps over the lazy dog at noon"
 
@@ -42,6 +44,14 @@ def test_only_contaminated_rows_go(spark, root):
     assert pipeline.drop_contaminated(spark, docs.limit(0), root).isEmpty()
 
 
+def test_texts_are_stored_once_to_find_contamination(spark, root, monkeypatch):
+    stored = []
+    for module in (pipeline, contamination):
+        monkeypatch.setattr(module, "materialize", lambda df, job: stored.append("text" in df.columns) or materialize(df, job))
+    pipeline.drop_contaminated(spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    assert stored.count(True) == 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_all_stages(spark, root):
     result = pipeline.run(spark, root)
